@@ -111,21 +111,26 @@ def hours_since(created: Column, now: dt.datetime) -> Column:
 
 
 def delivery_status(ott_services: DataFrame, trace: DataFrame, partners) -> DataFrame:
-    """Pairs of (service, partner) with the last delivery of each."""
-    pairs = with_partners(ott_services.select("servicename", "channelid").distinct(), partners)
+    """Pairs of (service name, partner) with the last delivery of each."""
+    pairs = with_partners(ott_services.select("servicename").distinct(), partners)
     keyed = pairs.withColumn("_name_key", fold_name(F.col("servicename"))) \
         .withColumn("_partner_key", fold_code(F.col("partner")))
     return keyed.join(latest_by_folded_name(trace), ["_name_key", "_partner_key"], "left") \
         .drop("_name_key", "_partner_key")
 
 
+def changed_services(ott_services: DataFrame, export: DataFrame, as_of: dt.date, days: int | None) -> DataFrame:
+    """Service names whose channel (any, when a name serves several) has unsent window rows."""
+    changes = detect_changes(export, as_of, days).select(F.col("channel_id").alias("channelid"))
+    return (ott_services.select("servicename", "channelid").join(changes, "channelid")
+            .select("servicename").distinct().withColumn("_changed", F.lit(True)))
+
+
 def gate_deliveries(ott_services: DataFrame, export: DataFrame, trace: DataFrame, force: str,
                     days: int | None, partners, as_of: dt.date, now: dt.datetime) -> DataFrame:
     """Per (service, partner): send now or hold, and how many days the file covers."""
     status = delivery_status(ott_services, trace, partners)
-    changes = detect_changes(export, as_of, days).select(F.col("channel_id").alias("channelid"),
-                                                         F.lit(True).alias("_changed"))
-    rows = status.join(changes, "channelid", "left")
+    rows = status.join(changed_services(ott_services, export, as_of, days), "servicename", "left")
     given = normalize_days(days)
     changed = F.coalesce(F.col("_changed"), F.lit(False))
     no_history = F.col("last_traceid").isNull()
@@ -138,8 +143,7 @@ def gate_deliveries(ott_services: DataFrame, export: DataFrame, trace: DataFrame
                           .otherwise(F.lit(given)))
     else:
         send, out_days = F.lit(False), F.lit(None)
-    return rows.select("servicename", "partner", "channelid",
-                       send.alias("send"), out_days.cast("int").alias("days"))
+    return rows.select("servicename", "partner", send.alias("send"), out_days.cast("int").alias("days"))
 
 
 def slice_ott_schedule(export: DataFrame, ott_services: DataFrame, as_of: dt.date,

@@ -6,7 +6,7 @@ same tables and compare the rows. Run parameters appear as tokens that
 ``render`` replaces with literals:
 
 ``:as_of`` (DATE), ``:now`` (TIMESTAMP), ``:days`` (export days, NULL or 0 read
-as 1), ``:offset_seconds``, ``:threshold``, ``:image_host`` and ``:partners``
+as 1), ``:force``, ``:offset_seconds``, ``:threshold``, ``:image_host`` and ``:partners``
 (a list of strings).
 """
 
@@ -32,6 +32,7 @@ def render(sql: str, params: GuideParams) -> str:
         ":as_of": f"DATE '{params.as_of.isoformat()}'",
         ":now": f"TIMESTAMP '{params.now.isoformat(sep=' ')}'",
         ":days": str(params.export_days),
+        ":force": _quote(params.force),
     }
     for token, value in tokens.items():
         sql = sql.replace(token, value)

@@ -8,13 +8,13 @@ file and a detail row per airing) and marks sent export rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.config import DEFAULT_PARAMS, GuideParams, normalize_days
-from airtime.functions.feedtime import seconds_between
 from airtime.functions.text import fold_code
 from airtime.operators import ott
 from airtime.session import run_folder
@@ -53,7 +53,7 @@ def gate_deliveries(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) ->
     t = _tables(spark, tables_dir)
     return ott.gate_deliveries(_ott_services(t, params), t.epg_export_data, t.epg_export_to_ott_trace,
                                params.force, params.days, params.partners, params.as_of,
-                               params.now).drop("channelid")
+                               params.now)
 
 
 def slice_ott_schedule(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
@@ -121,7 +121,7 @@ def render_json(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS, partner
     ).filter(F.col("withheld")).select("servicename")
     schedule = _schedule(t, params, services, params.days).join(withheld, "servicename", "left_anti")
     days = normalize_days(params.days)
-    docs = ott.render_documents(schedule, ["servicename"], params.as_of.fromordinal(params.as_of.toordinal() - 1),
+    docs = ott.render_documents(schedule, ["servicename"], params.as_of - dt.timedelta(days=1),
                                 F.lit(days), params.purge)
     return docs.select("servicename", F.lit(partner).alias("partner"), "n_airings", "document")
 
@@ -159,7 +159,7 @@ def publish_ott(spark: SparkSession, tables: TableSet, out_root: str,
                 params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     """Run a JSON delivery; returns one row per file written."""
     run = OttDelivery(tables, params)
-    from_date = params.as_of.fromordinal(params.as_of.toordinal() - 1)
+    from_date = params.as_of - dt.timedelta(days=1)
     docs = ott.render_documents(run.airings, ["servicename", "partner", "days"], from_date,
                                 F.col("days"), params.purge)
     files = (docs.join(run.highest, ["servicename", "partner"], "left")
@@ -216,9 +216,11 @@ def ott_delivery_status(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS)
     services = _ott_services(t, params)
     status = ott.delivery_status(services, t.epg_export_to_ott_trace, params.partners)
     window = ott.export_window(t.epg_export_data, params.as_of, params.days)
-    unsent = window.filter(F.col("generate_json_status") == "0").groupBy(
-        F.col("channel_id").alias("channelid")).agg(F.count(F.lit(1)).alias("unsent_rows"))
-    return status.join(unsent, "channelid", "left").select(
+    unsent_by_channel = window.filter(F.col("generate_json_status") == "0").groupBy(
+        F.col("channel_id").alias("channelid")).agg(F.count(F.lit(1)).alias("_unsent"))
+    unsent = (services.select("servicename", "channelid").distinct().join(unsent_by_channel, "channelid")
+              .groupBy("servicename").agg(F.sum("_unsent").alias("unsent_rows")))
+    return status.join(unsent, "servicename", "left").select(
         "servicename", "partner", "last_traceid", "last_created", "last_ack",
         ott.hours_since(F.col("last_created"), params.now).cast("long").alias("age_hours"),
         F.coalesce("unsent_rows", F.lit(0)).cast("long").alias("unsent_rows"))
