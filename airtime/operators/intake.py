@@ -121,8 +121,13 @@ def _reason(condition: Column, label: str) -> Column:
     return F.when(condition, F.lit(label))
 
 
-def row_reasons(feed: Column) -> Column:
-    """Sorted reasons a distinct pending row breaks the staging contract (without repeats)."""
+def row_reasons() -> Column:
+    """Reasons a distinct pending row breaks the staging contract (without repeats).
+
+    Reads the ``feed`` column and the parsed ``_bd``, ``_sd``, ``_ed``, ``_st``, ``_et``
+    columns that ``validate_rows`` adds, so each parse runs once per row.
+    """
+    feed = F.col("feed")
     premium = feed == PREMIUM
     checks = [_reason(F.col(c).isNull(), f"null:{c}") for c in REQUIRED_ALWAYS]
     checks += [_reason(F.col(c).isNull() & ~premium, f"null:{c}") for c in REQUIRED_UNLESS_PREMIUM]
@@ -132,13 +137,14 @@ def row_reasons(feed: Column) -> Column:
             checks.append(_reason(F.char_length(F.col(column)) > limit_col, f"long:{column}"))
         else:
             checks.append(_reason(F.char_length(F.col(column)) > limit, f"long:{column}"))
-    for column in ["broadcast_date", "start_date"]:
-        checks.append(_reason(F.col(column).isNotNull() & feed_date(F.col(column)).isNull(), f"bad_date:{column}"))
-    checks.append(_reason(F.col("end_date").isNotNull() & feed_date(F.col("end_date")).isNull(), "bad_date:end_date"))
+    parsed = {"broadcast_date": "_bd", "start_date": "_sd", "end_date": "_ed",
+              "start_time": "_st", "end_time": "_et"}
+    for column in ["broadcast_date", "start_date", "end_date"]:
+        checks.append(_reason(F.col(column).isNotNull() & F.col(parsed[column]).isNull(), f"bad_date:{column}"))
     for column in ["start_time", "end_time"]:
-        checks.append(_reason(F.col(column).isNotNull() & feed_time_seconds(F.col(column)).isNull(),
-                              f"bad_time:{column}"))
-    return F.array_compact(F.array(*checks))
+        checks.append(_reason(F.col(column).isNotNull() & F.col(parsed[column]).isNull(), f"bad_time:{column}"))
+    checks.append(_reason(F.col("_versions") > 1, "repeated_id"))
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
 def validate_rows(records: DataFrame) -> DataFrame:
@@ -149,15 +155,17 @@ def validate_rows(records: DataFrame) -> DataFrame:
     """
     distinct_rows = records.filter(F.col("status") == "0").select(*FEED_COLUMNS).distinct()
     versions = distinct_rows.groupBy("broadcast_id").agg(F.count(F.lit(1)).alias("_versions"))
-    with_versions = distinct_rows.join(versions, "broadcast_id", "left")
-    feed = validation_feed()
-    reasons = F.array_sort(F.array_distinct(F.concat(
-        row_reasons(feed),
-        F.array_compact(F.array(_reason(F.col("_versions") > 1, "repeated_id"))))))
-    return (with_versions.withColumn("feed", feed)
-            .withColumn("reasons", reasons)
-            .withColumn("is_valid", F.size("reasons") == 0)
-            .drop("_versions"))
+    parsed = distinct_rows.join(versions, "broadcast_id", "left").withColumns({
+        "feed": validation_feed(),
+        "_bd": feed_date(F.col("broadcast_date")),
+        "_sd": feed_date(F.col("start_date")),
+        "_ed": feed_date(F.col("end_date")),
+        "_st": feed_time_seconds(F.col("start_time")),
+        "_et": feed_time_seconds(F.col("end_time")),
+    })
+    checked = parsed.withColumn("reasons", row_reasons())
+    return (checked.withColumn("is_valid", F.size("reasons") == 0)
+            .drop("_versions", "_bd", "_sd", "_ed", "_st", "_et"))
 
 
 def validate_feed(records: DataFrame) -> DataFrame:

@@ -24,8 +24,17 @@ from airtime.operators import intake, merge
 from airtime.operators.clean import clean_batch, derive_times
 from airtime.sources.tables import TableSet, write_table
 
-SUMMARY_COLUMNS = ["broadcast_id", "channel_id", "program_code", "program_id", "change_type",
-                   "changetypeex", "unix_start_time", "duration"]
+SUMMARY_SCHEMA = ("broadcast_id string, channel_id long, program_code string, program_id long, "
+                  "change_type string, changetypeex string, unix_start_time long, duration long, feed string")
+
+
+def run_counts(tables: TableSet, params: GuideParams, feeds, batch: DataFrame) -> DataFrame:
+    """Rows taken per feed in this run, zero for an empty feed."""
+    return (intake.feed_labels(tables.spark)
+            .filter(F.col("feed").isin(list(feeds)))
+            .join(batch.groupBy("feed").agg(F.count(F.lit(1)).alias("n_rows")), "feed", "left")
+            .select("feed", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                    F.lit(params.as_of).alias("as_of"), F.lit(params.now).cast("timestamp_ntz").alias("run_at")))
 
 
 def cleaned_batch(tables: TableSet, params: GuideParams, feeds=intake.FEEDS) -> DataFrame:
@@ -64,37 +73,44 @@ def import_plan(tables: TableSet, params: GuideParams, feeds=intake.FEEDS,
                        F.coalesce(F.col("channel_id"), F.lit(0)).cast("long").alias("channel_id"),
                        "program_code", "program_id", "change_type", "changetypeex",
                        "unix_start_time", "duration", "feed"))
-    counts = (intake.feed_labels(tables.spark)
-              .filter(F.col("feed").isin(list(feeds)))
-              .join(batch.groupBy("feed").agg(F.count(F.lit(1)).alias("n_rows")), "feed", "left")
-              .select("feed", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                      F.lit(params.as_of).alias("as_of"), F.lit(params.now).cast("timestamp_ntz").alias("run_at")))
+    counts = run_counts(tables, params, feeds, batch)
     quarantine = intake.quarantine(tables.epg_record)
     return ImportPlan(batch, quarantine, broadcast, program, export, records, summary, counts)
 
 
 def run_import(spark: SparkSession, tables: TableSet, out_root: str, params: GuideParams,
                feeds=intake.FEEDS) -> TableSet:
-    """Execute an import and return the new table set (with ``import_summary``)."""
+    """Execute an import and return the new table set (with ``import_summary``).
+
+    An empty batch changes no table: the new set then keeps the input tables and
+    only the quarantine, the (empty) summary and the run counts are written.
+    """
     batch = cleaned_batch(tables, params, feeds)
     write_table(batch, out_root, "_batch")
     batch = spark.read.parquet(f"{out_root}/_batch.parquet")
-    plan = import_plan(tables, params, feeds, batch)
-    write_table(plan.quarantine, out_root, "feed_quarantine")
-    write_table(plan.broadcast, out_root, "broadcast")
-    write_table(plan.program, out_root, "program")
-    write_table(plan.export, out_root, "epg_export_data")
-    write_table(plan.summary, out_root, "import_summary")
-    write_table(plan.counts, out_root, "import_counts")
-    # The feed table goes last: until it is written, the batch stays pending.
-    write_table(plan.records, out_root, "epg_record")
-    overrides = {name: spark.read.parquet(f"{out_root}/{name}.parquet")
-                 for name in ["broadcast", "program", "epg_export_data", "epg_record", "import_summary",
-                              "import_counts", "feed_quarantine"]}
-    for name in ["channel_service", "genre", "channel_zap", "web_channel_mapping", "web_document",
-                 "epg_export_to_ott_trace", "channel_request", "broadcast_history"]:
-        overrides[name] = tables.read(name)
-    return TableSet(spark, out_root, overrides)
+    changed = not batch.isEmpty()
+    if changed:
+        plan = import_plan(tables, params, feeds, batch)
+        quarantine, summary, counts = plan.quarantine, plan.summary, plan.counts
+    else:
+        quarantine = intake.quarantine(tables.epg_record)
+        summary = spark.createDataFrame([], SUMMARY_SCHEMA)
+        counts = run_counts(tables, params, feeds, batch)
+    write_table(quarantine, out_root, "feed_quarantine")
+    if changed:
+        write_table(plan.broadcast, out_root, "broadcast")
+        write_table(plan.program, out_root, "program")
+        write_table(plan.export, out_root, "epg_export_data")
+    write_table(summary, out_root, "import_summary")
+    write_table(counts, out_root, "import_counts")
+    if changed:
+        # The feed table goes last: until it is written, the batch stays pending.
+        write_table(plan.records, out_root, "epg_record")
+    written = ["import_summary", "import_counts", "feed_quarantine"]
+    if changed:
+        written += ["broadcast", "program", "epg_export_data", "epg_record"]
+    overrides = {name: spark.read.parquet(f"{out_root}/{name}.parquet") for name in written}
+    return TableSet(spark, out_root, overrides, fallback=tables)
 
 
 def channel_guide(tables: TableSet, params: GuideParams) -> DataFrame:

@@ -70,15 +70,27 @@ def table_path(root: str, name: str) -> str:
 class TableSet:
     """Reads the tables of one folder, lazily and with column pruning left to Spark."""
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None,
+                 fallback: "TableSet | None" = None):
         self.spark = spark
         self.root = root
         self._overrides = dict(overrides or {})
+        self._frames: dict[str, DataFrame] = {}
+        self._fallback = fallback
 
     def read(self, name: str) -> DataFrame:
+        """The table as a lazy frame; each table's file listing is done once per set.
+
+        A set with a ``fallback`` holds only the tables a job wrote (as overrides)
+        and reads every other table from the set it was derived from.
+        """
         if name in self._overrides:
             return self._overrides[name]
-        return self.spark.read.parquet(table_path(self.root, name))
+        if self._fallback is not None:
+            return self._fallback.read(name)
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(table_path(self.root, name))
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -89,7 +101,7 @@ class TableSet:
         """A view of this set where some tables are replaced by given frames."""
         merged = dict(self._overrides)
         merged.update(frames)
-        return TableSet(self.spark, self.root, merged)
+        return TableSet(self.spark, self.root, merged, self._fallback)
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
