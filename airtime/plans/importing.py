@@ -110,7 +110,9 @@ def run_import(spark: SparkSession, tables: TableSet, out_root: str, params: Gui
     if changed:
         written += ["broadcast", "program", "epg_export_data", "epg_record"]
     overrides = {name: spark.read.parquet(f"{out_root}/{name}.parquet") for name in written}
-    return TableSet(spark, out_root, overrides, fallback=tables)
+    result = TableSet(spark, out_root, overrides, fallback=tables)
+    result.written = written
+    return result
 
 
 def channel_guide(tables: TableSet, params: GuideParams) -> DataFrame:

@@ -77,6 +77,8 @@ class TableSet:
         self._overrides = dict(overrides or {})
         self._frames: dict[str, DataFrame] = {}
         self._fallback = fallback
+        # Names of the tables a job wrote into ``root`` (the others come from ``fallback``).
+        self.written: list[str] = []
 
     def read(self, name: str) -> DataFrame:
         """The table as a lazy frame; each table's file listing is done once per set.

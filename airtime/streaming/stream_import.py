@@ -26,6 +26,10 @@ from airtime.plans.importing import run_import
 from airtime.sources.tables import FEED_SCHEMA, TableSet
 
 
+# Tables whose current version the stream tracks.
+VERSIONED_TABLES = ("epg_record", "broadcast", "program", "epg_export_data")
+
+
 class VersionedTables:
     """Table-set versions written by a stream, with a commit log."""
 
@@ -46,27 +50,31 @@ class VersionedTables:
         commits = self._commits()
         return commits is not None and not commits.filter(F.col("epoch") == epoch).isEmpty()
 
-    def latest(self) -> tuple[int, str] | None:
+    def latest(self) -> tuple[int, str, dict] | None:
         commits = self._commits()
         if commits is None:
             return None
         row = commits.orderBy(F.col("epoch").desc()).first()
-        return (row["epoch"], row["folder"]) if row else None
+        return (row["epoch"], row["folder"], dict(row["tables"])) if row else None
 
     def current(self) -> TableSet:
+        """The base tables with every table replaced by its latest committed version."""
         latest = self.latest()
         if latest is None:
             return self.base
-        _, folder = latest
-        names = ["epg_record", "broadcast", "program", "epg_export_data"]
+        _, _, tables = latest
         return self.base.with_tables(**{n: self.spark.read.parquet(os.path.join(folder, f"{n}.parquet"))
-                                        for n in names})
+                                        for n, folder in tables.items()})
 
     def new_folder(self, epoch: int) -> str:
         return os.path.join(self.state_dir, f"v{epoch:08d}-{uuid.uuid4().hex[:8]}")
 
-    def commit(self, epoch: int, folder: str) -> None:
-        self.spark.createDataFrame([(epoch, folder)], "epoch long, folder string") \
+    def commit(self, epoch: int, folder: str, written: list[str]) -> None:
+        """Record the version; tables not rewritten keep the folder of their previous version."""
+        latest = self.latest()
+        tables = dict(latest[2]) if latest else {}
+        tables.update({name: folder for name in written if name in VERSIONED_TABLES})
+        self.spark.createDataFrame([(epoch, folder, tables)], "epoch long, folder string, tables map<string,string>") \
             .write.mode("append").parquet(self.commit_dir)
 
     def summaries(self) -> DataFrame:
@@ -90,8 +98,12 @@ def import_micro_batch(store: VersionedTables, params: GuideParams):
         current = store.current()
         records = current.epg_record.unionByName(batch.select(*current.epg_record.columns))
         folder = store.new_folder(epoch)
-        run_import(store.spark, current.with_tables(epg_record=records), folder, params)
-        store.commit(epoch, folder)
+        result = run_import(store.spark, current.with_tables(epg_record=records), folder, params)
+        if "epg_record" not in result.written:
+            # Nothing was imported, but the landed rows must still join the feed table.
+            records.write.parquet(os.path.join(folder, "epg_record.parquet"))
+            result.written.append("epg_record")
+        store.commit(epoch, folder, result.written)
 
     return handle
 
