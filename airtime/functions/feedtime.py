@@ -58,13 +58,41 @@ def date_lit(value: dt.date) -> Column:
     return F.lit(value).cast("date")
 
 
+def date_spellings(first: dt.date, last: dt.date) -> list[str]:
+    """Every day/month/year spelling (with and without zero padding) of the days in [first, last]."""
+    spellings = []
+    day = first
+    while day <= last:
+        for d in {f"{day.day:02d}", str(day.day)}:
+            for m in {f"{day.month:02d}", str(day.month)}:
+                spellings.append(f"{d}/{m}/{day.year}")
+        day += dt.timedelta(days=1)
+    return sorted(spellings)
+
+
+def in_date_range(date_text: Column, first: dt.date, last: dt.date) -> Column:
+    """Feed date text within [first, last].
+
+    The text cannot be compared as a date inside the Parquet reader, but a short
+    range has few spellings, so an IN list on the raw text is pushed down to the
+    scan (row-group statistics and dictionary filtering) ahead of the exact test.
+    """
+    day = feed_date(date_text)
+    exact = day.between(date_lit(first), date_lit(last))
+    if (last - first).days <= MAX_PUSHED_DAYS:
+        return date_text.isin(date_spellings(first, last)) & exact
+    return exact
+
+
+# Ranges up to this many days also get a pushed-down IN list of their spellings.
+MAX_PUSHED_DAYS = 62
+
+
 def in_export_window(date_text: Column, as_of: dt.date, days: int) -> Column:
     """Broadcast date within [as_of - 1, as_of + days)."""
-    day = feed_date(date_text)
-    return (day >= date_lit(as_of - dt.timedelta(days=1))) & (day < date_lit(as_of + dt.timedelta(days=days)))
+    return in_date_range(date_text, as_of - dt.timedelta(days=1), as_of + dt.timedelta(days=days - 1))
 
 
 def in_horizon(date_text: Column, as_of: dt.date, horizon_days: int) -> Column:
     """Start date within [as_of, as_of + horizon], both ends included."""
-    day = feed_date(date_text)
-    return day.between(date_lit(as_of), date_lit(as_of + dt.timedelta(days=horizon_days)))
+    return in_date_range(date_text, as_of, as_of + dt.timedelta(days=horizon_days))

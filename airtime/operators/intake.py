@@ -66,20 +66,24 @@ def feed_duration(offset_secs: int = 0) -> Column:
     return end - start
 
 
+def _pending_in_horizon(as_of: dt.date, horizon_days: int) -> Column:
+    return (F.col("status") == "0") & in_horizon(F.col("start_date"), as_of, horizon_days)
+
+
+# The predicates may be NULL for dirty rows; filters and CASE WHEN read NULL as false.
+# They are left without an outer coalesce so the status and date parts reach the Parquet scan.
 def premium_predicate(as_of: dt.date, horizon_days: int = 8) -> Column:
-    return (F.coalesce((F.col("status") == "0") & in_horizon(F.col("start_date"), as_of, horizon_days)
-                       & is_premium_source() & (feed_duration() >= MIN_PREMIUM_SECONDS), F.lit(False)))
+    return (_pending_in_horizon(as_of, horizon_days) & is_premium_source()
+            & (feed_duration() >= MIN_PREMIUM_SECONDS))
 
 
 def national_predicate(as_of: dt.date, horizon_days: int = 8) -> Column:
-    return F.coalesce((F.col("status") == "0") & in_horizon(F.col("start_date"), as_of, horizon_days)
-                      & is_national_channel(), F.lit(False))
+    return _pending_in_horizon(as_of, horizon_days) & is_national_channel()
 
 
 def third_party_predicate(as_of: dt.date, horizon_days: int = 8) -> Column:
-    return F.coalesce((F.col("status") == "0") & in_horizon(F.col("start_date"), as_of, horizon_days)
-                      & ~is_premium_source() & F.col("channel_name").isNotNull() & ~is_national_channel(),
-                      F.lit(False))
+    return (_pending_in_horizon(as_of, horizon_days) & ~is_premium_source()
+            & F.col("channel_name").isNotNull() & ~is_national_channel())
 
 
 def select_premium_feed(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:
@@ -178,12 +182,15 @@ def quarantine(records: DataFrame) -> DataFrame:
     return validate_rows(records).filter(~F.col("is_valid")).drop("is_valid")
 
 
-def accepted_selection(records: DataFrame, as_of: dt.date, feeds=FEEDS, horizon_days: int = 8) -> DataFrame:
+def accepted_selection(records: DataFrame, as_of: dt.date, feeds=FEEDS, horizon_days: int = 8,
+                       validated: DataFrame | None = None) -> DataFrame:
     """Valid distinct pending rows that one of ``feeds`` would import now, tagged by feed.
 
     A row suiting two selections belongs to the earlier feed in import order.
+    ``validated`` (the output of ``validate_rows``) is reused when given.
     """
-    validated = validate_rows(records).filter(F.col("is_valid")).drop("reasons", "is_valid", "feed")
+    checked = validated if validated is not None else validate_rows(records)
+    validated = checked.filter(F.col("is_valid")).drop("reasons", "is_valid", "feed")
     tagged = validated.withColumn("feed", selection_feed(as_of, horizon_days, feeds))
     return tagged.filter(F.col("feed").isNotNull())
 
@@ -201,7 +208,8 @@ def take_batch(records: DataFrame, as_of: dt.date, n: int = 200, horizon_days: i
 
 
 def feed_labels(spark) -> DataFrame:
-    return spark.createDataFrame([(f,) for f in FEEDS], "feed string")
+    """The three feed names as a one-column frame."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in FEEDS])).alias("feed"))
 
 
 def import_counts(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:

@@ -37,9 +37,10 @@ def run_counts(tables: TableSet, params: GuideParams, feeds, batch: DataFrame) -
                     F.lit(params.as_of).alias("as_of"), F.lit(params.now).cast("timestamp_ntz").alias("run_at")))
 
 
-def cleaned_batch(tables: TableSet, params: GuideParams, feeds=intake.FEEDS) -> DataFrame:
+def cleaned_batch(tables: TableSet, params: GuideParams, feeds=intake.FEEDS,
+                  validated: DataFrame | None = None) -> DataFrame:
     """Accepted rows of the chosen feeds, cleaned, with derived times and ``feed_rank``."""
-    selected = intake.accepted_selection(tables.epg_record, params.as_of, feeds, params.horizon_days)
+    selected = intake.accepted_selection(tables.epg_record, params.as_of, feeds, params.horizon_days, validated)
     rank = F.when(F.col("feed") == intake.PREMIUM, 0).when(F.col("feed") == intake.NATIONAL, 1).otherwise(2)
     cleaned = clean_batch(selected, tables.channel_service, tables.genre)
     return derive_times(cleaned, params.offset_seconds).withColumn("feed_rank", rank)
@@ -58,8 +59,8 @@ class ImportPlan:
 
 
 def import_plan(tables: TableSet, params: GuideParams, feeds=intake.FEEDS,
-                batch: DataFrame | None = None) -> ImportPlan:
-    batch = batch if batch is not None else cleaned_batch(tables, params, feeds)
+                batch: DataFrame | None = None, validated: DataFrame | None = None) -> ImportPlan:
+    batch = batch if batch is not None else cleaned_batch(tables, params, feeds, validated)
     program = merge.upsert_programs(tables.program, batch, params.now)
     link = merge.link_program_ids(batch, program)
     broadcast = merge.upsert_broadcasts(tables.broadcast, batch, link)
@@ -74,7 +75,8 @@ def import_plan(tables: TableSet, params: GuideParams, feeds=intake.FEEDS,
                        "program_code", "program_id", "change_type", "changetypeex",
                        "unix_start_time", "duration", "feed"))
     counts = run_counts(tables, params, feeds, batch)
-    quarantine = intake.quarantine(tables.epg_record)
+    checked = validated if validated is not None else intake.validate_rows(tables.epg_record)
+    quarantine = checked.filter(~F.col("is_valid")).drop("is_valid")
     return ImportPlan(batch, quarantine, broadcast, program, export, records, summary, counts)
 
 
@@ -82,33 +84,44 @@ def run_import(spark: SparkSession, tables: TableSet, out_root: str, params: Gui
                feeds=intake.FEEDS) -> TableSet:
     """Execute an import and return the new table set (with ``import_summary``).
 
-    An empty batch changes no table: the new set then keeps the input tables and
-    only the quarantine, the (empty) summary and the run counts are written.
+    Small intermediate results (validated rows, the batch, programme ids per
+    airing, the new export rows) are written once and read back, so each merge
+    reads them instead of recomputing them, and a lost executor recomputes from
+    storage rather than from the whole lineage. An empty batch changes no table:
+    the new set then keeps the input tables and only the quarantine, the empty
+    summary and the run counts are written.
     """
-    batch = cleaned_batch(tables, params, feeds)
-    write_table(batch, out_root, "_batch")
-    batch = spark.read.parquet(f"{out_root}/_batch.parquet")
-    changed = not batch.isEmpty()
-    if changed:
-        plan = import_plan(tables, params, feeds, batch)
-        quarantine, summary, counts = plan.quarantine, plan.summary, plan.counts
-    else:
-        quarantine = intake.quarantine(tables.epg_record)
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, out_root, name)
+        return spark.read.parquet(f"{out_root}/{name}.parquet")
+
+    # Validation runs once over the distinct pending rows; quarantine and batch both read it.
+    validated = saved(intake.validate_rows(tables.epg_record), "_validated")
+    batch = saved(cleaned_batch(tables, params, feeds, validated), "_batch")
+    saved(validated.filter(~F.col("is_valid")).drop("is_valid"), "feed_quarantine")
+    written = ["import_summary", "import_counts", "feed_quarantine"]
+    if batch.isEmpty():
         summary = spark.createDataFrame([], SUMMARY_SCHEMA)
-        counts = run_counts(tables, params, feeds, batch)
-    write_table(quarantine, out_root, "feed_quarantine")
-    if changed:
-        write_table(plan.broadcast, out_root, "broadcast")
-        write_table(plan.program, out_root, "program")
-        write_table(plan.export, out_root, "epg_export_data")
+    else:
+        program = saved(merge.upsert_programs(tables.program, batch, params.now), "program")
+        link = saved(merge.link_program_ids(batch, program), "_link")
+        write_table(merge.upsert_broadcasts(tables.broadcast, batch, link), out_root, "broadcast")
+        rows = merge.build_export_rows(batch, link, params.now)
+        flagged = rows.join(batch.select("broadcast_id", "is_premium"), "broadcast_id", "left")
+        suppressed = saved(merge.suppress_short_airings(flagged, params.short_threshold).drop("is_premium"),
+                           "_export_rows")
+        write_table(merge.replace_export_rows(tables.epg_export_data, suppressed), out_root, "epg_export_data")
+        summary = (suppressed.join(batch.select("broadcast_id", "program_code", "feed"), "broadcast_id")
+                   .select("broadcast_id",
+                           F.coalesce(F.col("channel_id"), F.lit(0)).cast("long").alias("channel_id"),
+                           "program_code", "program_id", "change_type", "changetypeex",
+                           "unix_start_time", "duration", "feed"))
+        written += ["broadcast", "program", "epg_export_data", "epg_record"]
     write_table(summary, out_root, "import_summary")
-    write_table(counts, out_root, "import_counts")
-    if changed:
+    write_table(run_counts(tables, params, feeds, batch), out_root, "import_counts")
+    if "epg_record" in written:
         # The feed table goes last: until it is written, the batch stays pending.
-        write_table(plan.records, out_root, "epg_record")
-    written = ["import_summary", "import_counts", "feed_quarantine"]
-    if changed:
-        written += ["broadcast", "program", "epg_export_data", "epg_record"]
+        write_table(merge.mark_processed(tables.epg_record, batch), out_root, "epg_record")
     overrides = {name: spark.read.parquet(f"{out_root}/{name}.parquet") for name in written}
     result = TableSet(spark, out_root, overrides, fallback=tables)
     result.written = written
