@@ -33,16 +33,21 @@ def unresolved_channel_names(records: DataFrame, services: DataFrame) -> DataFra
 
 
 def resent_feed_versions(records: DataFrame) -> DataFrame:
-    """Feed ids received more than once: copies, distinct versions and title changes."""
-    versions = records.select(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    return (versions.groupBy("broadcast_id")
-            .agg(F.sum("_copies").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_versions"),
-                 F.max("date_created").alias("latest_created"),
-                 (F.count_distinct("title_vi") > 1).alias("title_vi_changed"))
-            .filter(F.col("n_rows") > 1)
-            .select("broadcast_id", F.col("n_rows").cast("long"), "n_versions", "latest_created",
-                    "title_vi_changed"))
+    """Feed ids received more than once: copies, distinct versions and title changes.
+
+    Ids seen more than once are found first by counting on the id alone (combined
+    map-side), so only their rows take part in the grouping over all columns.
+    """
+    repeated = (records.groupBy("broadcast_id").agg(F.count(F.lit(1)).alias("n_rows"))
+                .filter(F.col("n_rows") > 1))
+    candidates = records.select(*FEED_COLUMNS).join(repeated.select("broadcast_id"), "broadcast_id", "left_semi")
+    versions = candidates.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = versions.groupBy("broadcast_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.max("date_created").alias("latest_created"),
+        (F.count_distinct("title_vi") > 1).alias("title_vi_changed"))
+    return repeated.join(per_id, "broadcast_id").select(
+        "broadcast_id", F.col("n_rows").cast("long"), "n_versions", "latest_created", "title_vi_changed")
 
 
 def premium_gap_report(export: DataFrame, services: DataFrame) -> DataFrame:
