@@ -65,11 +65,16 @@ def upsert_broadcasts(broadcast: DataFrame, batch: DataFrame, link: DataFrame |
         rows = rows.join(link, "id", "left").withColumn("programid", F.coalesce("programid", F.lit(0)).cast("long"))
     else:
         rows = rows.withColumn("programid", F.lit(0).cast("long"))
-    existing = broadcast.select("id", F.col("usercreated").alias("_old_user"), F.lit(True).alias("_exists"))
+    # Only the batch's ids are looked up in the (large) airing table: a semi join the
+    # small batch side can serve, so the airing table is never shuffled.
+    batch_ids = batch.select(F.col("broadcast_id").alias("id"))
+    existing = (broadcast.select("id", F.col("usercreated").alias("_old_user"))
+                .join(batch_ids, "id", "left_semi")
+                .withColumn("_exists", F.lit(True)))
     merged = (rows.join(existing, "id", "left")
               .withColumn("usercreated", F.when(F.col("_exists"), F.col("_old_user")).otherwise(F.col("from_source")))
               .select(*BROADCAST_COLUMNS))
-    untouched = broadcast.join(batch.select(F.col("broadcast_id").alias("id")), "id", "left_anti")
+    untouched = broadcast.join(batch_ids, "id", "left_anti")
     return untouched.select(*BROADCAST_COLUMNS).unionByName(merged)
 
 
@@ -104,7 +109,9 @@ def upsert_programs(program: DataFrame, batch: DataFrame, now: dt.datetime) -> D
         F.when(hit, now_lit).otherwise(F.col("date_updated")).alias("date_updated"),
     ).select(*PROGRAM_COLUMNS)
 
-    known_keys = catalogue.select("_code_key").distinct()
+    # Codes already in the catalogue, found by probing the catalogue with the batch's
+    # codes (the catalogue is only scanned, never shuffled or de-duplicated whole).
+    known_keys = catalogue.select("_code_key").join(winners.select("_code_key"), "_code_key", "left_semi").distinct()
     fresh = winners.join(known_keys, "_code_key", "left_anti")
     max_id = program.agg(F.coalesce(F.max("programid"), F.lit(0)).cast("long")).scalar()
     numbered = number_rows(fresh.withColumn("_code", F.col("_first.program_code")),
@@ -122,9 +129,11 @@ def upsert_programs(program: DataFrame, batch: DataFrame, now: dt.datetime) -> D
 
 def link_program_ids(batch: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Batch id -> smallest programme id whose code matches (case, trailing spaces ignored); 0 if none."""
-    ids = catalogue.groupBy(fold_code(F.col("program_code")).alias("_code_key")).agg(
-        F.min("programid").alias("_pid"))
     keyed = batch.select(F.col("broadcast_id").alias("id"), fold_code(F.col("program_code")).alias("_code_key"))
+    # Only catalogue rows whose code occurs in the batch are aggregated.
+    ids = (catalogue.withColumn("_code_key", fold_code(F.col("program_code")))
+           .join(keyed.select("_code_key"), "_code_key", "left_semi")
+           .groupBy("_code_key").agg(F.min("programid").alias("_pid")))
     return keyed.join(ids, "_code_key", "left").select(
         "id", F.coalesce(F.col("_pid"), F.lit(0)).cast("long").alias("programid"))
 
