@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.feedtime import feed_date
-from airtime.functions.text import fold_name
+from airtime.functions.text import fold_code, fold_name
 from airtime.operators.clean import classify_channels
 from airtime.operators.timeline import covered_seconds, is_kept, overlapping_pairs, timeline_gaps
 from airtime.sources.tables import FEED_COLUMNS
@@ -90,3 +90,29 @@ def programme_airing_stats(export: DataFrame) -> DataFrame:
         F.max("stb_start_time").alias("last_start"),
         F.sum("duration").cast("long").alias("total_seconds"))
 
+
+
+def duplicate_programme_codes(program: DataFrame) -> DataFrame:
+    """Catalogue codes that differ only in case or trailing spaces but carry several programme ids.
+
+    Links resolve such a code to its smallest id; the report lists each folded code
+    with its ids and spellings so the catalogue can be merged.
+    """
+    keyed = program.withColumn("code_key", fold_code(F.col("program_code")))
+    return (keyed.groupBy("code_key")
+            .agg(F.count(F.lit(1)).alias("n_ids"),
+                 F.array_sort(F.collect_set("programid")).alias("programids"),
+                 F.array_sort(F.collect_set("program_code")).alias("spellings"))
+            .filter(F.col("n_ids") > 1))
+
+
+def unknown_genre_ids(records: DataFrame, genres: DataFrame) -> DataFrame:
+    """Feed genre ids unknown to the genre table (case and trailing spaces ignored), with their volume."""
+    known = genres.select(fold_code(F.col("genreid")).alias("genre_key")).distinct()
+    keyed = records.withColumn("genre_key", fold_code(F.col("genre_id")))
+    return (keyed.join(known, "genre_key", "left_anti")
+            .groupBy("genre_key")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if(F.col("status") == "0").alias("n_pending"),
+                 F.count_distinct("genre_id").alias("n_spellings"),
+                 F.min("broadcast_id").alias("example_id")))

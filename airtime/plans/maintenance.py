@@ -110,3 +110,12 @@ def channel_day_coverage(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS
 def programme_airing_stats(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     return reports.programme_airing_stats(_tables(spark, tables_dir).epg_export_data)
 
+
+
+def duplicate_programme_codes(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.duplicate_programme_codes(_tables(spark, tables_dir).program)
+
+
+def unknown_genre_ids(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.unknown_genre_ids(t.epg_record, t.genre)
