@@ -39,13 +39,17 @@ def render_xml(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataF
 
 def publish_stb(spark: SparkSession, tables: TableSet, out_root: str,
                 params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    """Write one XML file per satellite channel (overwriting) and report each file."""
+    """Write one XML file per satellite channel (overwriting) and report each file.
+
+    With satellite export switched off nothing is written and no file is reported.
+    """
     docs = stb_documents(tables, params)
+    if not params.export_enabled:
+        return docs.select("channelid", "xml_name", "n_events", "first_start_utc", "last_end_utc").limit(0)
     write_table(docs, out_root, "_stb_files", mode="overwrite")
     docs = spark.read.parquet(os.path.join(out_root, "_stb_files.parquet"))
-    if params.export_enabled:
-        (docs.select("channelid", "document").repartition("channelid")
-         .write.partitionBy("channelid").mode("overwrite").text(os.path.join(out_root, "stb_xml")))
+    (docs.select("channelid", "document").repartition("channelid")
+     .write.partitionBy("channelid").mode("overwrite").text(os.path.join(out_root, "stb_xml")))
     return docs.select("channelid", "xml_name", "n_events", "first_start_utc", "last_end_utc")
 
 
