@@ -157,20 +157,26 @@ class OttDelivery:
 
 def publish_ott(spark: SparkSession, tables: TableSet, out_root: str,
                 params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    """Run a JSON delivery; returns one row per file written."""
+    """Run a JSON delivery; returns one row per file written.
+
+    With OTT export switched off nothing is written, traced or marked.
+    """
     run = OttDelivery(tables, params)
     from_date = params.as_of - dt.timedelta(days=1)
+    report_columns = ["servicename", "partner", "traceid", "from_date", "days", "n_airings"]
     docs = ott.render_documents(run.airings, ["servicename", "partner", "days"], from_date,
                                 F.col("days"), params.purge)
     files = (docs.join(run.highest, ["servicename", "partner"], "left")
              .withColumn("traceid", (F.coalesce("max_traceid", F.lit(0)) + 1).cast("long"))
              .drop("max_traceid"))
+    if not params.export_enabled:
+        return files.select("servicename", "partner", "traceid", F.lit(from_date).alias("from_date"),
+                            F.col("days").cast("int").alias("days"), "n_airings").filter(F.lit(False))
     write_table(files, out_root, "_ott_files")
     files = spark.read.parquet(os.path.join(out_root, "_ott_files.parquet"))
-    if params.export_enabled:
-        (files.select("partner", "servicename", "document")
-         .repartition("partner", "servicename")
-         .write.partitionBy("partner", "servicename").mode("overwrite").text(os.path.join(out_root, "ott_json")))
+    (files.select("partner", "servicename", "document")
+     .repartition("partner", "servicename")
+     .write.partitionBy("partner", "servicename").mode("overwrite").text(os.path.join(out_root, "ott_json")))
 
     master = files.select("traceid", F.col("servicename").alias("channel_name"), "partner",
                           F.lit(params.now).cast("timestamp_ntz").alias("created"), F.lit("I").alias("ack"))
@@ -193,7 +199,7 @@ def publish_ott(spark: SparkSession, tables: TableSet, out_root: str,
               .select(*EXPORT_COLUMNS))
     write_table(export, out_root, "epg_export_data")
     return files.select("servicename", "partner", "traceid", F.lit(from_date).alias("from_date"),
-                        F.col("days").cast("int").alias("days"), "n_airings")
+                        F.col("days").cast("int").alias("days"), "n_airings").select(*report_columns)
 
 
 def record_deliveries(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:

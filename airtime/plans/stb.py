@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtime.config import DEFAULT_PARAMS, GuideParams
 from airtime.operators import stb
@@ -45,7 +46,7 @@ def publish_stb(spark: SparkSession, tables: TableSet, out_root: str,
     """
     docs = stb_documents(tables, params)
     if not params.export_enabled:
-        return docs.select("channelid", "xml_name", "n_events", "first_start_utc", "last_end_utc").limit(0)
+        return docs.select("channelid", "xml_name", "n_events", "first_start_utc", "last_end_utc").filter(F.lit(False))
     write_table(docs, out_root, "_stb_files", mode="overwrite")
     docs = spark.read.parquet(os.path.join(out_root, "_stb_files.parquet"))
     (docs.select("channelid", "document").repartition("channelid")
