@@ -28,14 +28,14 @@ def onboard_channel_requests(requests: DataFrame, services: DataFrame) -> DataFr
     existing = services.select(fold_name_both(F.col("servicename")).alias("_name_key")).distinct() \
         .withColumn("_exists", F.lit(True))
     first = keyed.groupBy("_name_key").agg(F.min("request_id").alias("_first_request"))
-    judged = (keyed.join(existing, "_name_key", "left").join(first, "_name_key", "left")
-              .withColumn("reason", F.when(F.col("_exists").eqNullSafe(True), F.lit("exists"))
-                          .when(F.col("request_id") > F.col("_first_request"), F.lit("repeated")))
-              .withColumn("accepted", F.col("reason").isNull()))
-    accepted = number_rows(judged.filter(F.col("accepted")).select("request_id"), [F.col("request_id")], "_rank")
+    decided = (keyed.join(existing, "_name_key", "left").join(first, "_name_key", "left")
+               .withColumn("reason", F.when(F.col("_exists").eqNullSafe(True), F.lit("exists"))
+                           .when(F.col("request_id") > F.col("_first_request"), F.lit("repeated")))
+               .withColumn("accepted", F.col("reason").isNull()))
+    accepted = number_rows(decided.filter(F.col("accepted")).select("request_id"), [F.col("request_id")], "_rank")
     max_channel = services.agg(F.coalesce(F.max("channelid"), F.lit(0)).cast("long")).scalar()
     max_service = services.agg(F.coalesce(F.max("serviceid"), F.lit(0)).cast("long")).scalar()
-    out = judged.join(accepted, "request_id", "left")
+    out = decided.join(accepted, "request_id", "left")
     ok = F.col("accepted")
     cols = [F.col("request_id"), F.col("channel_name"), ok.alias("accepted"), F.col("reason"),
             F.when(ok, max_channel + F.col("_rank")).alias("channelid"),

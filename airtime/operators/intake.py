@@ -28,7 +28,7 @@ PREMIUM_SOURCE = "hdvn"
 # Premium airings shorter than this are not imported at all.
 MIN_PREMIUM_SECONDS = 180
 
-# Longest accepted text per column of the staging contract.
+# Longest accepted text per column of the staging rules.
 MAX_LENGTHS = {
     "broadcast_id": 100, "channel_name": 100,
     "broadcast_date": 10, "start_date": 10, "end_date": 10,
@@ -126,7 +126,7 @@ def _reason(condition: Column, label: str) -> Column:
 
 
 def row_reasons() -> Column:
-    """Reasons a distinct pending row breaks the staging contract (without repeats).
+    """Reasons a distinct pending row breaks the staging rules (without repeats).
 
     Reads the ``feed`` column and the parsed ``_bd``, ``_sd``, ``_ed``, ``_st``, ``_et``
     columns that ``validate_rows`` adds, so each parse runs once per row.

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column layout of the raw feed, in order (the staging contract of the importers).
+# Column layout of the raw feed, in order (the staging rules of the importers).
 FEED_COLUMNS = [
     "broadcast_id", "channel_name", "channel_id", "broadcast_date", "start_date",
     "start_time", "end_date", "end_time", "program_id", "is_rebroadcast",
