@@ -109,9 +109,9 @@ def upsert_programs(program: DataFrame, batch: DataFrame, now: dt.datetime) -> D
         F.when(hit, now_lit).otherwise(F.col("date_updated")).alias("date_updated"),
     ).select(*PROGRAM_COLUMNS)
 
-    # Codes already in the catalogue, found by probing the catalogue with the batch's
-    # codes (the catalogue is only scanned, never shuffled or de-duplicated whole).
-    known_keys = catalogue.select("_code_key").join(winners.select("_code_key"), "_code_key", "left_semi").distinct()
+    # Codes already in the catalogue; de-duplicated with a map-side combine (the catalogue
+    # holds one row per programme, far fewer than the feed's airings).
+    known_keys = catalogue.select("_code_key").distinct()
     fresh = winners.join(known_keys, "_code_key", "left_anti")
     max_id = program.agg(F.coalesce(F.max("programid"), F.lit(0)).cast("long")).scalar()
     numbered = number_rows(fresh.withColumn("_code", F.col("_first.program_code")),
