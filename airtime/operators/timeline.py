@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.feedtime import feed_date, seconds_between
+from airtime.functions.feedtime import seconds_between
 
 
 def timeline_scan(df: DataFrame, keys: list[str], start: str, end: str, tiebreak: str,
@@ -50,7 +50,10 @@ def timeline_scan(df: DataFrame, keys: list[str], start: str, end: str, tiebreak
         F.max("_b_end").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_end"),
         F.lead("_b_first").over(across).alias("_next_first"))
 
-    joined = scanned.join(summary, [*keys, "_bucket"], "inner")
+    # Null-safe equality: a group whose key is NULL (say, an unparsable date) is still one group.
+    renamed = summary.select(*[F.col(k).alias(f"_s_{k}") for k in [*keys, "_bucket"]], "_before_end", "_next_first")
+    cond = [scanned[k].eqNullSafe(renamed[f"_s_{k}"]) for k in [*keys, "_bucket"]]
+    joined = scanned.join(renamed, cond, "inner").drop(*[f"_s_{k}" for k in [*keys, "_bucket"]])
     result = (joined
               .withColumn("run_end", F.greatest("_in_run_end", "_before_end"))
               .withColumn("prev_run_end", F.greatest("_in_prev_end", "_before_end"))
@@ -134,6 +137,3 @@ def overlapping_pairs(rows: DataFrame, key: str, bucket_unit: str = "HOUR") -> D
         F.col("b.broadcast_id").alias("second_id"),
         seconds_between(later_start, earlier_end).alias("overlap_seconds"))
 
-
-def broadcast_day(col_name: str = "broadcast_date") -> Column:
-    return feed_date(F.col(col_name))

@@ -118,3 +118,15 @@ def test_overlapping_pairs_match_brute_force(spark):
     got = {(r["channel_id"], r["first_id"], r["second_id"], r["overlap_seconds"])
            for r in timeline.overlapping_pairs(df, "channel_id").collect()}
     assert got == expected
+
+
+def test_scan_keeps_groups_with_null_keys(spark):
+    rows = [(None, "n1", BASE, BASE + dt.timedelta(hours=1), "C"),
+            (None, "n2", BASE + dt.timedelta(hours=2), BASE + dt.timedelta(hours=3), "C"),
+            (1, "c1", BASE, BASE + dt.timedelta(hours=1), "C")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["broadcast_id"]: r["next_start"] for r in
+           timeline.timeline_scan(df, ["channel_id"], "stb_start_time", "stb_end_time", "broadcast_id").collect()}
+    assert got == {"n1": BASE + dt.timedelta(hours=2), "n2": None, "c1": None}
+    covered = {r["channel_id"]: r["covered_seconds"] for r in timeline.covered_seconds(df, ["channel_id"]).collect()}
+    assert covered == {None: 7200, 1: 3600}
