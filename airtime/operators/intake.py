@@ -158,8 +158,10 @@ def validate_rows(records: DataFrame) -> DataFrame:
     broadcast id is shared with another distinct pending row.
     """
     distinct_rows = records.filter(F.col("status") == "0").select(*FEED_COLUMNS).distinct()
-    versions = distinct_rows.groupBy("broadcast_id").agg(F.count(F.lit(1)).alias("_versions"))
-    parsed = distinct_rows.join(versions, "broadcast_id", "left").withColumns({
+    # Versions per id: counted map-side, joined back null-safely (a NULL id is one group too).
+    versions = distinct_rows.groupBy(F.col("broadcast_id").alias("_vid")).agg(F.count(F.lit(1)).alias("_versions"))
+    joined = distinct_rows.join(versions, distinct_rows["broadcast_id"].eqNullSafe(versions["_vid"]), "left")
+    parsed = joined.drop("_vid").withColumns({
         "feed": validation_feed(),
         "_bd": feed_date(F.col("broadcast_date")),
         "_sd": feed_date(F.col("start_date")),
