@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.feedtime import feed_date, feed_time_seconds, in_horizon, local_epoch
 from airtime.functions.text import fold_name
-from airtime.sources.tables import FEED_COLUMNS
+from airtime.sources.tables import FEED_COLUMNS, prune_days
 
 PREMIUM, NATIONAL, THIRD_PARTY = "premium", "national", "third_party"
 FEEDS = (PREMIUM, NATIONAL, THIRD_PARTY)
@@ -86,19 +86,24 @@ def third_party_predicate(as_of: dt.date, horizon_days: int = 8) -> Column:
             & F.col("channel_name").isNotNull() & ~is_national_channel())
 
 
+def _in_horizon_days(records: DataFrame, as_of: dt.date, horizon_days: int) -> DataFrame:
+    """Prune a day-partitioned feed table to the horizon's start days before the exact tests."""
+    return prune_days(records, "start_day", as_of, as_of + dt.timedelta(days=horizon_days))
+
+
 def select_premium_feed(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:
     """Pending premium rows of at least 180 s starting in [as_of, as_of + 8]."""
-    return records.filter(premium_predicate(as_of, horizon_days))
+    return _in_horizon_days(records, as_of, horizon_days).filter(premium_predicate(as_of, horizon_days))
 
 
 def select_national_feed(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:
     """Pending rows on national channels, any source, starting in [as_of, as_of + 8]."""
-    return records.filter(national_predicate(as_of, horizon_days))
+    return _in_horizon_days(records, as_of, horizon_days).filter(national_predicate(as_of, horizon_days))
 
 
 def select_third_party_feed(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:
     """Pending rows neither premium-sourced nor national, starting in [as_of, as_of + 8]."""
-    return records.filter(third_party_predicate(as_of, horizon_days))
+    return _in_horizon_days(records, as_of, horizon_days).filter(third_party_predicate(as_of, horizon_days))
 
 
 def selection_feed(as_of: dt.date, horizon_days: int = 8, feeds=FEEDS) -> Column:

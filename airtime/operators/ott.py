@@ -18,6 +18,7 @@ from airtime.functions.feedtime import in_export_window, seconds_between, shift_
 from airtime.functions.text import absolute_url, clean_text, fold_code, fold_name, is_blank
 from airtime.operators.clean import classify_channels
 from airtime.operators.timeline import fill_holes
+from airtime.sources.tables import prune_days
 
 # Text columns cleaned for delivery, each paired with its other-language column.
 TEXT_PAIRS = [("title_en", "title_vi"), ("subtitle_en", "subtitle_vi"),
@@ -94,7 +95,9 @@ def latest_by_folded_name(trace: DataFrame) -> DataFrame:
 
 def export_window(export: DataFrame, as_of: dt.date, days: int | None) -> DataFrame:
     """Export rows with broadcast date in [as_of - 1, as_of + days)."""
-    return export.filter(in_export_window(F.col("broadcast_date"), as_of, normalize_days(days)))
+    days = normalize_days(days)
+    pruned = prune_days(export, "broadcast_day", as_of - dt.timedelta(days=1), as_of + dt.timedelta(days=days - 1))
+    return pruned.filter(in_export_window(F.col("broadcast_date"), as_of, days))
 
 
 def detect_changes(export: DataFrame, as_of: dt.date, days: int | None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airtime.functions.feedtime import feed_date, in_export_window, local_timestamp
 from airtime.functions.text import EDGE_WHITESPACE, absolute_url, fold_code, stable_guid, unaccent
 from airtime.operators.ranking import bounded_values, number_rows
+from airtime.sources.tables import prune_days
 
 # The website that shows Vietnamese text; any other site shows English.
 VIETNAMESE_SITE = 1
@@ -32,7 +33,8 @@ def web_channels(services: DataFrame, source: str | None) -> DataFrame:
 def select_web_programs(export: DataFrame, services: DataFrame, source: str | None, as_of: dt.date) -> DataFrame:
     """Distinct programme ids airing on web channels from yesterday on, numbered from 70001."""
     since = F.lit(as_of - dt.timedelta(days=1)).cast("date")
-    rows = (export.filter((F.col("changetypeex") == "C") & (feed_date(F.col("broadcast_date")) >= since))
+    recent = prune_days(export, "broadcast_day", first=as_of - dt.timedelta(days=1))
+    rows = (recent.filter((F.col("changetypeex") == "C") & (feed_date(F.col("broadcast_date")) >= since))
             .join(web_channels(services, source), "channel_id", "left_semi"))
     ids = rows.select("program_id").distinct()
     return number_rows(ids, [F.col("program_id")], "_rank").select(
@@ -86,7 +88,8 @@ def build_web_programs(selected: DataFrame, program: DataFrame, genres: DataFram
 def select_web_airings(export: DataFrame, services: DataFrame, source: str | None, as_of: dt.date,
                        days: int) -> DataFrame:
     """Publishable airings on web channels with broadcast date in [as_of - 1, as_of + days)."""
-    return (export.filter((F.col("changetypeex") == "C") & in_export_window(F.col("broadcast_date"), as_of, days))
+    window = prune_days(export, "broadcast_day", as_of - dt.timedelta(days=1), as_of + dt.timedelta(days=days - 1))
+    return (window.filter((F.col("changetypeex") == "C") & in_export_window(F.col("broadcast_date"), as_of, days))
             .join(web_channels(services, source), "channel_id", "left_semi"))
 
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airtime.functions.feedtime import feed_date
 
 # Column layout of the raw feed, in order (the staging rules of the importers).
 FEED_COLUMNS = [
@@ -63,6 +66,31 @@ TABLE_NAMES = [
 ]
 
 
+# Tables written partitioned by a parsed day: table -> (partition column, feed date text it is parsed from).
+# Readers that filter on a day window prune partitions through the partition column; rows whose
+# date text does not parse land in the NULL partition and keep their text unchanged.
+DAY_PARTITIONS = {
+    "epg_export_data": ("broadcast_day", "broadcast_date"),
+    "epg_record": ("start_day", "start_date"),
+}
+
+
+def prune_days(df: DataFrame, column: str, first=None, last=None) -> DataFrame:
+    """Restrict a day-partitioned table to [first, last] (either end optional).
+
+    A table without the partition column (one not written by these jobs) is returned as is;
+    callers still apply their exact filter on the date text.
+    """
+    if column not in df.columns:
+        return df
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (F.col(column) >= F.lit(first).cast("date"))
+    if last is not None:
+        cond = cond & (F.col(column) <= F.lit(last).cast("date"))
+    return df.filter(cond)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -107,6 +135,16 @@ class TableSet:
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
+    """Write a table as Parquet; feed and export tables are partitioned by their parsed day."""
     path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
+    if name in DAY_PARTITIONS:
+        column, source = DAY_PARTITIONS[name]
+        dated = df.withColumn(column, feed_date(F.col(source)))
+        if dated.isEmpty():
+            # A partitioned write of no rows leaves no file to carry the schema; one empty file does.
+            dated.write.mode(mode).parquet(path)
+        else:
+            dated.write.mode(mode).partitionBy(column).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
     return path

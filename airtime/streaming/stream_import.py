@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from airtime.config import GuideParams
 from airtime.plans.importing import run_import
-from airtime.sources.tables import FEED_SCHEMA, TableSet
+from airtime.sources.tables import FEED_COLUMNS, FEED_SCHEMA, TableSet
 
 
 # Tables whose current version the stream tracks.
@@ -96,7 +96,7 @@ def import_micro_batch(store: VersionedTables, params: GuideParams):
         if store.committed(epoch):
             return
         current = store.current()
-        records = current.epg_record.unionByName(batch.select(*current.epg_record.columns))
+        records = current.epg_record.select(*FEED_COLUMNS).unionByName(batch.select(*FEED_COLUMNS))
         folder = store.new_folder(epoch)
         result = run_import(store.spark, current.with_tables(epg_record=records), folder, params)
         if "epg_record" not in result.written:

@@ -63,3 +63,26 @@ def test_feed_selection_and_export_window_reach_the_parquet_scan(spark, tables_r
     scan = _scan_filters(ott.detect_changes(spark, folder, DEFAULT_PARAMS))
     assert "In(broadcast_date" in scan
     assert "ReadSchema: struct<broadcast_date:string,channel_id:bigint,generate_json_status:string>" in scan
+
+
+def test_written_tables_are_day_partitioned_and_windows_prune(spark, tmp_path):
+    from builders import export
+
+    from airtime.operators import ott as ott_ops
+    from airtime.sources.tables import write_table
+
+    rows = export(spark, {"broadcast_id": "a", "broadcast_date": "01/06/2025"},
+                  {"broadcast_id": "b", "broadcast_date": "2/6/2025"},
+                  {"broadcast_id": "c", "broadcast_date": ""},
+                  {"broadcast_id": "d", "broadcast_date": "20/05/2025"})
+    root = str(tmp_path)
+    write_table(rows, root, "epg_export_data")
+    parts = sorted(p for p in os.listdir(os.path.join(root, "epg_export_data.parquet")) if p.startswith("broadcast_day="))
+    assert parts == ["broadcast_day=2025-05-20", "broadcast_day=2025-06-01", "broadcast_day=2025-06-02",
+                     "broadcast_day=__HIVE_DEFAULT_PARTITION__"]
+    back = spark.read.parquet(os.path.join(root, "epg_export_data.parquet"))
+    # The date text is kept as written, the empty one included.
+    assert sorted(r["broadcast_date"] for r in back.collect()) == ["", "01/06/2025", "2/6/2025", "20/05/2025"]
+    window = ott_ops.export_window(back, dt.date(2025, 6, 1), 2)
+    assert sorted(r["broadcast_id"] for r in window.collect()) == ["a", "b"]
+    assert "PartitionFilters: [isnotnull(broadcast_day" in _scan_filters(window)
