@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,11 +141,14 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     if name in DAY_PARTITIONS:
         column, source = DAY_PARTITIONS[name]
         dated = df.withColumn(column, feed_date(F.col(source)))
-        if dated.isEmpty():
+        dated.write.mode(mode).partitionBy(column).parquet(path)
+        try:
+            df.sparkSession.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             # A partitioned write of no rows leaves no file to carry the schema; one empty file does.
-            dated.write.mode(mode).parquet(path)
-        else:
-            dated.write.mode(mode).partitionBy(column).parquet(path)
+            dated.filter(F.lit(False)).write.mode("append").parquet(path)
     else:
         df.write.mode(mode).parquet(path)
     return path
