@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,11 @@ class VersionedTables:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.commit_dir)
-        except Exception:
+        except AnalysisException as error:
             # No commit written yet: the folder does not exist.
-            return None
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def committed(self, epoch: int) -> bool:
         commits = self._commits()
