@@ -187,6 +187,7 @@ def publish_ott(spark: SparkSession, tables: TableSet, out_root: str,
               .select("traceid", F.col("servicename").alias("channel_name"), "partner", "broadcast_id",
                       F.lit(params.now).cast("timestamp_ntz").alias("created")))
     write_table(detail, out_root, "epg_export_to_ott_trace_all")
+    detail = spark.read.parquet(os.path.join(out_root, "epg_export_to_ott_trace_all.parquet"))
 
     # A row counts as sent once every partner of the run received a file holding it.
     served = detail.select("broadcast_id", fold_code(F.col("partner")).alias("_p")).distinct() \
