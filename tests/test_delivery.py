@@ -154,3 +154,35 @@ def test_retention_limits(spark):
     assert [r["created"] for r in retention.expire_logs(logs, as_of).collect()] == [dt.datetime(2025, 5, 2, 0, 0, 1)]
     counts = retention.retention_counts("epg_record", records, retention.record_expired(as_of)).first()
     assert (counts["rows_before"], counts["rows_dropped"], counts["rows_after"]) == (5, 1, 4)
+
+
+def test_publish_writes_files_traces_and_marks_rows_sent(spark, tmp_path):
+    import os
+
+    from builders import GENRE_SCHEMA
+
+    from airtime.config import GuideParams
+    from airtime.plans.ott import publish_ott
+    from airtime.sources.tables import TableSet, write_table
+
+    root = str(tmp_path / "in")
+    write_table(services(spark, service(1, "Chan A"), service(2, "Chan B")), root, "channel_service")
+    write_table(export(spark, {"broadcast_id": "a1", "channel_id": 1}, {"broadcast_id": "b1", "channel_id": 2},
+                       {"broadcast_id": "b2", "channel_id": 2, "title_en": None, "title_vi": " "}), root,
+                "epg_export_data")
+    write_table(spark.createDataFrame([(4, "chan a ", "p1", NOW - dt.timedelta(hours=9), "P")], TRACE_SCHEMA), root,
+                "epg_export_to_ott_trace")
+    write_table(spark.createDataFrame([("0x1_0x1_0", "Phim", "Drama")], GENRE_SCHEMA), root, "genre")
+    params = GuideParams(as_of=AS_OF, now=NOW, partners=("p1", "p2"))
+    out = str(tmp_path / "out")
+    files = {(r["servicename"], r["partner"]): (r["traceid"], r["n_airings"])
+             for r in publish_ott(spark, TableSet(spark, root), out, params).collect()}
+    # Chan B has an airing without any title, so its file is withheld.
+    assert files == {("Chan A", "p1"): (5, 1), ("Chan A", "p2"): (1, 1)}
+    docs = spark.read.text(os.path.join(out, "ott_json")).collect()
+    assert len(docs) == 2 and all(json.loads(d["value"])["channel"] == "Chan A" for d in docs)
+    sent = {r["broadcast_id"]: r["generate_json_status"]
+            for r in spark.read.parquet(os.path.join(out, "epg_export_data.parquet")).collect()}
+    assert sent == {"a1": "1", "b1": "0", "b2": "0"}
+    trace = spark.read.parquet(os.path.join(out, "epg_export_to_ott_trace.parquet"))
+    assert trace.count() == 3 and trace.filter(F.col("ack") == "I").count() == 2
