@@ -63,3 +63,43 @@ def test_absolute_url(spark):
     assert _one(spark, lambda c: text.absolute_url(c, host), "/p/1.jpg") == "https://img.test/p/1.jpg"
     assert _one(spark, lambda c: text.absolute_url(c, host), "HTTP://x/1.jpg") == "HTTP://x/1.jpg"
     assert _one(spark, lambda c: text.absolute_url(c, host), "") is None
+
+
+def _python_date(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+        return None
+    day, month, year = (int(p) for p in text.split("/"))
+    try:
+        return dt.date(year, month, day)
+    except ValueError:
+        return None
+
+
+def _python_seconds(text):
+    import re
+    match = re.fullmatch(r"([0-9]{1,2}):([0-9]{2}):([0-9]{2})", text or "")
+    if not match:
+        return None
+    h, m, s = (int(g) for g in match.groups())
+    return h * 3600 + m * 60 + s if h <= 23 and m <= 59 and s <= 59 else None
+
+
+def test_parsing_matches_a_plain_parser_on_generated_spellings(spark):
+    import random
+    rng = random.Random(17)
+    dates, times = [], []
+    for _ in range(3000):
+        d, m, y = rng.randint(0, 32), rng.randint(0, 13), rng.choice([2024, 2025, 25, 1999, 12025])
+        pad_d, pad_m = rng.random() < 0.5, rng.random() < 0.5
+        text = f"{d:02d}" if pad_d else str(d)
+        text += "/" + (f"{m:02d}" if pad_m else str(m)) + f"/{y}"
+        dates.append(rng.choice([text, text, text, f" {text}", text.replace("/", "-")]))
+        h, mi, s = rng.randint(0, 26), rng.randint(0, 61), rng.randint(0, 61)
+        times.append(rng.choice([f"{h}:{mi:02d}:{s:02d}", f"{h:02d}:{mi:02d}:{s:02d}", f"{h}:{mi}:{s}", f"{h}:{mi:02d}"]))
+    df = spark.createDataFrame(list(zip(dates, times)), "d string, t string")
+    got = df.select("d", "t", feedtime.feed_date(F.col("d")).alias("pd"),
+                    feedtime.feed_time_seconds(F.col("t")).alias("pt")).collect()
+    assert all(r["pd"] == _python_date(r["d"]) for r in got)
+    assert all(r["pt"] == _python_seconds(r["t"]) for r in got)
+    assert sum(r["pd"] is not None for r in got) > 500 and sum(r["pt"] is not None for r in got) > 500
