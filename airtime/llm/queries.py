@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.llm.benchmark_leaks import benchmark_leaks
 from airtime.llm.byte_repeats import without_repeated_bytes
 from airtime.llm.language_model import cross_entropy_difference
 from airtime.llm.near_duplicates import near_duplicate_classes
+from airtime.llm.nearest import nearest
 from airtime.llm.packing import pack_best_fit
 from airtime.llm.passages import without_repeated_passages
+from airtime.llm.personal_data import KINDS, personal_data, written
+from airtime.llm.tokens import read_tokens, write_tokens
 from airtime.llm.toxicity import fit_chain, toxicity_scores
+from airtime.session import run_folder
 
+TOKENIZER = "word_bpe_49k.json"
 CATEGORIES = ["low_quality", "toxic"]
 
 
@@ -63,3 +71,29 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes after strings of earlier documents are removed, as counts and a hash."""
     return (without_repeated_bytes(table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as the written token files give it back: place, number and checksum of its ids.
+
+    The tokenizer file is looked up in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return read_tokens(write_tokens(table(spark, folder, "documents"), f"{run_folder(spark, 'tokens')}/blocks", tokenizer))
+
+
+def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the share of it that the document holds."""
+    return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a hash of the spans found by pattern, and all spans."""
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return personal_data(table(spark, folder, "documents")).select(
+        "doc_id", *map(count, KINDS[:4]), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(2025).integers(1, 2**63, 256, dtype=np.uint64)
 
-# Which bytes belong to a word: everything but ASCII white space, or letters and digits only.
-NOT_SPACE = np.ones(256, bool)
-NOT_SPACE[[32, *range(9, 14)]] = False
-LETTERS = np.zeros(256, bool)
-LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+# What a word is: two neighbouring bytes are in one word if their kinds have a bit in common.
+NOT_SPACE = np.ones(256, np.uint8)  # everything but ASCII white space
+NOT_SPACE[[32, *range(9, 14)]] = 0
+LETTERS = np.zeros(256, np.uint8)  # letters and digits
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -84,13 +84,15 @@ class Words:
         return mixed(self.sums[begin + (sizes if length is None else np.minimum(sizes, length))] - self.sums[begin])
 
 
-def words_of(column: pa.Array, members: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
-    """Split texts at bytes that are no ``members``; words never cross texts."""
+def words_of(column: pa.Array, kinds: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
+    """Split texts by the ``kinds`` of their bytes; bytes of kind 0 are in no word, and no word crosses texts."""
     data, offsets = utf8(column)
-    inside = members[data]
+    kind = kinds[data]
+    inside = kind > 0
     opens, closes = inside.copy(), inside.copy()
-    opens[1:] &= ~inside[:-1]
-    closes[:-1] &= ~inside[1:]
+    apart = (kind[1:] & kind[:-1]) == 0
+    opens[1:] &= apart
+    closes[:-1] &= apart
     borders = offsets[1:-1]
     after, before = borders[borders < len(data)], borders[borders > 0] - 1
     opens[after], closes[before] = inside[after], inside[before]
