@@ -42,7 +42,7 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Lists:
-    """Centroids, for each its closest others, and the largest norm of a vector."""
+    """Centroids, for each the others it is linked to, and the largest norm of a vector."""
 
     centroids: np.ndarray
     neighbours: np.ndarray
@@ -107,7 +107,10 @@ def fit_lists(vectors: DataFrame, sample: int = SAMPLE) -> Lists:
         different = np.unique(rows_of(chosen), axis=0)  # else copies of one vector would take up lists
         count = 1 << max(0, int(np.log2(max(len(different) / PER_LIST, 1))))
         lists.centroids = balanced_centroids(lists.lifted(different), count)
-        lists.neighbours = np.argsort(distances(lists.centroids, lists.centroids), axis=1)[:, :NEIGHBOURS + 1]
+        close = np.argsort(distances(lists.centroids, lists.centroids), axis=1)[:, :NEIGHBOURS + 1]
+        # Links across each halving lead into groups whose centroids are all closest to each other.
+        across = np.arange(count)[:, None] ^ (1 << np.arange(count.bit_length() - 1))
+        lists.neighbours = np.column_stack([close, across])
     return lists
 
 
