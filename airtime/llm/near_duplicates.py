@@ -28,6 +28,7 @@ from airtime.llm.text_arrays import mixed, shingles, slices, words_of
 
 BANDS, ROWS = 24, 4
 SLOTS = BANDS * ROWS
+PRUNINGS = 3
 LOW_BITS = np.uint64((1 << 44) - 1)
 
 
@@ -169,10 +170,12 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, threshold: flo
     placed = (shared.join(groups.withColumnRenamed("node", "b"), "b", "left")
               .select("b", "band", F.coalesce("root", "b").alias("root")))
     rest = stored(_with_several_roots(placed), "open")
-    rest = rest.join(_own_shingles(rest.select("b").distinct(), documents, length), "b")
-    most = F.col("common") * (1 + threshold) / threshold - F.col("total")  # the largest partner that it can have
-    least = rest.groupBy("band").agg(F.min("total").alias("least"))
-    rest = stored(_with_several_roots(rest.join(least, "band").where(most >= F.col("least")).drop("least")), "still_open")
+    for _ in range(PRUNINGS):  # texts that drop out leave others with more shingles of their own
+        rest = (rest.select("b", "band", "root")
+                .join(_own_shingles(rest.select("b").distinct(), documents, length), "b"))
+        most = F.col("common") * (1 + threshold) / threshold - F.col("total")  # the largest partner that it can have
+        least = rest.groupBy("band").agg(F.min("total").alias("least"))
+        rest = stored(_with_several_roots(rest.join(least, "band").where(most >= F.col("least")).drop("least")), "still_open")
     common = F.least("common", "common_a")
     more = (rest.select(*[F.col(name).alias(f"{name}_a" if name != "b" else "a") for name in rest.columns if name != "band"],
                         "band").join(rest, "band")
