@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from airtime.llm.repeats import covered, repeated_windows
 from airtime.llm.text_arrays import BYTE_VALUES, slices, utf8
 
-WINDOW, RUN = 50, 16
+WINDOW, RUN = 50, 20
 BLOCK = 2 << 20  # bytes; a block ends with the anchor that reaches them
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from airtime.llm.repeats import covered, repeated_windows
 from airtime.llm.text_arrays import slices, words_of
 
-WINDOW, RUN = 13, 4
+WINDOW, RUN = 13, 5
 
 
 class SuffixAutomaton:

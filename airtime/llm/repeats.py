@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.llm.stored import stored
-from airtime.llm.text_arrays import lowest, mixed, rolled, slices
+from airtime.llm.text_arrays import lowest, mixed, rolled, slices, utf8
 
 # Gives a text column's hashed units, the index of each text's first unit, and byte starts and ends of units.
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray | None]]
@@ -56,47 +56,61 @@ def repeated_windows(documents: DataFrame, units: Units, window: int, run: int,
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, first, _, _ = units(batch.column("text"))
-            anchor, text, start, stop = pieces(hashes, first, window, run)
-            yield pa.record_batch({"anchor": anchor.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
-                                   "start": pa.array(start - first[text], pa.int32()),
-                                   "stop": pa.array(stop - first[text], pa.int32())})
+            anchor, text, _, _ = pieces(hashes, first, window, run)
+            yield pa.record_batch({"anchor": anchor.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text))})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, first, opens, closes = units(batch.column("text"))
-            text, anchors = batch.column("text").cast(pa.large_binary()), batch.column("anchors")
-            sizes = np.asarray(anchors.value_lengths())
-            row, hits = np.repeat(np.arange(batch.num_rows), sizes), anchors.flatten()
-            start, stop = np.asarray(hits.field("start")), np.asarray(hits.field("stop"))
-            data = b"".join(text.to_pylist())
-            begin, end = first[row] + start, first[row] + stop + window - 2
-            begin, end = (begin, end + 1) if opens is None else (opens[begin], closes[end])
-            yield pa.record_batch({"anchor": hits.field("anchor"), "doc_id": batch.column("doc_id").take(pa.array(row)),
-                                   "start": hits.field("start"), "stop": hits.field("stop"),
+            hashes, first, opens, closes = units(batch.column("text"))
+            anchor, text, start, stop = pieces(hashes, first, window, run)
+            shared = np.isin(anchor.view(np.int64), np.asarray(batch.column("anchors").flatten()))
+            anchor, text, start, stop = anchor[shared], text[shared], start[shared], stop[shared]
+            data, end = utf8(batch.column("text"))[0].tobytes(), stop + window - 2
+            begin, end = (start, end + 1) if opens is None else (opens[start], closes[end])
+            yield pa.record_batch({"anchor": anchor.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
+                                   "start": pa.array(start - first[text], pa.int32()), "stop": pa.array(stop - first[text], pa.int32()),
                                    "piece": pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)],
                                                      pa.binary())})
 
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return matcher(_several(batches))
+
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    anchors = texts.mapInArrow(anchored, "anchor long, doc_id long, start int, stop int")
+    anchors = texts.mapInArrow(anchored, "anchor long, doc_id long")
     shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                     .where("low < high").select("anchor"), "shared_anchors")
-    hits = (anchors.join(shared, "anchor").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("anchors")))
+    hits = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     found = stored(texts.join(hits, "doc_id").mapInArrow(cut, PIECE).withColumn("key", F.xxhash64("piece")), "pieces")
 
     # Of equal pieces, all but the first document's are repeats as a whole.
-    first_of = found.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"))
-    later = (found.select("anchor", "key", "doc_id", "start", "stop").join(first_of, ["anchor", "key"])
+    firsts = stored(found.groupBy("anchor", "key").agg(F.min(F.struct("doc_id", "start", "piece")).alias("first"))
+                    .select("anchor", "key", "first.*"), "first_pieces")
+    later = (found.select("anchor", "key", "doc_id", "start", "stop")
+             .join(firsts.select("anchor", "key", F.col("doc_id").alias("first")), ["anchor", "key"])
              .where("doc_id > first").select("doc_id", "start", "stop"))
-    several = first_of.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    firsts = (found.join(several.select("anchor"), "anchor", "left_semi").groupBy("anchor", "key")
-              .agg(F.min(F.struct("doc_id", "start", "stop", "piece")).alias("piece")).select("anchor", "piece.*"))
-    partly = (firsts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-              .mapInArrow(matcher, "doc_id long, start int, stop int"))
+    partly = (firsts.drop("key").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+              .mapInArrow(matched, "doc_id long, start int, stop int"))
     spans = (later.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found")))
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, "doc_id", "left")
 
 
+def _several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by anchor without those that are alone with theirs."""
+    held = before = None  # the last row while it is alone so far, else its anchor
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        anchor = np.asarray(batch.column("anchor"))
+        same = anchor[1:] == anchor[:-1]
+        keep = np.append(same, False)
+        keep[1:] |= same
+        keep[0] |= before is not None and anchor[0] == before
+        held, before = (None, anchor[-1]) if keep[-1] else (batch.slice(batch.num_rows - 1), None)
+        yield batch.filter(pa.array(keep))
+
+
 def covered(found: pa.Array, first: np.ndarray, window: int) -> np.ndarray:
     """For each unit whether a found window covers it."""
     sizes = np.asarray(found.value_lengths().fill_null(0))
