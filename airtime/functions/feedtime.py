@@ -50,8 +50,27 @@ def shift_seconds(ts: Column, seconds) -> Column:
     return F.timestamp_add("SECOND", seconds if isinstance(seconds, Column) else F.lit(seconds), ts)
 
 
+def clock_seconds(ts: Column) -> Column:
+    """Whole seconds since 1970-01-01 on the clock that a timestamp without zone shows, whatever the session's zone."""
+    return F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("SECOND", start, end)
+    return clock_seconds(end) - clock_seconds(start)
+
+
+def truncated(ts: Column, unit: str) -> Column:
+    """The start of the DAY, HOUR or MINUTE; unlike ``date_trunc`` it keeps a timestamp without zone as it is."""
+    length = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60}[unit]
+    day = ts.cast("date").cast("timestamp_ntz")
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.timestamp_add("SECOND", (seconds - seconds % length).cast("int"), day)
+
+
+def utc_text(ts: Column) -> Column:
+    """A UTC time without zone as ISO 8601 text."""
+    text = ts.cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("Z"))
 
 
 def date_lit(value: dt.date) -> Column:
@@ -73,19 +92,13 @@ def date_spellings(first: dt.date, last: dt.date) -> list[str]:
 def in_date_range(date_text: Column, first: dt.date, last: dt.date) -> Column:
     """Feed date text within [first, last].
 
-    The text cannot be compared as a date inside the Parquet reader, but a short
-    range has few spellings, so an IN list on the raw text is pushed down to the
-    scan (row-group statistics and dictionary filtering) ahead of the exact test.
+    The text cannot be compared as a date inside the Parquet reader, but a day has
+    few spellings, so an IN list on the raw text is pushed down to the scan
+    (row-group statistics and dictionary filtering) ahead of the exact test.
     """
     day = feed_date(date_text)
     exact = day.between(date_lit(first), date_lit(last))
-    if (last - first).days <= MAX_PUSHED_DAYS:
-        return date_text.isin(date_spellings(first, last)) & exact
-    return exact
-
-
-# Ranges up to this many days also get a pushed-down IN list of their spellings.
-MAX_PUSHED_DAYS = 62
+    return date_text.isin(date_spellings(first, last)) & exact
 
 
 def in_export_window(date_text: Column, as_of: dt.date, days: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions.text import fold_name_both
-from airtime.operators.ranking import bounded_values, number_rows
+from airtime.operators.ranking import number_rows
 
 # Defaults of a new channel's service row.
 NEW_SERVICE_DEFAULTS = {"source": "3RD", "satenabled": "N", "sendingupdated": "N",
@@ -57,11 +57,10 @@ def expand_channel_languages(decisions: DataFrame) -> DataFrame:
 
 def allocate_zap_numbers(decisions: DataFrame, zap: DataFrame) -> DataFrame:
     """Next remote number on every box type for each accepted channel, in request order."""
-    tops = bounded_values(zap.groupBy("stbtype").agg(F.max("zapnumber").alias("top")))
-    types = F.array(*[F.struct(F.lit(r["stbtype"]).alias("stbtype"), F.lit(r["top"]).cast("long").alias("top"))
-                      for r in tops]) if tops else F.array().cast("array<struct<stbtype:string,top:long>>")
-    accepted = decisions.filter(F.col("accepted"))
-    return accepted.select("channel_name", "channelid", "srv_type", "_rank", F.explode(types).alias("_t")).select(
+    tops = zap.groupBy("stbtype").agg(F.max("zapnumber").cast("long").alias("top"))
+    types = tops.agg(F.collect_list(F.struct("stbtype", "top"))).scalar()
+    accepted = decisions.filter(F.col("accepted")).withColumn("_types", types)
+    return accepted.select("channel_name", "channelid", "srv_type", "_rank", F.explode("_types").alias("_t")).select(
         F.col("channel_name").alias("servicename"), F.col("_t.stbtype").alias("stbtype"),
         (F.col("_t.top") + F.col("_rank")).cast("long").alias("zapnumber"),
         "channelid", F.col("srv_type").alias("servicetype"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.config import normalize_days
-from airtime.functions.feedtime import in_export_window, seconds_between, shift_seconds
+from airtime.functions.feedtime import clock_seconds, in_export_window, seconds_between, shift_seconds, truncated, utc_text
 from airtime.functions.text import absolute_url, clean_text, fold_code, fold_name, is_blank
 from airtime.operators.clean import classify_channels
 from airtime.operators.timeline import fill_holes
@@ -109,8 +109,8 @@ def detect_changes(export: DataFrame, as_of: dt.date, days: int | None) -> DataF
 
 def hours_since(created: Column, now: dt.datetime) -> Column:
     """Whole hours between the hour-truncated times."""
-    now_hour = F.date_trunc("HOUR", F.lit(now).cast("timestamp_ntz"))
-    return F.timestamp_diff("HOUR", F.date_trunc("HOUR", created), now_hour)
+    hour = lambda ts: F.floor(clock_seconds(ts) / 3600)
+    return hour(F.lit(now).cast("timestamp_ntz")) - hour(created)
 
 
 def delivery_status(ott_services: DataFrame, trace: DataFrame, partners) -> DataFrame:
@@ -183,7 +183,7 @@ def backdate_deleted(rows: DataFrame, as_of: dt.date, offset_secs: int) -> DataF
     """Deleted airings move to local date as_of - 2, same local time of day and duration."""
     deleted = F.col("changetypeex") == "D"
     local_start = shift_seconds(F.col("stb_start_time"), offset_secs)
-    time_of_day = seconds_between(F.date_trunc("DAY", local_start), local_start)
+    time_of_day = seconds_between(truncated(local_start, "DAY"), local_start)
     new_local = F.timestamp_add("SECOND", time_of_day, F.lit(as_of - dt.timedelta(days=2)).cast("timestamp_ntz"))
     new_start = shift_seconds(new_local, -offset_secs)
     length = seconds_between(F.col("stb_start_time"), F.col("stb_end_time"))
@@ -213,9 +213,8 @@ def apply_ott_rights(rows: DataFrame, services: DataFrame, restrictions: DataFra
         restricted = F.coalesce(F.col("_restricted"), F.lit(False))
     granted = F.coalesce(F.upper(F.trim(F.col("ott_enabled"))) == "Y", F.lit(False))
     withdraw = ~F.col("is_premium") & (~granted | restricted)
-    out = (out.withColumn("ott_enabled_in", F.col("ott_enabled"))
-           .withColumn("ott_enabled", F.when(withdraw, F.lit("N")).otherwise(F.col("ott_enabled")))
-           .withColumn("withdrawn", withdraw & granted))
+    out = out.withColumns({"ott_enabled_in": F.col("ott_enabled"), "withdrawn": withdraw & granted,
+                           "ott_enabled": F.when(withdraw, F.lit("N")).otherwise(F.col("ott_enabled"))})
     return out.drop("_restricted")
 
 
@@ -249,10 +248,6 @@ def delivery_schedule(export: DataFrame, ott_services: DataFrame, services: Data
     return rows.withColumn("duration", seconds_between(F.col("stb_start_time"), F.col("stb_end_time")))
 
 
-def _utc_text(col: Column) -> Column:
-    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss'Z'")
-
-
 def render_documents(schedule: DataFrame, keys: list[str], from_date: dt.date, days_col: Column,
                      purge: str) -> DataFrame:
     """One JSON document per ``keys`` group, airings ordered by start then broadcast id.
@@ -263,8 +258,8 @@ def render_documents(schedule: DataFrame, keys: list[str], from_date: dt.date, d
     airing = F.struct(
         F.col("stb_start_time").alias("_order_start"),
         F.col("broadcast_id"),
-        _utc_text(F.col("stb_start_time")).alias("start_utc"),
-        _utc_text(F.col("stb_end_time")).alias("end_utc"),
+        utc_text(F.col("stb_start_time")).alias("start_utc"),
+        utc_text(F.col("stb_end_time")).alias("end_utc"),
         F.col("duration"),
         F.col("title_en"), F.col("title_vi"),
         F.col("subtitle_en"), F.col("subtitle_vi"),

@@ -1,10 +1,14 @@
-"""Distributed numbering and bounded lookups.
+"""Distributed numbering.
 
 ``number_rows`` assigns 1..N in a global sort order without funnelling the data
 through one task: rows are range-partitioned on the sort key, sorted inside
 each partition, numbered locally with ``monotonically_increasing_id`` and then
 shifted by the row counts of all earlier partitions. The only single-partition
 step is over one row per partition.
+
+Borders of range partitions come from a sample, and another run of the same
+plan may sample others. So the partitioned rows are written once, and counts
+and numbers are both taken from what was written.
 """
 
 from __future__ import annotations
@@ -12,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound for values pulled to the driver as job parameters (sites, box types).
-MAX_DIMENSION_VALUES = 10_000
+from airtime.session import run_folder
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "rank",
@@ -29,6 +32,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank",
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
+    path = run_folder(spark, "numbered")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     local = ranged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
     counts = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
@@ -37,11 +43,3 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank",
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
             .drop("_pid", "_mono", "_local", "_offset"))
-
-
-def bounded_values(df: DataFrame, limit: int = MAX_DIMENSION_VALUES) -> list:
-    """Collect a small dimension (distinct rows) to the driver, checking its size first."""
-    rows = df.distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dimension has more than {limit} values; refusing to broadcast it")
-    return rows

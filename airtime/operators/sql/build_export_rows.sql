@@ -91,7 +91,7 @@ batch AS (
   SELECT c.* REPLACE (CASE WHEN NOT coalesce(p.is_premium, false) AND coalesce(c._bd <> c._sd, false) THEN 'D'
                            ELSE c.change_type END AS change_type),
          coalesce(p.is_premium, false) AS is_premium,
-         CASE c.feed WHEN 'premium' THEN 0 WHEN 'national' THEN 1 ELSE 2 END AS feed_rank,
+         0 AS feed_rank,
          c._sd::TIMESTAMP + to_seconds(c._st) AS start_local,
          c._ed::TIMESTAMP + to_seconds(c._et) AS end_local,
          c._sd::TIMESTAMP + to_seconds(c._st - :offset_seconds) AS stb_start_time,

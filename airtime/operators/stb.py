@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtime.functions.feedtime import utc_text
 from airtime.functions.text import clean_text, fold_code
 from airtime.operators.clean import classify_channels
 from airtime.operators.ott import export_window
@@ -56,8 +57,8 @@ def render_xml(schedule: DataFrame, channels: DataFrame) -> DataFrame:
     Each document covers one channel over a bounded window of days.
     """
     event = F.struct(F.col("stb_start_time").alias("_order"), F.col("broadcast_id"),
-                     F.date_format("stb_start_time", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start_utc"),
-                     F.date_format("stb_end_time", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("end_utc"),
+                     utc_text(F.col("stb_start_time")).alias("start_utc"),
+                     utc_text(F.col("stb_end_time")).alias("end_utc"),
                      F.col("title_en"), F.col("title_vi"))
     grouped = schedule.groupBy("channelid").agg(F.sort_array(F.collect_list(event)).alias("_events"),
                                                 F.min("stb_start_time").alias("first_start_utc"),

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.feedtime import seconds_between
+from airtime.functions.feedtime import seconds_between, truncated
 
 
 def timeline_scan(df: DataFrame, keys: list[str], start: str, end: str, tiebreak: str,
@@ -32,7 +32,7 @@ def timeline_scan(df: DataFrame, keys: list[str], start: str, end: str, tiebreak
 
     Rows with a NULL start are returned with NULL scan columns.
     """
-    dated = df.filter(F.col(start).isNotNull()).withColumn("_bucket", F.date_trunc(bucket_unit, F.col(start)))
+    dated = df.filter(F.col(start).isNotNull()).withColumn("_bucket", truncated(F.col(start), bucket_unit))
     undated = df.filter(F.col(start).isNull())
 
     order = [F.col(start), F.col(tiebreak)]
@@ -120,8 +120,8 @@ def overlapping_pairs(rows: DataFrame, key: str, bucket_unit: str = "HOUR") -> D
     last_instant = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("stb_end_time"))
     binned = positive.select(
         key, "broadcast_id", "stb_start_time", "stb_end_time",
-        F.explode(F.sequence(F.date_trunc(bucket_unit, F.col("stb_start_time")),
-                             F.date_trunc(bucket_unit, last_instant), step)).alias("_bucket"))
+        F.explode(F.sequence(truncated(F.col("stb_start_time"), bucket_unit),
+                             truncated(last_instant, bucket_unit), step)).alias("_bucket"))
     a = binned.alias("a")
     b = binned.alias("b")
     later_start = F.greatest(F.col("a.stb_start_time"), F.col("b.stb_start_time"))
@@ -129,7 +129,7 @@ def overlapping_pairs(rows: DataFrame, key: str, bucket_unit: str = "HOUR") -> D
             & (F.col("a.broadcast_id") < F.col("b.broadcast_id"))
             & (F.col("a.stb_start_time") < F.col("b.stb_end_time"))
             & (F.col("b.stb_start_time") < F.col("a.stb_end_time"))
-            & (F.date_trunc(bucket_unit, later_start) == F.col("a._bucket")))
+            & (truncated(later_start, bucket_unit) == F.col("a._bucket")))
     earlier_end = F.least(F.col("a.stb_end_time"), F.col("b.stb_end_time"))
     return a.join(b, cond, "inner").select(
         F.col(f"a.{key}").alias(key),

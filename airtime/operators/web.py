@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.feedtime import feed_date, in_export_window, local_timestamp
+from airtime.functions.feedtime import feed_date, in_export_window, local_timestamp, truncated
 from airtime.functions.text import EDGE_WHITESPACE, absolute_url, fold_code, stable_guid, unaccent
-from airtime.operators.ranking import bounded_values, number_rows
+from airtime.operators.ranking import number_rows
 from airtime.sources.tables import prune_days
 
 # The website that shows Vietnamese text; any other site shows English.
@@ -41,23 +41,23 @@ def select_web_programs(export: DataFrame, services: DataFrame, source: str | No
         "program_id", (F.col("_rank") + EPGID_BASE).cast("long").alias("epgid"))
 
 
-def enabled_sites(mapping: DataFrame) -> list[int]:
-    rows = bounded_values(mapping.filter(F.col("web_enabled") == "Y").select("siteid"))
-    return sorted(r["siteid"] for r in rows if r["siteid"] is not None)
+def enabled_sites(mapping: DataFrame) -> Column:
+    """The sites with an enabled channel, as one array value."""
+    return mapping.filter(F.col("web_enabled") == "Y").agg(F.collect_set(F.col("siteid").cast("long"))).scalar()
 
 
 def _by_language(site: Column, vi: str, en: str) -> Column:
     return F.when(site == VIETNAMESE_SITE, F.col(vi)).otherwise(F.col(en))
 
 
-def build_web_programs(selected: DataFrame, program: DataFrame, genres: DataFrame, sites: list[int]) -> DataFrame:
+def build_web_programs(selected: DataFrame, program: DataFrame, genres: DataFrame, sites: Column) -> DataFrame:
     """One row per (site, selected programme found in the catalogue), in the site's language."""
     labels = genres.groupBy(fold_code(F.col("genreid")).alias("_genre_key")).agg(
         F.min("label_vi").alias("_label_vi"), F.min("label_en").alias("_label_en"))
     rows = (selected.join(program, selected["program_id"] == program["programid"])
             .withColumn("_genre_key", fold_code(F.col("genreid")))
             .join(labels, "_genre_key", "left")
-            .withColumn("siteid", F.explode(F.array(*[F.lit(s).cast("long") for s in sites]))))
+            .withColumn("_sites", sites).withColumn("siteid", F.explode("_sites")))
     site = F.col("siteid")
     slug = unaccent(F.regexp_replace(F.col("title_en"), EDGE_WHITESPACE, ""))
     return rows.select(
@@ -112,7 +112,7 @@ def build_web_schedule(airings: DataFrame, pages: DataFrame, web_programs: DataF
         F.col("siteid").cast("long").alias("siteid"),
         F.col("page_id").cast("long").alias("channelid"),
         F.concat(F.col("servicetype"), F.lit("_"), F.col("broadcast_id")).alias("epgbroadcastid"),
-        F.date_trunc("MINUTE", local_timestamp(F.col("start_date"), F.col("start_time"))).alias("showingtime"),
+        truncated(local_timestamp(F.col("start_date"), F.col("start_time")), "MINUTE").alias("showingtime"),
         F.col("epgid").cast("long").alias("programid"),
         F.col("epgid").cast("long").alias("epgid"),
         F.col("program_id").cast("long").alias("epgprogramid"),

@@ -15,7 +15,7 @@ from airtime.config import DEFAULT_PARAMS, GuideParams
 from airtime.operators import clean, intake, merge
 from airtime.plans import importing
 from airtime.session import run_folder
-from airtime.sources.tables import TableSet
+from airtime.sources.tables import TableSet, write_table
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -93,18 +93,24 @@ def channel_guide_next_days(spark, tables_dir, params: GuideParams = DEFAULT_PAR
 
 
 def _batch(spark, tables_dir, params):
+    """All feeds' rows as one batch, in which the latest airing of a code wins, whichever feed it is from."""
     t = _tables(spark, tables_dir)
-    return t, importing.cleaned_batch(t, params)
+    return t, importing.cleaned_batch(t, params).drop("feed_rank")
+
+
+def _rewritten(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write the new table to a new run folder and return it with the columns it had."""
+    return spark.read.parquet(write_table(rows, run_folder(spark, name), name)).select(*rows.columns)
 
 
 def upsert_broadcasts(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return merge.upsert_broadcasts(t.broadcast, batch)
+    return _rewritten(spark, merge.upsert_broadcasts(t.broadcast, batch), "broadcast")
 
 
 def upsert_programs(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return merge.upsert_programs(t.program, batch, params.now)
+    return _rewritten(spark, merge.upsert_programs(t.program, batch, params.now), "program")
 
 
 def link_program_ids(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
@@ -121,7 +127,8 @@ def build_export_rows(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -
 def replace_export_rows(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
     link = merge.link_program_ids(batch, merge.upsert_programs(t.program, batch, params.now))
-    return merge.replace_export_rows(t.epg_export_data, merge.build_export_rows(batch, link, params.now))
+    rows = merge.replace_export_rows(t.epg_export_data, merge.build_export_rows(batch, link, params.now))
+    return _rewritten(spark, rows, "epg_export_data")
 
 
 def suppress_short_airings(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
@@ -133,7 +140,7 @@ def suppress_short_airings(spark, tables_dir, params: GuideParams = DEFAULT_PARA
 
 def mark_processed(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return merge.mark_processed(t.epg_record, batch)
+    return _rewritten(spark, merge.mark_processed(t.epg_record, batch), "epg_record")
 
 
 def _run_import(spark, tables_dir, params, feeds, label) -> DataFrame:

@@ -16,6 +16,11 @@ def _tables(spark, tables_dir) -> TableSet:
     return TableSet(spark, tables_dir)
 
 
+def _rewritten(spark: SparkSession, rows: DataFrame, out_root: str, name: str) -> DataFrame:
+    """Write the table to ``out_root`` and return it with the columns it had."""
+    return spark.read.parquet(write_table(rows, out_root, name)).select(*rows.columns)
+
+
 def onboard_channel_requests(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t = _tables(spark, tables_dir)
     return channels.onboard_channel_requests(t.channel_request, t.channel_service).select(
@@ -55,15 +60,24 @@ def onboard_channels(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) ->
 
 
 def expire_records(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    return retention.expire_records(_tables(spark, tables_dir).epg_record, params.as_of)
+    rows = retention.expire_records(_tables(spark, tables_dir).epg_record, params.as_of)
+    return _rewritten(spark, rows, run_folder(spark, "expire-records"), "epg_record")
 
 
 def expire_export(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    return retention.expire_export(_tables(spark, tables_dir).epg_export_data, params.as_of)
+    rows = retention.expire_export(_tables(spark, tables_dir).epg_export_data, params.as_of)
+    return _rewritten(spark, rows, run_folder(spark, "expire-export"), "epg_export_data")
 
 
 def expire_history(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    return retention.expire_history(_tables(spark, tables_dir).broadcast_history, params.as_of)
+    rows = retention.expire_history(_tables(spark, tables_dir).broadcast_history, params.as_of)
+    return _rewritten(spark, rows, run_folder(spark, "expire-history"), "broadcast_history")
+
+
+def expire_logs(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
+    """Rewrite the process log without rows that are thirty days old or older, and return it."""
+    out = run_folder(spark, "expire-logs")
+    return _rewritten(spark, retention.expire_logs(_tables(spark, tables_dir).debug_log, params.as_of), out, "debug_log")
 
 
 def expire(spark: SparkSession, tables: TableSet, out_root: str, params: GuideParams) -> DataFrame:

@@ -90,7 +90,7 @@ def backdate_deleted(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) ->
 def apply_ott_rights(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t = _tables(spark, tables_dir)
     window = ott.export_window(t.epg_export_data, params.as_of, params.days)
-    return ott.apply_ott_rights(window, t.channel_service).select(
+    return ott.apply_ott_rights(window, t.channel_service, t.ott_rights_restrictions).select(
         "broadcast_id", "channel_id", "program_id", "is_premium", "ott_enabled_in", "ott_enabled", "withdrawn")
 
 
@@ -116,9 +116,10 @@ def render_json(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS, partner
     t = _tables(spark, tables_dir)
     partner = partner or params.partners[0]
     services = _ott_services(t, params)
-    withheld = ott.check_titles(
-        ott.slice_ott_schedule(t.epg_export_data, services, params.as_of, params.days)
-    ).filter(F.col("withheld")).select("servicename")
+    sliced = ott.slice_ott_schedule(t.epg_export_data, services, params.as_of, params.days)
+    if params.remove_deleted == "Y":
+        sliced = ott.drop_deleted(sliced)
+    withheld = ott.check_titles(sliced).filter(F.col("withheld")).select("servicename")
     schedule = _schedule(t, params, services, params.days).join(withheld, "servicename", "left_anti")
     days = normalize_days(params.days)
     docs = ott.render_documents(schedule, ["servicename"], params.as_of - dt.timedelta(days=1),
@@ -141,6 +142,8 @@ class OttDelivery:
         schedules, checks = [], []
         for days in windows:
             sliced = ott.slice_ott_schedule(t.epg_export_data, services, params.as_of, days)
+            if params.remove_deleted == "Y":
+                sliced = ott.drop_deleted(sliced)
             checks.append(ott.check_titles(sliced).withColumn("days", F.lit(days)))
             schedules.append(_schedule(t, params, services, days).withColumn("days", F.lit(days)))
         check = checks[0]

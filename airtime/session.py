@@ -9,6 +9,7 @@ intermediate tables, so lineage can be cut without machine-local storage.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -43,13 +44,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    A session without it (a laptop or a test) gets a fresh temporary folder.
+    A local session without it gets a fresh temporary folder. On a cluster no
+    machine's own folder would do, so a missing setting is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="airtime-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()

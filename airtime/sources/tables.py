@@ -63,7 +63,7 @@ EXPORT_COLUMNS = [
 TABLE_NAMES = [
     "epg_record", "broadcast", "program", "epg_export_data", "broadcast_history",
     "channel_service", "genre", "channel_zap", "web_channel_mapping", "web_document",
-    "epg_export_to_ott_trace", "channel_request",
+    "epg_export_to_ott_trace", "channel_request", "ott_rights_restrictions", "debug_log",
 ]
 
 

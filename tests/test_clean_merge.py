@@ -94,6 +94,20 @@ def test_upsert_programs_latest_airing_wins_and_ids_continue(spark):
     assert got[new_code[0]]["title_en"] == "late"
 
 
+def test_feeds_merge_in_their_order_only_when_ranked(spark):
+    """One batch takes the latest airing of a code; feeds imported one after another leave the last feed's row."""
+    catalogue = _program_table(spark, [])
+    batch = _batch(spark, {"broadcast_id": "p", "program_id": "SHARED", "title_en": "premium", "start_time": "20:00:00"},
+                   {"broadcast_id": "t", "program_id": "shared", "title_en": "third", "start_time": "08:00:00"},
+                   {"broadcast_id": "q", "program_id": "ZED"}, {"broadcast_id": "u", "program_id": "ALPHA"})
+    ids = lambda rows: {r["program_code"].upper(): (r["programid"], r["title_en"]) for r in rows.collect()}
+    one = ids(merge.upsert_programs(catalogue, batch, NOW))
+    assert one["SHARED"][1] == "premium" and (one["ALPHA"][0], one["SHARED"][0], one["ZED"][0]) == (1, 2, 3)
+    ranked = batch.withColumn("feed_rank", F.when(F.col("broadcast_id").isin("p", "q"), 0).otherwise(2))
+    in_order = ids(merge.upsert_programs(catalogue, ranked, NOW))
+    assert in_order["SHARED"][1] == "third" and (in_order["SHARED"][0], in_order["ZED"][0], in_order["ALPHA"][0]) == (1, 2, 3)
+
+
 def test_suppress_short_airings(spark):
     rows = spark.createDataFrame(
         [("a", True, 179, "C"), ("b", True, 180, "C"), ("c", False, 60, "C"), ("d", False, 61, "C"),

@@ -186,3 +186,13 @@ def test_publish_writes_files_traces_and_marks_rows_sent(spark, tmp_path):
     assert sent == {"a1": "1", "b1": "0", "b2": "0"}
     trace = spark.read.parquet(os.path.join(out, "epg_export_to_ott_trace.parquet"))
     assert trace.count() == 3 and trace.filter(F.col("ack") == "I").count() == 2
+
+
+def test_restricted_programmes_lose_streaming_rights_off_premium(spark):
+    svc = services(spark, service(1, "Own", source="HDVN"), service(2, "Other"))
+    rows = export(spark, {"broadcast_id": "a", "channel_id": 1, "program_id": 9, "ott_enabled": "Y"},
+                  {"broadcast_id": "b", "channel_id": 2, "program_id": 9, "ott_enabled": "Y"},
+                  {"broadcast_id": "c", "channel_id": 2, "program_id": 8, "ott_enabled": "Y"})
+    listed = spark.createDataFrame([(1, 9), (2, 9), (2, 9)], "channel_id long, program_id long")
+    got = {r["broadcast_id"]: (r["ott_enabled"], r["withdrawn"]) for r in ott.apply_ott_rights(rows, svc, listed).collect()}
+    assert got == {"a": ("Y", False), "b": ("N", True), "c": ("Y", False)}

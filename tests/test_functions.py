@@ -103,3 +103,21 @@ def test_parsing_matches_a_plain_parser_on_generated_spellings(spark):
     assert all(r["pd"] == _python_date(r["d"]) for r in got)
     assert all(r["pt"] == _python_seconds(r["t"]) for r in got)
     assert sum(r["pd"] is not None for r in got) > 500 and sum(r["pt"] is not None for r in got) > 500
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    """02:30 on this day doesn't exist in New York."""
+    from airtime.functions.feedtime import seconds_between, truncated, utc_text
+
+    text = "2025-03-09 02:30:45"
+    row = spark.range(1).select(F.lit(text).cast("timestamp_ntz").alias("t"), F.lit("2025-03-09 00:30:45").cast("timestamp_ntz").alias("s"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        result = row.select(utc_text(F.col("t")).alias("text"), truncated(F.col("t"), "HOUR").alias("hour"),
+                            seconds_between(F.col("s"), F.col("t")).alias("seconds"))
+        assert result.schema["hour"].dataType.typeName() == "timestamp_ntz"
+        assert tuple(result.select("text", F.col("hour").cast("string"), "seconds").first()) == (
+            "2025-03-09T02:30:45Z", "2025-03-09 02:00:00", 7200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

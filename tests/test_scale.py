@@ -6,12 +6,11 @@ import datetime as dt
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from airtime.config import DEFAULT_PARAMS
 from airtime.functions.feedtime import date_spellings, in_date_range
-from airtime.operators.ranking import bounded_values, number_rows
+from airtime.operators.ranking import number_rows
 from airtime.plans import feed, ott
 
 
@@ -31,10 +30,14 @@ def test_number_rows_gives_copies_consecutive_distinct_ranks(spark):
     assert {r for v, r in got if v == "a"} == {1, 2, 3}
 
 
-def test_bounded_values_refuses_large_dimensions(spark):
-    assert len(bounded_values(spark.range(5).toDF("v"), limit=5)) == 5
-    with pytest.raises(ValueError):
-        bounded_values(spark.range(6).toDF("v"), limit=5)
+def test_number_rows_is_exact_when_borders_are_sampled(spark, tmp_path):
+    """Enough rows for Spark to sample borders, from files, with a column besides the key."""
+    path = str(tmp_path / "keys")
+    spark.range(600_000).select(F.sha1(F.col("id").cast("string")).alias("key"), F.rand(1).alias("other")).write.parquet(path)
+    for parts in (8, 21):
+        got = number_rows(spark.read.parquet(path), [F.col("key")], "rank", parts)
+        total = got.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank"), F.count("other")).first()
+        assert tuple(total) == (600_000, 1, 600_000, 600_000)
 
 
 def test_date_spellings_cover_padding_variants():
