@@ -54,16 +54,22 @@ def presence(column: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndar
 
 
 def fitted(x: np.ndarray, y: np.ndarray, steps: int = 300, ridge: float = 1e-4) -> np.ndarray:
-    """Weights (the last is the constant) of a logistic regression, by accelerated gradient steps."""
+    """Weights (the last is the constant) of a logistic regression, by accelerated gradient steps.
+
+    Rows of the rarer class weigh more, by the root of how much rarer it is, so it isn't predicted too rarely.
+    """
     x = np.column_stack([x, np.ones(len(x), x.dtype)])
+    share = min(max(float(y.mean()), 1 / len(y)), 1 - 1 / len(y)) if len(y) > 1 else 0.5
+    balance = np.where(y > 0.5, 0.5 / share, 0.5 / (1 - share)) ** 0.5
+    balance = (balance / balance.mean()).astype(x.dtype)
     vector = np.ones(x.shape[1], x.dtype)
     for _ in range(15):  # the largest curvature, for the length of a step
-        vector = x.T @ (x @ vector)
+        vector = x.T @ (balance * (x @ vector))
         vector /= np.linalg.norm(vector) or 1
-    rate = 1 / (np.linalg.norm(x @ vector) ** 2 / 4 / len(x) + ridge)
+    rate = 1 / (balance @ (x @ vector) ** 2 / 4 / len(x) + ridge)
     weights = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):
-        slope = x.T @ (probability(x @ ahead) - y) / len(x) + ridge * ahead
+        slope = x.T @ (balance * (probability(x @ ahead) - y)) / len(x) + ridge * ahead
         moved = ahead - rate * slope
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved
@@ -117,7 +123,7 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str], sa
         return Chain(categories, np.empty(0, np.uint64), [np.zeros(at + 1) for at in range(len(categories))])
     counts = stored(rows.mapInArrow(found, ", ".join(["feature long", *(f"{name} double" for name in names)]))
                     .groupBy("feature").agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in names])
-                    .where("n >= 5"), "features")
+                    .where("n >= 4"), "features")
     best = []
     for name in names:  # by how far the feature's rows differ from what chance would give
         share = totals[name] / totals.n
