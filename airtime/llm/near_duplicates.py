@@ -28,7 +28,7 @@ from airtime.llm.text_arrays import mixed, shingles, slices, words_of
 
 BANDS, ROWS = 24, 4
 SLOTS = BANDS * ROWS
-PRUNINGS = 3
+PRUNINGS = 2
 LOW_BITS = np.uint64((1 << 44) - 1)
 
 
