@@ -176,12 +176,15 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, threshold: flo
         most = F.col("common") * (1 + threshold) / threshold - F.col("total")  # the largest partner that it can have
         least = rest.groupBy("band").agg(F.min("total").alias("least"))
         rest = stored(_with_several_roots(rest.join(least, "band").where(most >= F.col("least")).drop("least")), "still_open")
+    # Two texts may share many bands; they meet in the first of them only.
+    rest = rest.join(rest.groupBy("b").agg(F.array_sort(F.collect_set("band")).alias("bands")), "b")
     common = F.least("common", "common_a")
     more = (rest.select(*[F.col(name).alias(f"{name}_a" if name != "b" else "a") for name in rest.columns if name != "band"],
                         "band").join(rest, "band")
             .where((F.col("root_a") != F.col("root")) & (F.col("a") < F.col("b"))
+                   & (F.get(F.array_intersect("bands_a", "bands"), F.lit(0)) == F.col("band"))
                    & (common >= threshold * (F.col("total") + F.col("total_a") - common)))
-            .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+            .select("a", "b").join(pairs, ["a", "b"], "left_anti"))
     more_links = stored(compared(stored(more, "more_pairs"), documents, length, threshold), "more_links")
     if not more_links.isEmpty():
         groups = smallest_reachable(links.select("a", "b").union(more_links.select("a", "b")))
