@@ -6,8 +6,8 @@ and compares neighbours: equal strings are next to each other, whichever
 documents they come from.
 
 Suffixes are classified as larger or smaller than the one that follows them.
-The leftmost smaller suffixes are sorted first: their substrings get names, and
-names are joined in pairs until the order is settled. The order of all others
+The leftmost smaller suffixes are sorted first: their substrings get ranks,
+which are joined in pairs until no two suffixes tie. The order of all others
 is induced from them, one first byte after another, in time linear in the block.
 """
 
@@ -19,45 +19,45 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airtime.llm.repeats import covered, repeated_windows
+from airtime.llm.repeats import covered, repeated_windows, span
 from airtime.llm.text_arrays import BYTE_VALUES, slices, utf8
 
 WINDOW, RUN = 50, 20
 BLOCK = 2 << 20  # bytes; a block ends with the anchor that reaches them
 
 
-def _dense(*columns: np.ndarray) -> np.ndarray:
-    """The rank of each row, equal rows alike."""
-    order = np.lexsort(columns[::-1])
-    new = np.zeros(len(order), np.int64)
-    for column in columns:
-        new[1:] |= column[order[1:]] != column[order[:-1]]
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.cumsum(new)
-    return rank
+def _settled(rank: np.ndarray, rows: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Order the tied ``rows`` by ``part`` (under 2**30) and return those that are still tied.
+
+    A rank is the number of rows in front of the first one that it ties with.
+    """
+    key = rank[rows] << 30 | part
+    order = np.argsort(key)
+    key, rows, at = key[order], rows[order], np.arange(len(rows))
+    group = np.append(True, key[1:] != key[:-1])
+    before = np.append(True, (key[1:] >> 30) != (key[:-1] >> 30))
+    rank[rows] = (key >> 30) + np.maximum.accumulate(at * group) - np.maximum.accumulate(at * before)
+    return rows[~(group & np.append(group[1:], True))]
 
 
 def _sorted_leftmost(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """The leftmost smaller suffixes in their order."""
     if len(leftmost) < 2:
         return leftmost
-    # Names of the substrings from one leftmost suffix to the next, six symbols at a time; 0 is past the end.
-    symbols = np.append(text.astype(np.int64) * 2 + smaller + 1, np.zeros(6, np.int64))
+    # Rank the substrings from one leftmost suffix to the next, three symbols at a time; 0 is past the end.
+    symbols = np.append(text.astype(np.int64) * 2 + smaller + 1, 0)
     ends = np.append(leftmost[1:] + 1, len(text))
-    rank, at, rows = np.zeros(len(leftmost), np.int64), leftmost, np.arange(len(leftmost))
-    while len(rows):
-        key = np.zeros(len(rows), np.int64)
-        for place in range(6):
-            key = key << 10 | np.where(at + place < ends[rows], symbols[np.minimum(at + place, len(text))], 0)
-        part = np.zeros(len(leftmost), np.int64)
-        part[rows] = key
-        rank = _dense(rank, part)
-        going = at + 6 < ends[rows]
-        at, rows = at[going] + 6, rows[going]
-    # A suffix is its own name and then the suffix one name later: join names until all differ.
+    rank, rows, done = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost)), 0
+    while (leftmost[rows] + done < ends[rows]).any():
+        part = np.zeros(len(rows), np.int64)
+        for place in range(done, done + 3):
+            at = leftmost[rows] + place
+            part = part << 10 | np.where(at < ends[rows], symbols[np.minimum(at, len(text))], 0)
+        rows, done = _settled(rank, rows, part), done + 3
+    # A suffix is its own substring and then the suffix one substring later: join them until no two tie.
     step = 1
-    while rank.max() + 1 < len(rank):
-        rank = _dense(rank, np.append(rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64))[:len(rank)])
+    while len(rows):
+        rows = _settled(rank, rows, np.append(rank + 1, 0)[np.minimum(rows + step, len(rank))])
         step *= 2
     order = np.empty(len(rank), np.int64)
     order[rank] = leftmost
@@ -116,7 +116,7 @@ def same_as_previous(text: np.ndarray, order: np.ndarray, length: int) -> np.nda
     return out
 
 
-def _repeats(doc: np.ndarray, start: np.ndarray, parts: list[bytes]) -> pa.RecordBatch:
+def _repeats(doc: np.ndarray, version: np.ndarray, start: np.ndarray, parts: list[bytes]) -> pa.RecordBatch:
     """Windows of the pieces that a piece with a smaller doc has as well."""
     text = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(part) for part in parts])
@@ -137,8 +137,8 @@ def _repeats(doc: np.ndarray, start: np.ndarray, parts: list[bytes]) -> pa.Recor
     edge[:-1] &= ~again[1:-1] | (piece[1:] != piece[:-1])
     end = np.flatnonzero(edge) + 1
     row = piece[begin]
-    return pa.record_batch({"doc_id": doc[row], "start": pa.array(start[row] + begin - opens[row], pa.int32()),
-                            "stop": pa.array(start[row] + end - opens[row], pa.int32())})
+    shift = start[row] - opens[row]
+    return pa.record_batch({"doc_id": doc[row], "version": version[row], "span": span(begin + shift, end + shift)})
 
 
 def match_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def match_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
-        return _repeats(np.asarray(table["doc_id"]), np.asarray(table["start"], np.int64), table["piece"].to_pylist())
+        return _repeats(*(np.asarray(table[name]) for name in ("doc_id", "version", "start")), table["piece"].to_pylist())
 
     for batch in slices(batches, "piece", BLOCK):
         if size >= BLOCK:

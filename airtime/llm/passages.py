@@ -82,8 +82,8 @@ def match_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[list[bytes]] = []
     for batch in batches:
         out: list[tuple[int, int, int]] = []
-        for key, doc_id, start, piece in zip(*(batch.column(name).to_pylist() for name in ("anchor", "doc_id", "start", "piece")),
-                                             strict=True):
+        columns = (batch.column(name).to_pylist() for name in ("anchor", "doc_id", "version", "start", "piece"))
+        for key, doc_id, version, start, piece in zip(*columns, strict=True):
             if key != anchor:
                 anchor, doc, automaton, waiting = key, doc_id, SuffixAutomaton(), []
             elif doc_id != doc:
@@ -93,11 +93,10 @@ def match_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = piece.split()
             waiting.append(words)
             if len(automaton.next) > 1:
-                out += [(doc_id, start + end - WINDOW, start + end - WINDOW + 1)
+                out += [(doc_id, version, (start + end - WINDOW << 32) + start + end - WINDOW + 1)
                         for end, size in enumerate(automaton.matches(words), 1) if size >= WINDOW]
-        columns = zip(*out, strict=True) if out else ([], [], [])
-        yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                              names=["doc_id", "start", "stop"])
+        yield pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*out, strict=True) if out else ([], [], []))],
+                              names=["doc_id", "version", "span"])
 
 
 def _units(column: pa.Array):

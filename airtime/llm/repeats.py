@@ -6,13 +6,12 @@ Equal windows have equal anchors, and neighbouring windows mostly share theirs,
 so a text has several times fewer anchors than windows. A stretch of
 consecutive windows with one anchor is a piece.
 
-1. Anchors are counted by document. Only those of several documents go on.
-2. Documents with such anchors give their pieces, and equal pieces are
-   aggregated to the first document that has them. Every later document has all
-   windows of the piece from an earlier one.
-3. Different pieces under one anchor may still share some windows. A matcher
-   compares them, and finds the windows that the first document of a piece has
-   in common with pieces of earlier documents.
+1. The first and last document of every anchor are found. Only anchors of several documents go on.
+2. Pieces under those anchors are known by a hash of all their units. Every document after the first with a piece
+   has all its windows from an earlier one.
+3. Different pieces under one anchor may still share some windows. Only these are cut out of the texts. A matcher
+   compares them, and finds the windows that the first document of a piece has in common with pieces of earlier
+   documents.
 """
 
 from __future__ import annotations
@@ -25,11 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.llm.stored import stored
-from airtime.llm.text_arrays import lowest, mixed, rolled, slices, utf8
+from airtime.llm.text_arrays import joined, lowest, mixed, rolled, slices, utf8
 
 # Gives a text column's hashed units, the index of each text's first unit, and byte starts and ends of units.
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray | None]]
-PIECE = "anchor long, doc_id long, start int, stop int, piece binary"
+# ``span`` holds the first window and the end of windows within a text; ``version`` tells texts with one doc_id apart.
+PIECE = "anchor long, key long, doc_id long, version long, span long"
+WINDOWS = "doc_id long, version long, span long"
+
+
+def span(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    return start.astype(np.int64) << 32 | stop
 
 
 def pieces(hashes: np.ndarray, first: np.ndarray, window: int, run: int) -> tuple[np.ndarray, ...]:
@@ -50,48 +55,63 @@ def repeated_windows(documents: DataFrame, units: Units, window: int, run: int,
                      matcher: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """``documents`` (doc_id, text) with ``found``: its windows that also start in a document with a smaller doc_id.
 
-    ``found`` lists [start, stop) of window places within the text, or is null. ``matcher`` gets pieces by anchor and
-    in ascending doc_id, and returns the (doc_id, start, stop) that earlier documents have too.
+    ``found`` lists spans of windows, or is null. ``matcher`` gets pieces (anchor, doc_id, version, start, piece) by
+    anchor and in ascending doc_id, and returns the windows that earlier documents have too.
     """
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, first, _, _ = units(batch.column("text"))
             anchor, text, _, _ = pieces(hashes, first, window, run)
-            yield pa.record_batch({"anchor": anchor.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text))})
+            order = np.argsort(anchor)
+            anchor, doc = anchor[order], np.asarray(batch.column("doc_id"))[text[order]]
+            if len(anchor):
+                each = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+                yield pa.record_batch({"anchor": anchor[each].view(np.int64), "low": np.minimum.reduceat(doc, each),
+                                       "high": np.maximum.reduceat(doc, each)})
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, first, _, _ = units(batch.column("text"))
+            anchor, text, start, stop = pieces(hashes, first, window, run)
+            yield pa.record_batch({"anchor": anchor.view(np.int64), "key": joined(hashes, start, stop + window - 1).view(np.int64),
+                                   "doc_id": np.asarray(batch.column("doc_id"))[text],
+                                   "version": np.asarray(batch.column("version"))[text],
+                                   "span": span(start - first[text], stop - first[text])})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, first, opens, closes = units(batch.column("text"))
-            anchor, text, start, stop = pieces(hashes, first, window, run)
-            shared = np.isin(anchor.view(np.int64), np.asarray(batch.column("anchors").flatten()))
-            anchor, text, start, stop = anchor[shared], text[shared], start[shared], stop[shared]
-            data, end = utf8(batch.column("text"))[0].tobytes(), stop + window - 2
-            begin, end = (start, end + 1) if opens is None else (opens[start], closes[end])
-            yield pa.record_batch({"anchor": anchor.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
-                                   "start": pa.array(start - first[text], pa.int32()), "stop": pa.array(stop - first[text], pa.int32()),
+            _, first, opens, closes = units(batch.column("text"))
+            row, wanted = listed(batch.column("wanted"))
+            start, stop = np.asarray(wanted.field("span")) >> 32, np.asarray(wanted.field("span")) & 0xFFFFFFFF
+            begin, end = first[row] + start, first[row] + stop + window - 2
+            begin, end = (begin, end + 1) if opens is None else (opens[begin], closes[end])
+            data = utf8(batch.column("text"))[0].tobytes()
+            yield pa.record_batch({"anchor": wanted.field("anchor"), "doc_id": np.asarray(batch.column("doc_id"))[row],
+                                   "version": np.asarray(batch.column("version"))[row], "start": start,
                                    "piece": pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)],
                                                      pa.binary())})
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return matcher(_several(batches))
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    anchors = texts.mapInArrow(anchored, "anchor long, doc_id long")
-    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
+    texts = documents.where("doc_id is not null and text is not null")
+    shared = stored(texts.mapInArrow(anchored, "anchor long, low long, high long")
+                    .groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
                     .where("low < high").select("anchor"), "shared_anchors")
-    hits = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    found = stored(texts.join(hits, "doc_id").mapInArrow(cut, PIECE).withColumn("key", F.xxhash64("piece")), "pieces")
+    found = stored(texts.mapInArrow(located, PIECE).join(shared, "anchor"), "pieces")
+    firsts = stored(found.groupBy("anchor", "key").agg(F.min("doc_id").alias("first")), "first_documents")
+    placed = found.join(firsts, ["anchor", "key"])
+    later = placed.where("doc_id > first").select("doc_id", "version", "span")
 
-    # Of equal pieces, all but the first document's are repeats as a whole.
-    firsts = stored(found.groupBy("anchor", "key").agg(F.min(F.struct("doc_id", "start", "piece")).alias("first"))
-                    .select("anchor", "key", "first.*"), "first_pieces")
-    later = (found.select("anchor", "key", "doc_id", "start", "stop")
-             .join(firsts.select("anchor", "key", F.col("doc_id").alias("first")), ["anchor", "key"])
-             .where("doc_id > first").select("doc_id", "start", "stop"))
-    partly = (firsts.drop("key").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-              .mapInArrow(matched, "doc_id long, start int, stop int"))
-    spans = (later.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found")))
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, "doc_id", "left")
+    several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    wanted = (placed.where("doc_id = first").join(several, "anchor")
+              .groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "span")).alias("wanted")))
+    partly = (texts.dropDuplicates(["doc_id", "version"]).join(wanted, ["doc_id", "version"])
+              .mapInArrow(cut, "anchor long, doc_id long, version long, start long, piece binary")
+              .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(matched, WINDOWS))
+    spans = later.union(partly).groupBy("doc_id", "version").agg(F.collect_list("span").alias("found"))
+    return documents.join(spans, ["doc_id", "version"], "left")
 
 
 def _several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +131,16 @@ def _several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep))
 
 
+def listed(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All values of a column of lists, and the row of each."""
+    return np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0))), lists.flatten()
+
+
 def covered(found: pa.Array, first: np.ndarray, window: int) -> np.ndarray:
     """For each unit whether a found window covers it."""
-    sizes = np.asarray(found.value_lengths().fill_null(0))
-    row, spans = np.repeat(np.arange(len(found)), sizes), found.flatten()
+    row, spans = listed(found)
+    spans = np.asarray(spans, np.int64)
     steps = np.zeros(first[-1] + 1, np.int64)
-    np.add.at(steps, first[row] + np.asarray(spans.field("start")), 1)
-    np.add.at(steps, first[row] + np.asarray(spans.field("stop")) + window - 1, -1)
+    np.add.at(steps, first[row] + (spans >> 32), 1)
+    np.add.at(steps, first[row] + (spans & 0xFFFFFFFF) + window - 1, -1)
     return np.cumsum(steps[:-1]) > 0

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 BYTE_VALUES = np.random.default_rng(2025).integers(1, 2**63, 256, dtype=np.uint64)
 
 # What a word is: two neighbouring bytes are in one word if their kinds have a bit in common.
@@ -56,8 +57,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def powers(count: int) -> np.ndarray:
-    out = np.full(max(count, 1), BASE)
+def powers(count: int, base: np.uint64 = BASE) -> np.ndarray:
+    out = np.full(max(count, 1), base)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -121,6 +122,13 @@ def rolled(values: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+def joined(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the values from each ``start`` up to its ``end``, runs of any length."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(len(values))[:len(values)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * powers(len(values), BASE_INVERSE)[start])
+
+
 def lowest(values: np.ndarray, length: int) -> np.ndarray:
     """The smallest of every run of ``length`` consecutive values."""
     if len(values) < length:
