@@ -101,16 +101,16 @@ def repeated_windows(documents: DataFrame, units: Units, window: int, run: int,
                     .where("low < high").select("anchor"), "shared_anchors")
     found = stored(texts.mapInArrow(located, PIECE).join(shared, "anchor"), "pieces")
     firsts = stored(found.groupBy("anchor", "key").agg(F.min("doc_id").alias("first")), "first_documents")
-    placed = found.join(firsts, ["anchor", "key"])
-    later = placed.where("doc_id > first").select("doc_id", "version", "span")
+    placed = stored(found.join(firsts, ["anchor", "key"])
+                    .select("anchor", "doc_id", "version", "span", (F.col("doc_id") > F.col("first")).alias("again")), "placed")
 
     several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = (placed.where("doc_id = first").join(several, "anchor")
+    wanted = (placed.where("not again").join(several, "anchor")
               .groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "span")).alias("wanted")))
-    partly = (texts.dropDuplicates(["doc_id", "version"]).join(wanted, ["doc_id", "version"])
-              .mapInArrow(cut, "anchor long, doc_id long, version long, start long, piece binary")
-              .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(matched, WINDOWS))
-    spans = later.union(partly).groupBy("doc_id", "version").agg(F.collect_list("span").alias("found"))
+    partly = stored(texts.dropDuplicates(["doc_id", "version"]).join(wanted, ["doc_id", "version"])
+                    .mapInArrow(cut, "anchor long, doc_id long, version long, start long, piece binary")
+                    .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(matched, WINDOWS), "matches")
+    spans = placed.where("again").select("doc_id", "version", "span").union(partly).groupBy("doc_id", "version").agg(F.collect_list("span").alias("found"))
     return documents.join(spans, ["doc_id", "version"], "left")
 
 
