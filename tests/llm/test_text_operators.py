@@ -40,7 +40,8 @@ def shared_texts() -> dict:
         0: sentence(3, 50) + " " + passage + " " + sentence(4, 20), 1: None, 2: "", 3: " \t\n ",
         4: passage.replace(" ", "\n", 3) + " " + sentence(5, 30), 5: sentence(6, 10) + " " + passage[20:], 6: other, 7: other,
         8: other + " " + passage, 9: "a " * 300, 10: "a " * 200 + "b", 11: "x" * 5000, 12: "y" + "x" * 300, 13: "short one",
-        14: sentence(3, 50) + " " + other, 15: sentence(7, 3000) + passage, 16: "short one"}
+        14: sentence(3, 50) + " " + other, 15: sentence(7, 3000) + passage, 16: "short one",
+        17: " ".join([*other.split()[3:18], "new", "end"] * 3)}  # the same part of an earlier text, several times
 
 
 def test_passages_of_earlier_documents_go(spark, shared_texts):
