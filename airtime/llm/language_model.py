@@ -1,76 +1,127 @@
 """Documents scored by how much more likely a target language model finds them than a background model.
 
-Two bigram models share one vocabulary of hashed words and one way of
-smoothing. The background model counts every document, the target model the
-documents of the wanted kind. A document's score is the mean over its words of
-the target model's loss less the background model's: the lower, the more the
-text is like the target.
-
-Counts are kept in tables of a fixed number of slots, so the models stay the
-same size while the corpus grows. Each task adds up its own slots before they
-are shuffled.
+Two bigram models share one vocabulary and one way of smoothing. The background
+model counts every document, the target model the documents of the wanted kind.
+A document's score is the mean over its words of the target model's loss less
+the background model's: the lower, the more the text is like the target.
+
+Every word and every pair of words has counts of its own, so the models grow
+with the corpus and no machine holds them whole. Texts are cut into blocks of
+numbered words. Each block adds up its own words and pairs, these are totalled
+over all blocks in ranges of their hashes, and each block gets back the totals
+of what it holds. However common a pair is, it is moved once for a block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtime.llm.stored import stored
 from airtime.llm.text_arrays import mixed, slices, words_of
 
-WORD_SLOTS, PAIR_SLOTS = 1 << 17, 1 << 20
+BLOCK = "doc_ids array<long>, sizes array<int>, wanted array<boolean>, known array<long>, words array<int>"
+RANGE_WORDS = 1 << 18  # words of the corpus for each range of hashes
 
 
-def word_slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every word: its text, whether it opens the text, its slot, and the slot of it with the word before."""
-    words = words_of(column, lower=True)
-    hashes, text = words.hashes(), np.repeat(np.arange(len(column)), words.counts)
-    opens = np.concatenate([[True], text[1:] != text[:-1]]) if len(text) else np.empty(0, bool)
-    before = np.concatenate([[0], hashes[:-1]]).astype(np.uint64) if len(text) else hashes
-    before = np.where(opens, np.uint64(0), before)
-    pair = mixed(before * np.uint64(0x9E3779B97F4A7C15) + hashes) % np.uint64(PAIR_SLOTS)
-    return text, opens, (hashes % np.uint64(WORD_SLOTS)).astype(np.int64), pair.astype(np.int64) + WORD_SLOTS
+def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for some megabytes of text: its documents, and their words as places in the list ``known`` of hashes."""
+    for batch in slices(batches):
+        words = words_of(batch.column("text"), lower=True)
+        known, places = np.unique(words.hashes(), return_inverse=True)
+        columns = {"doc_ids": batch.column("doc_id"), "sizes": pa.array(words.counts, pa.int32()),
+                   "wanted": batch.column("is_target").fill_null(False), "known": pa.array(known.view(np.int64)),
+                   "words": pa.array(places, pa.int32())}
+        yield pa.record_batch({name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in columns.items()})
 
 
-def slot_counts(documents: DataFrame) -> np.ndarray:
-    """Background and target counts (rows) of every slot, over all ``documents`` (text, is_target).
+@dataclass
+class Block:
+    """A block's words and pairs. Both have places in ``keys``; a word that opens a text has no pair (-1).
 
-    Background counts are scaled to the target's total, so that smoothing weighs the same in both models.
+    Keys are hashes whose last bit tells words (1) from pairs (0).
     """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int64)
-        for batch in slices(batches):
-            text, _, word, pair = word_slots(batch.column("text"))
-            wanted = np.asarray(batch.column("is_target").fill_null(False).cast(pa.int8()), bool)[text]
-            for slots in (word, pair):
-                total[0] += np.bincount(slots, minlength=total.shape[1])
-                total[1] += np.bincount(slots[wanted], minlength=total.shape[1])
-        for at in np.array_split(np.flatnonzero(total[0]), 16):
-            yield pa.record_batch({"slot": pa.array(at, pa.int32()), "background": total[0][at], "target": total[1][at]})
-
-    counts = (documents.mapInArrow(counted, "slot int, background long, target long").groupBy("slot")
-              .agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
-    out = np.zeros((2, WORD_SLOTS + PAIR_SLOTS))
-    for part in counts.toArrow().to_batches():
-        slot = np.asarray(part.column("slot"))
-        out[0, slot], out[1, slot] = part.column("background"), part.column("target")
-    sizes = out[:, :WORD_SLOTS].sum(axis=1)
-    if sizes[1]:
-        out[0] *= sizes[1] / sizes[0]
+
+    text: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray  # within the block: background and target (rows) for each key
+
+    @classmethod
+    def read(cls, rows: pa.RecordBatch | pa.Table, at: int) -> Block:
+        sizes, wanted, known, word = (np.asarray(rows.column(name)[at].values) if name != "wanted" else
+                                      np.asarray(rows.column(name)[at].values.cast(pa.int8()), bool)
+                                      for name in ("sizes", "wanted", "known", "words"))
+        text, word, known = np.repeat(np.arange(len(sizes)), sizes), word.astype(np.int64), known.view(np.uint64)
+        inner = np.flatnonzero(text[1:] == text[:-1]) + 1
+        before, pair = np.full(len(word), -1), np.full(len(word), -1)
+        before[inner] = word[inner - 1]
+        both, places = np.unique(before[inner] * len(known) + word[inner], return_inverse=True)
+        pair[inner] = places + len(known)
+        first, second = np.divmod(both, max(len(known), 1))
+        pairs = mixed(known[first] * np.uint64(0x9E3779B97F4A7C15) + known[second])
+        keys = np.concatenate([known | np.uint64(1), pairs & ~np.uint64(1)])
+        count = lambda on: np.bincount(np.concatenate([word[on], pair[on & (pair >= 0)]]), minlength=len(keys))
+        return cls(text, word, before, pair, keys, np.stack([count(np.ones(len(text), bool)), count(wanted[text])]))
+
+
+def packed(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The whole numbers up to each end, in as few bytes each as the largest of them takes; the first byte says how many."""
+    out = []
+    for start, end in zip([0, *ends[:-1]], ends, strict=True):
+        part = values[start:end]
+        part = part.astype(np.min_scalar_type(int(part.max())))
+        out.append(bytes([part.itemsize]) + part.tobytes())
     return out
 
 
-def loss(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray, trust: float = 5.0) -> np.ndarray:
-    """Negative log probability of each word after the word ``before`` it (-1: it opens the text)."""
-    total = counts[:WORD_SLOTS].sum()
-    alone = (counts[word] + 0.1) / (total + 0.1 * WORD_SLOTS)
-    after = np.where(before < 0, 0, counts[before])
-    # A pair can't be more frequent than its first word: more is the work of other pairs in the slot.
-    seen = np.where(before < 0, 0, np.minimum(counts[pair], after))
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(x, f"u{x[0]}", offset=1).astype(np.int64) for x in column.to_pylist())])
+
+
+def _counted(bits: int):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words and pairs of each block with their counts there, in ascending order: a row for each range of hashes."""
+        for batch in batches:
+            for at in range(batch.num_rows):
+                block = Block.read(batch, at)
+                order = np.argsort(block.keys)
+                keys = block.keys[order]
+                ranges, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+                ends = np.append(starts, len(keys))
+                yield pa.record_batch({"range": ranges.view(np.int64), "block": np.full(len(ranges), batch.column("block")[at].as_py()),
+                                       "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
+                                       "background": pa.array(packed(block.counts[0][order], ends[1:]), pa.binary()),
+                                       "target": pa.array(packed(block.counts[1][order], ends[1:]), pa.binary())})
+    return counted
+
+
+def totalled(rows: pa.Table) -> pa.Table:
+    """For one range of hashes: each block's counts replaced by those of all blocks, and the number of different words."""
+    rows = rows.combine_chunks()
+    keys = rows.column("keys").combine_chunks()
+    different, places = np.unique(np.asarray(keys.flatten()), return_inverse=True)
+    ends = np.cumsum(np.asarray(keys.value_lengths()))
+    out = {"range": rows.column("range"), "block": rows.column("block"), "words": np.zeros(rows.num_rows, np.int64)}
+    out["words"][0] = (different & 1).sum()
+    for name in ("background", "target"):
+        total = np.bincount(places, unpacked(rows.column(name)), len(different)).astype(np.int64)
+        out[name] = pa.array(packed(total[places], ends), pa.binary())
+    return pa.table(out)
+
+
+def loss(counts: np.ndarray, block: Block, total: float, vocabulary: int, trust: float = 5.0) -> np.ndarray:
+    """Negative log probability of each word of the block after the word before it."""
+    alone = (counts[block.word] + 0.1) / (total + 0.1 * vocabulary)
+    after = np.where(block.before < 0, 0, counts[block.before])
+    seen = np.where(block.pair < 0, 0, counts[block.pair])
     return -np.log((seen + trust * alone) / (after + trust))
 
 
@@ -80,24 +131,32 @@ def cross_entropy_difference(documents: DataFrame, targets: DataFrame) -> DataFr
     ``targets`` lists the doc_id of target documents; ids that no document has do nothing. Losses are means over
     words. A text that is null or has no words scores null. Repeated rows are scored and counted as they come.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     wanted = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("is_target", F.lit(True))
-    model = spark.sparkContext.broadcast(slot_counts(texts.join(wanted, "doc_id", "left").select("text", "is_target"))
-                                         .astype(np.float32))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        background, target = model.value
-        for batch in slices(batches):
-            text, opens, word, pair = word_slots(batch.column("text"))
-            before = np.where(opens, -1, np.roll(word, 1))
-            n = np.bincount(text, minlength=batch.num_rows)
-            means = [np.bincount(text, loss(counts, word, pair, before), batch.num_rows) / np.maximum(n, 1)
-                     for counts in (target, background)]
-            none = n == 0
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": n,
-                                   "target_loss": pa.array(means[0], mask=none),
-                                   "background_loss": pa.array(means[1], mask=none),
-                                   "score": pa.array(means[0] - means[1], mask=none)})
-
-    return texts.mapInArrow(scored, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    blocks = stored(texts.join(wanted, "doc_id", "left").select("doc_id", "text", "is_target").mapInArrow(blocks_of, BLOCK)
+                    .withColumn("block", F.monotonically_increasing_id()), "word_blocks")
+    add = lambda sizes: F.sum(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))
+    of_targets = F.transform(F.arrays_zip("sizes", "wanted"), lambda x: F.when(x["wanted"], x["sizes"]).otherwise(0))
+    n_all, n_target = (n or 0 for n in blocks.agg(add(F.col("sizes")), add(of_targets)).first())
+    # Background counts are scaled to the target's total, so that smoothing weighs the same in both models.
+    scale = n_target / n_all if n_target else 1.0
+
+    bits = max(8, (n_all // RANGE_WORDS).bit_length())
+    totals = stored(blocks.mapInArrow(_counted(bits), "range long, block long, keys array<long>, background binary, target binary")
+                    .groupBy("range").applyInArrow(totalled, "range long, block long, words long, background binary, target binary"),
+                    "word_totals")
+    vocabulary = totals.agg(F.sum("words")).first()[0] or 0
+
+    def scored(rows: pa.Table, found: pa.Table) -> pa.Table:
+        block, found = Block.read(rows, 0), found.sort_by("range")
+        counts = np.zeros(block.counts.shape)
+        for at, name in enumerate(("background", "target")):
+            counts[at, np.argsort(block.keys)] = unpacked(found.column(name))
+        doc_ids, n = rows.column("doc_ids")[0].values, np.asarray(rows.column("sizes")[0].values, np.int64)
+        background, target = (np.bincount(block.text, loss(of, block, total, vocabulary), len(n)) / np.maximum(n, 1)
+                              for of, total in ((counts[0] * scale, n_all * scale), (counts[1], n_target)))
+        return pa.table({"doc_id": doc_ids, "n_words": n, "target_loss": pa.array(target, mask=n == 0),
+                         "background_loss": pa.array(background, mask=n == 0), "score": pa.array(target - background, mask=n == 0)})
+
+    return blocks.groupBy("block").cogroup(totals.drop("words").groupBy("block")).applyInArrow(
+        scored, "doc_id long, n_words long, target_loss double, background_loss double, score double")

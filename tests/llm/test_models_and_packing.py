@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -45,6 +47,29 @@ def test_target_like_texts_score_lower(spark):
     assert cross_entropy_difference(docs.limit(0), docs).count() == 0
 
 
+def test_likeness_counts_every_word_and_pair_on_its_own(spark):
+    pick = random.Random(4)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.3)) % 400_000}" for _ in range(3000)) for _ in range(200)] + ["one", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    split = [(text or "").split() for text in texts]
+    models = []
+    for chosen in (split, split[:50]):
+        models.append((Counter(word for words in chosen for word in words), Counter(pair for words in chosen for pair in pairwise(words))))
+    (words, pairs), (target_words, target_pairs) = models
+    scale = target_words.total() / words.total()
+
+    def loss(alone, both, by, text):
+        share = lambda word: (alone[word] * by + 0.1) / (target_words.total() + 0.1 * len(words))
+        odds = [share(text[0])] + [(both[a, b] * by + 5 * share(b)) / (alone[a] * by + 5) for a, b in pairwise(text)]
+        return -np.log(odds).mean()
+
+    got = {row.doc_id: row for row in cross_entropy_difference(docs, docs.where("doc_id < 50")).collect()}
+    assert len(got) == len(texts) and got[201].score is None
+    for key in (0, 49, 50, 199, 200):
+        assert np.isclose(got[key].background_loss, loss(words, pairs, scale, split[key]))
+        assert np.isclose(got[key].target_loss, loss(target_words, target_pairs, 1, split[key]))
+
+
 def test_chain_finds_unseen_toxic_texts(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("p_toxic", F.lit("old"))
