@@ -17,28 +17,43 @@ from airtime.llm.personal_data import personal_data, redacted
 from airtime.llm.queries import counted_words, scored_documents, table
 from airtime.llm.stored import stored
 
+KEY = "row_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a probability of toxicity under one half."""
     return scored_documents(docs, table(spark, sf_dir, "labels")).where("p_toxic < 0.5").select(*docs.columns)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row: a doc_id may be null or stand in several rows."""
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "documents")
+
+
+def texts_by_key(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(KEY).alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    others = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest doc_id of each group of near duplicates; one without doc_id only if all are."""
+    rows = with_keys(docs)
+    groups = near_duplicate_classes(texts_by_key(rows)).withColumnRenamed("doc_id", KEY).join(rows.select(KEY, "doc_id"), KEY)
+    first = groups.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)).alias("first"))
+    return rows.join(first.select(f"first.{KEY}"), KEY, "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = benchmark_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_keys(docs)
+    leaks = benchmark_leaks(texts_by_key(rows), table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias(KEY)).distinct()
+    return rows.join(leaks, KEY, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    found = stored(personal_data(docs).where(F.size("spans") > 0).select("doc_id", "version", "spans").distinct(), "redactions")
-    joined = (docs.withColumn("version", F.xxhash64("text")).join(found, ["doc_id", "version"], "left")
+    rows = with_keys(docs)
+    found = stored(personal_data(texts_by_key(rows)).where(F.size("spans") > 0).select(F.col("doc_id").alias(KEY), "spans"), "redactions")
+    joined = (rows.join(found, KEY, "left")
               .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))

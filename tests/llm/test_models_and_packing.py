@@ -107,3 +107,17 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tables_root, ta
         assert docs.schema == first.schema and 0.8 * before.count() < docs.count() <= before.count(), name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.where(F.regexp_like("text", F.lit(r"\S"))).select("doc_id").distinct().count()
+
+
+def test_pipeline_cleans_documents_without_doc_id(spark, tmp_path):
+    import corpus_pipeline
+
+    text = lambda seed: " ".join(f"word{random.Random(seed * 1000 + at).randint(0, 999)}" for at in range(60))
+    item = text(9)
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    # Made up: copies, a benchmark item and an address that belongs to nobody.
+    rows = [(7, text(1)), (None, text(1)), (None, text(2)), (None, text(2)), (None, f"{text(3)} {item}"), (None, f"{text(4)} a1@mail.example")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect()), key=str) == sorted([(7, text(1)), (None, text(2)), (None, f"{text(4)} [email]")], key=str)
