@@ -99,13 +99,14 @@ def personal_data(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = documents.select("doc_id", F.xxhash64("text").alias("version"), F.array_sort(F.concat(*known_spans(text).values())).alias("base"),
                              spans(text, "[0-9]", IDENTIFIER, "identifier", lambda value: F.lit(True)).alias("more"))
-    found = stored(found, "personal_data")
-    seen = (found.where(F.size("more") > 0).select("doc_id", "version", "base", F.explode("more").alias("span"))
-            .withColumn("known", F.exists("base", lambda x: (x["start"] < F.col("span.end")) & (x["end"] > F.col("span.start"))))
-            .select("doc_id", "version", "span", "known", "span.before", "span.value").where("before != ''"))
-    extra = (seen.where("not known").join(confident_contexts(seen), "before").groupBy("doc_id", "version")
-             .agg(F.collect_set("span").alias("extra")))
-    return found.join(extra, ["doc_id", "version"], "left").select(
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "personal_data")
+    overlaps = lambda x, y: (x["start"] < y["end"]) & (x["end"] > y["start"])
+    others = F.filter("more", lambda x: ~F.exists("base", lambda y: overlaps(x, y)))
+    seen = (found.select("row", F.explode(F.concat("base", others)).alias("span"))
+            .select("row", "span", (F.col("span.kind") != KINDS.index("identifier")).alias("known"), "span.before", "span.value")
+            .where("before != ''"))
+    extra = seen.where("not known").join(confident_contexts(seen), "before").groupBy("row").agg(F.collect_set("span").alias("extra"))
+    return found.join(extra, "row", "left").select(
         "doc_id", "version", "base", F.array_sort(F.concat("base", F.coalesce("extra", F.array().cast(SPANS)))).alias("spans"))
 
 

@@ -175,6 +175,18 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert got[8] == "please write to [identifier] today" and got[9] == texts[9] and got[0] == "please write to [email] today"
 
 
+def test_all_kinds_of_known_data_teach_their_contexts(spark):
+    names = ["anna", "bert", "cleo", "dora", "emil", "finn"]
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 009", "3000 0000 0000 04", "6011 0000 0000 0004", "4012 8888 8888 1881"]
+    texts = [f"please write to {name}@mail.example today" for name in names]  # made up, as are the numbers
+    texts += [f"he paid with card {card} today" for card in cards]
+    texts += [f"you can call me +1 (017) 555-77{at}3 today" for at in range(10, 16)]
+    hidden = ["please write to desk-4711-b today", "he paid with card gift-2207-x today", "you can call me skype-5512 today"]
+    docs = documents(spark, dict(enumerate(texts + hidden))).withColumn("doc_id", F.when(F.col("doc_id") != len(texts), F.col("doc_id")))
+    got = {row.doc_id: row.spans for row in personal_data(docs).select("doc_id", written(F.col("spans")).alias("spans")).collect()}
+    assert [got[key] for key in (None, len(texts) + 1, len(texts) + 2)] == ["identifier:16:27", "identifier:18:29", "identifier:16:26"]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     import os
 
