@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.llm.benchmark_leaks import benchmark_leaks
@@ -38,16 +38,20 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     return cross_entropy_difference(table(spark, folder, "documents"), good)
 
 
-def scored_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with their probabilities of low quality and of toxicity."""
+def scored_documents(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents with their probabilities of low quality and of toxicity, and which of them are toxic.
+
+    None is if no document has labels to learn from.
+    """
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return toxicity_scores(documents, fit_chain(documents, labels, CATEGORIES))
+    chain = fit_chain(documents, labels, CATEGORIES)
+    return toxicity_scores(documents, chain), F.col("p_toxic") >= 0.5 if chain.learned else F.lit(False)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probabilities of low quality and toxicity, and whether it is rejected as toxic."""
-    return (scored_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
-            .select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("rejected")))
+    scored, toxic = scored_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scored.select("doc_id", "p_low_quality", "p_toxic", toxic.alias("rejected"))
 
 
 def counted_words(documents: DataFrame) -> DataFrame:

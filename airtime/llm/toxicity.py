@@ -87,6 +87,7 @@ class Chain:
     categories: list[str]
     known: np.ndarray
     weights: list[np.ndarray]
+    learned: bool = True  # False if there were no labelled texts, so that the probabilities say nothing
 
     def predict(self, column: pa.Array) -> np.ndarray:
         """Probability of every category (columns) for every text (rows)."""
@@ -120,7 +121,7 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: list[str], sa
 
     totals = rows.agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in names]).first()
     if not totals.n:
-        return Chain(categories, np.empty(0, np.uint64), [np.zeros(at + 1) for at in range(len(categories))])
+        return Chain(categories, np.empty(0, np.uint64), [np.zeros(at + 1) for at in range(len(categories))], learned=False)
     counts = stored(rows.mapInArrow(found, ", ".join(["feature long", *(f"{name} double" for name in names)]))
                     .groupBy("feature").agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in names])
                     .where("n >= 4"), "features")

@@ -21,8 +21,9 @@ KEY = "row_key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a probability of toxicity under one half."""
-    return scored_documents(docs, table(spark, sf_dir, "labels")).where("p_toxic < 0.5").select(*docs.columns)
+    """Documents with a probability of toxicity under one half; all if there are no labels to learn from."""
+    scored, toxic = scored_documents(docs, table(spark, sf_dir, "labels"))
+    return scored.where(~toxic).select(*docs.columns)
 
 
 def with_keys(docs: DataFrame) -> DataFrame:

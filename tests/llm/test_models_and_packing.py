@@ -82,6 +82,17 @@ def test_chain_finds_unseen_toxic_texts(spark, tables_root):
     assert [row.p_toxic for row in empty.collect()] == [0.5, 0.5]
 
 
+def test_nothing_is_toxic_without_labels(spark, tmp_path):
+    import corpus_pipeline
+    from airtime.llm.queries import toxic_documents
+
+    docs = spark.createDataFrame([(0, "one text"), (1, "another"), (2, None)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
+    assert [row.rejected for row in toxic_documents(spark, str(tmp_path)).collect()] == [False] * 3
+
+
 def test_bins_hold_no_duplicates_and_all_tokens(spark):
     pick = random.Random(2)
     rows = [(at, pick.choice([None, 0, 5, 40, 90, 250]), "hot" if at % 3 else None, at % 7 if at % 2 else None) for at in range(900)]
