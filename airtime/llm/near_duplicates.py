@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.llm.components import smallest_reachable
@@ -129,7 +129,7 @@ def _own_shingles(ids: DataFrame, documents: DataFrame, length: int) -> DataFram
             text, value, count = bags(batch.column("text"), length)
             yield pa.record_batch({"b": batch.column("b").take(pa.array(text)), "shingle": value.view(np.int64), "n": count})
 
-    bag = (documents.withColumnRenamed("doc_id", "b").join(ids, "b", "left_semi").select("b", "text")
+    bag = (documents.withColumnRenamed("doc_id", "b").join(ids, "b", "left_semi").select("b", "text").distinct()
            .mapInArrow(bagged, "b long, shingle long, n long"))
     totals = bag.groupBy("b").agg(F.sum("n").alias("total"))
     own = (bag.groupBy("shingle").agg(F.min("b").alias("b"), F.max("b").alias("last"), F.sum("n").alias("n"))
@@ -137,6 +137,11 @@ def _own_shingles(ids: DataFrame, documents: DataFrame, length: int) -> DataFram
     return totals.join(own, "b", "left").select("b", "total", (F.col("total") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
+def _may_be_alike(common: Column, totals: Column, threshold: float) -> Column:
+    """Whether texts with ``totals`` shingles together can be alike if they share ``common``; rounding rules out none."""
+    return common * (1 + threshold) >= threshold * totals - 1e-6
+
+
 def near_duplicate_classes(documents: DataFrame, length: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row for each document: ``doc_id`` and ``class_id``, the smallest doc_id of its group of near duplicates.
 
@@ -173,9 +178,9 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, threshold: flo
     for _ in range(PRUNINGS):  # texts that drop out leave others with more shingles of their own
         rest = (rest.select("b", "band", "root")
                 .join(_own_shingles(rest.select("b").distinct(), documents, length), "b"))
-        most = F.col("common") * (1 + threshold) / threshold - F.col("total")  # the largest partner that it can have
         least = rest.groupBy("band").agg(F.min("total").alias("least"))
-        rest = stored(_with_several_roots(rest.join(least, "band").where(most >= F.col("least")).drop("least")), "still_open")
+        rest = stored(_with_several_roots(rest.join(least, "band")
+                                          .where(_may_be_alike(F.col("common"), F.col("total") + F.col("least"), threshold)).drop("least")), "still_open")
     # Two texts may share many bands; they meet in the first of them only.
     rest = rest.join(rest.groupBy("b").agg(F.array_sort(F.collect_set("band")).alias("bands")), "b")
     common = F.least("common", "common_a")
@@ -183,7 +188,7 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, threshold: flo
                         "band").join(rest, "band")
             .where((F.col("root_a") != F.col("root")) & (F.col("a") < F.col("b"))
                    & (F.get(F.array_intersect("bands_a", "bands"), F.lit(0)) == F.col("band"))
-                   & (common >= threshold * (F.col("total") + F.col("total_a") - common)))
+                   & _may_be_alike(common, F.col("total") + F.col("total_a"), threshold))
             .select("a", "b").join(pairs, ["a", "b"], "left_anti"))
     more_links = stored(compared(stored(more, "more_pairs"), documents, length, threshold), "more_links")
     if not more_links.isEmpty():

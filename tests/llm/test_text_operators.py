@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from airtime.llm import near_duplicates
 from airtime.llm.benchmark_leaks import benchmark_leaks
 from airtime.llm.byte_repeats import suffix_array, without_repeated_bytes
 from airtime.llm.near_duplicates import bags, near_duplicate_classes, signatures
@@ -136,6 +137,17 @@ def test_near_duplicates_are_all_links_of_similar_texts(spark):
     assert got == {key: top(key) for key in texts}
 
 
+def test_links_between_texts_that_are_no_centres_stay(spark, monkeypatch):
+    """All texts meet in one band. Its centre, the smallest id, is like none of the others."""
+    monkeypatch.setattr(near_duplicates, "signatures", lambda text, value, count, texts, slots=near_duplicates.SLOTS: np.ones((texts, slots)))
+    long, other = sentence(1, 39), sentence(2, 32)
+    short = " ".join(long.split()[:32])  # 28 of 35 shingles: exactly 0.8
+    assert weighted_jaccard(long, short) == 0.8
+    rows = [(0, sentence(3, 32)), (1, long), (2, short), (3, other), (3, other), (4, f"{other} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row.doc_id: row.class_id for row in near_duplicate_classes(docs).collect()} == {0: 0, 1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     items = {0: sentence(1, 20), 1: sentence(2, 55), 2: None, 3: "too short", 4: sentence(3, 30)}
     part = " ".join(items[4].split()[:15])
