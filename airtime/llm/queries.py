@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.benchmark_leaks import benchmark_leaks
 from airtime.llm.byte_repeats import without_repeated_bytes
+from airtime.llm.fingerprints import fingerprint_groups as groups_by_fingerprint
 from airtime.llm.language_model import cross_entropy_difference
 from airtime.llm.near_duplicates import near_duplicate_classes
 from airtime.llm.nearest import nearest
@@ -101,3 +102,9 @@ def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal digits, and the smallest doc_id of its group."""
+    return groups_by_fingerprint(table(spark, folder, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
