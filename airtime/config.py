@@ -39,8 +39,8 @@ class GuideParams:
     group: str | None = None
     channel_name: str | None = None
     service_type: str | None = None
-    # Global switch for file exports (the reference's ExportEnabled setting).
-    export_enabled: bool = True
+    # Global switch for file exports: nothing is published unless it is 'Y'.
+    export_enabled: str = "Y"
     extra: dict = field(default_factory=dict)
 
     def with_(self, **changes) -> "GuideParams":

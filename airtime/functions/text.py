@@ -39,8 +39,8 @@ def _accent_table() -> tuple[str, str]:
 
 ACCENTED, UNACCENTED = _accent_table()
 
-# Combining diacritical marks, left over when text arrives decomposed (NFD).
-COMBINING_MARKS = "[\u0300-\u036f]"
+# Combining diacritical marks after a Latin letter, left over when text arrives decomposed (NFD).
+COMBINING_MARKS = r"(?<=\p{IsLatin})[\u0300-\u036f]+"
 
 # Unicode-aware white space for trimming and collapsing runs.
 WHITESPACE_RUN = r"(?U)\s+"

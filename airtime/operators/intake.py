@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.feedtime import feed_date, feed_time_seconds, in_horizon, local_epoch
 from airtime.functions.text import fold_name
+from airtime.session import run_folder
 from airtime.sources.tables import FEED_COLUMNS, prune_days
 
 PREMIUM, NATIONAL, THIRD_PARTY = "premium", "national", "third_party"
@@ -93,17 +94,17 @@ def _in_horizon_days(records: DataFrame, as_of: dt.date, horizon_days: int) -> D
 
 def select_premium_feed(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:
     """Pending premium rows of at least 180 s starting in [as_of, as_of + 8]."""
-    return _in_horizon_days(records, as_of, horizon_days).filter(premium_predicate(as_of, horizon_days))
+    return _in_horizon_days(records, as_of, horizon_days).filter(premium_predicate(as_of, horizon_days)).select(*FEED_COLUMNS)
 
 
 def select_national_feed(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:
     """Pending rows on national channels, any source, starting in [as_of, as_of + 8]."""
-    return _in_horizon_days(records, as_of, horizon_days).filter(national_predicate(as_of, horizon_days))
+    return _in_horizon_days(records, as_of, horizon_days).filter(national_predicate(as_of, horizon_days)).select(*FEED_COLUMNS)
 
 
 def select_third_party_feed(records: DataFrame, as_of: dt.date, horizon_days: int = 8) -> DataFrame:
     """Pending rows neither premium-sourced nor national, starting in [as_of, as_of + 8]."""
-    return _in_horizon_days(records, as_of, horizon_days).filter(third_party_predicate(as_of, horizon_days))
+    return _in_horizon_days(records, as_of, horizon_days).filter(third_party_predicate(as_of, horizon_days)).select(*FEED_COLUMNS)
 
 
 def selection_feed(as_of: dt.date, horizon_days: int = 8, feeds=FEEDS) -> Column:
@@ -156,17 +157,32 @@ def row_reasons() -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
+def _distinct_with_versions(rows: DataFrame) -> DataFrame:
+    """Distinct rows with ``_versions``, the number of distinct rows that share their broadcast id.
+
+    An id is mostly given once. So ids are counted first, and whole rows are shuffled only for the ids that come
+    again: these are written, which tells Spark their size, and sent to all tasks while they are few.
+    """
+    spark = rows.sparkSession
+    again = rows.groupBy(F.col("broadcast_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id")
+    path = run_folder(spark, "repeated-ids")
+    again.write.parquet(path)
+    again = spark.read.schema(again.schema).parquet(path)
+    same = F.col("broadcast_id").eqNullSafe(F.col("_id"))
+    once = rows.join(again, same, "left_anti").withColumn("_versions", F.lit(1).cast("long"))
+    several = rows.join(again, same, "left_semi").distinct()
+    versions = several.groupBy(F.col("broadcast_id").alias("_id")).agg(F.count(F.lit(1)).alias("_versions"))
+    return once.unionByName(several.join(versions, same).drop("_id"))
+
+
 def validate_rows(records: DataFrame) -> DataFrame:
     """Distinct pending rows with ``feed``, ``reasons`` and ``is_valid`` added.
 
     Exact copies count once. ``repeated_id`` marks every distinct row whose
     broadcast id is shared with another distinct pending row.
     """
-    distinct_rows = records.filter(F.col("status") == "0").select(*FEED_COLUMNS).distinct()
-    # Versions per id: counted map-side, joined back null-safely (a NULL id is one group too).
-    versions = distinct_rows.groupBy(F.col("broadcast_id").alias("_vid")).agg(F.count(F.lit(1)).alias("_versions"))
-    joined = distinct_rows.join(versions, distinct_rows["broadcast_id"].eqNullSafe(versions["_vid"]), "left")
-    parsed = joined.drop("_vid").withColumns({
+    joined = _distinct_with_versions(records.filter(F.col("status") == "0").select(*FEED_COLUMNS))
+    parsed = joined.withColumns({
         "feed": validation_feed(),
         "_bd": feed_date(F.col("broadcast_date")),
         "_sd": feed_date(F.col("start_date")),

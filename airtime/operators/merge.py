@@ -43,14 +43,14 @@ def _with_feed_rank(batch: DataFrame) -> DataFrame:
 
 
 def upsert_broadcasts(broadcast: DataFrame, batch: DataFrame, link: DataFrame | None = None) -> DataFrame:
-    """New airings are inserted, known ones overwritten; ``usercreated`` is insert-only.
+    """New airings are inserted, known ones overwritten; ``usercreated`` is insert-only, and an unknown channel is 0.
 
     ``link`` (id, programid) supplies programme ids; without it batch rows get 0.
     """
     rows = batch.select(
         F.col("broadcast_id").alias("id"),
         F.col("is_rebroadcast").alias("isrebroadcast"),
-        F.col("channel_id").alias("channelid"),
+        F.coalesce("channel_id", F.lit(0)).alias("channelid"),
         F.col("broadcast_date").alias("broadcastdate"),
         F.col("start_date").alias("startdate"),
         F.col("start_time").alias("starttime"),

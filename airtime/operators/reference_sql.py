@@ -7,15 +7,18 @@ same tables and compare the rows. Run parameters appear as tokens that
 
 ``:as_of`` (DATE), ``:now`` (TIMESTAMP), ``:days`` (export days, NULL or 0 read
 as 1), ``:force``, ``:offset_seconds``, ``:threshold``, ``:image_host`` and ``:partners``
-(a list of strings).
+(a list of strings). A line ``:part(name)`` stands for the file of that name in
+``sql/parts``, the beginning that several queries share.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from airtime.config import GuideParams
 
+PART = re.compile(r":part\((\w+)\)\n")
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
@@ -43,9 +46,13 @@ def names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
+def _read(*path: str) -> str:
+    with open(os.path.join(SQL_DIR, *path), encoding="utf-8") as handle:
+        return handle.read()
+
+
 def load(name: str, params: GuideParams) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as handle:
-        return render(handle.read(), params)
+    return render(PART.sub(lambda part: _read("parts", f"{part[1]}.sql"), _read(f"{name}.sql")), params)
 
 
 def load_all(params: GuideParams) -> dict[str, str]:

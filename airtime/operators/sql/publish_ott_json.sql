@@ -1,69 +1,5 @@
 -- One row per JSON file written: service, partner, new trace id, from-date, days and airings in it.
-WITH services AS (
-  SELECT DISTINCT servicename, channelid FROM channel_service
-  WHERE ottenabled = 'Y' AND NOT contains(lower(servicename), 'usp')
-    AND source IS NOT NULL AND group_sendingott IS NOT NULL AND servicename IS NOT NULL AND servicetype IS NOT NULL
-), pairs AS (
-  SELECT servicename, unnest(:partners) AS partner FROM (SELECT DISTINCT servicename FROM services)
-), changed AS (
-  SELECT DISTINCT s.servicename FROM services s JOIN epg_export_data e ON e.channel_id = s.channelid
-  WHERE e.generate_json_status = '0'
-    AND (CASE WHEN regexp_full_match(e.broadcast_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(e.broadcast_date, '%d/%m/%Y')::DATE END)
-        >= :as_of - 1
-    AND (CASE WHEN regexp_full_match(e.broadcast_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(e.broadcast_date, '%d/%m/%Y')::DATE END)
-        < :as_of + :days
-), trace AS (
-  SELECT DISTINCT lower(rtrim(strip_accents(replace(replace(channel_name, 'đ', 'd'), 'Đ', 'D')))) AS nk,
-         lower(rtrim(partner)) AS pk, traceid, created, ack
-  FROM epg_export_to_ott_trace
-), last AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY nk, pk ORDER BY traceid DESC, created DESC,
-                                 CASE ack WHEN 'I' THEN 2 WHEN 'P' THEN 1 ELSE 0 END DESC) AS rn FROM trace) WHERE rn = 1
-), joined AS (
-  SELECT p.servicename, p.partner, c.servicename IS NOT NULL AS is_changed, l.traceid, l.ack,
-         date_diff('hour', date_trunc('hour', l.created), date_trunc('hour', :now)) AS age
-  FROM pairs p
-  LEFT JOIN changed c ON c.servicename = p.servicename
-  LEFT JOIN last l ON l.nk = lower(rtrim(strip_accents(replace(replace(p.servicename, 'đ', 'd'), 'Đ', 'D'))))
-                  AND l.pk = lower(rtrim(p.partner))
-), decided AS (
-  SELECT *,
-    CASE WHEN :force = 'Y' THEN true
-         WHEN :force = 'N' THEN is_changed AND coalesce(traceid IS NULL OR ack = 'P' OR (ack = 'I' AND age > 3), false)
-         ELSE false END AS send
-  FROM joined
-),
-gate AS (
-SELECT servicename, partner, send,
-       CASE WHEN NOT send THEN NULL
-            WHEN :force = 'N' AND traceid IS NOT NULL AND ack = 'I' AND age > 3 THEN 1
-            ELSE :days END::INT AS days
-FROM decided
-),
-sent AS (SELECT servicename, partner, days FROM gate WHERE send),
-window_rows AS (
-  SELECT s.servicename, d.days, e.broadcast_id, e.title_en, e.title_vi
-  FROM services s
-  JOIN epg_export_data e ON e.channel_id = s.channelid
-  JOIN (SELECT DISTINCT days FROM sent) d ON true
-  WHERE (CASE WHEN regexp_full_match(e.broadcast_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(e.broadcast_date, '%d/%m/%Y')::DATE END) >= :as_of - 1 AND (CASE WHEN regexp_full_match(e.broadcast_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(e.broadcast_date, '%d/%m/%Y')::DATE END) < :as_of + d.days
-),
-withheld AS (
-  SELECT DISTINCT servicename, days FROM window_rows
-  WHERE (title_en IS NULL OR regexp_replace(title_en, '\s', '', 'g') = '')
-    AND (title_vi IS NULL OR regexp_replace(title_vi, '\s', '', 'g') = '')
-),
-files AS (
-  SELECT x.* FROM sent x
-  WHERE NOT EXISTS (SELECT 1 FROM withheld w WHERE w.servicename = x.servicename AND w.days = x.days)
-),
-numbered AS (
-  SELECT f.*, coalesce((SELECT max(t.traceid) FROM epg_export_to_ott_trace t
-                        WHERE lower(rtrim(t.channel_name)) = lower(rtrim(f.servicename))
-                          AND lower(rtrim(t.partner)) = lower(rtrim(f.partner))), 0)::BIGINT + 1 AS traceid
-  FROM files f
-)
+:part(ott_files)
 SELECT n.servicename, n.partner, n.traceid, :as_of - 1 AS from_date, n.days::INT AS days,
        (SELECT count(*) FROM window_rows w WHERE w.servicename = n.servicename AND w.days = n.days) AS n_airings
 FROM numbered n

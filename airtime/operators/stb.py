@@ -69,3 +69,24 @@ def render_xml(schedule: DataFrame, channels: DataFrame) -> DataFrame:
     return named.select("channelid", "xml_name", F.size("_events").cast("long").alias("n_events"),
                         "first_start_utc", "last_end_utc",
                         F.to_xml(doc, {"rowTag": "channel", "nullValue": ""}).alias("document"))
+
+
+def channel_list(zap: DataFrame, services: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every satellite channel's number, names and logo on each box type that has a number for it.
+
+    A missing name is taken from the other language, then from the channel's file name.
+    """
+    titles = texts.groupBy(F.col("channelid").alias("_id")).agg(*[
+        F.max(F.when(F.col("language") == language, clean_text(F.col("title")))).alias(f"_{language}") for language in ("vi", "en")])
+    logos = services.groupBy(F.col("channelid").alias("_of")).agg(F.min(F.when(F.col("logourl") != "", F.col("logourl"))).alias("logourl"))
+    rows = (zap.select("channelid", "stbtype", "zapnumber").join(select_stb_channels(services), "channelid")
+            .join(titles, F.col("channelid") == F.col("_id"), "left").join(logos, F.col("channelid") == F.col("_of"), "left"))
+    name = clean_text(F.col("xml_name"))
+    return rows.select("channelid", "stbtype", "zapnumber", "xml_name", F.coalesce("_vi", "_en", name).alias("title_vi"),
+                       F.coalesce("_en", "_vi", name).alias("title_en"), "logourl")
+
+
+def list_documents(channels: DataFrame) -> DataFrame:
+    """One JSON document per box type, its channels by number, then id. A list is as long as there are channels."""
+    entry = F.struct("zapnumber", "channelid", "xml_name", "title_vi", "title_en", "logourl")
+    return channels.groupBy("stbtype").agg(F.to_json(F.sort_array(F.collect_list(entry))).alias("document"))

@@ -15,7 +15,8 @@ from airtime.config import DEFAULT_PARAMS, GuideParams
 from airtime.operators import clean, intake, merge
 from airtime.plans import importing
 from airtime.session import run_folder
-from airtime.sources.tables import TableSet, write_table
+from airtime.sources.store import changed
+from airtime.sources.tables import TableSet
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -36,7 +37,9 @@ def select_third_party_feed(spark, tables_dir, params: GuideParams = DEFAULT_PAR
 
 
 def validate_feed(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    return intake.validate_feed(_tables(spark, tables_dir).epg_record)
+    """Write pending rows parted into accepted and rejected ones, and return the verdict on each."""
+    checked = changed(spark, _tables(spark, tables_dir), run_folder(spark, "validate"), importing.check_feed).feed_checked
+    return checked.select("broadcast_id", "feed", "reasons", "is_valid")
 
 
 def take_batch(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS, n: int = 200) -> DataFrame:
@@ -93,60 +96,66 @@ def channel_guide_next_days(spark, tables_dir, params: GuideParams = DEFAULT_PAR
 
 
 def _batch(spark, tables_dir, params):
-    """All feeds' rows as one batch, in which the latest airing of a code wins, whichever feed it is from."""
+    """All feeds' rows as one batch, in which the latest airing of a code wins, whichever feed it is from.
+
+    It is written once, as the merges read it several times.
+    """
     t = _tables(spark, tables_dir)
-    return t, importing.cleaned_batch(t, params).drop("feed_rank")
+    rows = importing.cleaned_batch(t, params).drop("feed_rank")
+    path = run_folder(spark, "batch")
+    rows.write.parquet(path)
+    return t, spark.read.schema(rows.schema).parquet(path)
+
+
+def _written(spark: SparkSession, tables: TableSet, rows: DataFrame, name: str) -> DataFrame:
+    """Write the new table and return it with the columns it had."""
+    return changed(spark, tables, run_folder(spark, name), lambda run: run.write(name, rows)).read(name).select(*rows.columns)
 
 
-def _rewritten(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """Write the new table to a new run folder and return it with the columns it had."""
-    return spark.read.parquet(write_table(rows, run_folder(spark, name), name)).select(*rows.columns)
+def _linked(t: TableSet, batch: DataFrame, params: GuideParams) -> DataFrame:
+    return merge.link_program_ids(batch, merge.upsert_programs(t.program, batch, params.now))
 
 
 def upsert_broadcasts(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return _rewritten(spark, merge.upsert_broadcasts(t.broadcast, batch), "broadcast")
+    return _written(spark, t, merge.upsert_broadcasts(t.broadcast, batch), "broadcast")
 
 
 def upsert_programs(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return _rewritten(spark, merge.upsert_programs(t.program, batch, params.now), "program")
+    return _written(spark, t, merge.upsert_programs(t.program, batch, params.now), "program")
 
 
 def link_program_ids(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return merge.link_program_ids(batch, merge.upsert_programs(t.program, batch, params.now))
+    return _linked(t, batch, params)
 
 
 def build_export_rows(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    link = merge.link_program_ids(batch, merge.upsert_programs(t.program, batch, params.now))
-    return merge.build_export_rows(batch, link, params.now)
+    return merge.build_export_rows(batch, _linked(t, batch, params), params.now)
 
 
 def replace_export_rows(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    link = merge.link_program_ids(batch, merge.upsert_programs(t.program, batch, params.now))
-    rows = merge.replace_export_rows(t.epg_export_data, merge.build_export_rows(batch, link, params.now))
-    return _rewritten(spark, rows, "epg_export_data")
+    new = merge.build_export_rows(batch, _linked(t, batch, params), params.now)
+    return _written(spark, t, merge.replace_export_rows(t.epg_export_data, new), "epg_export_data")
 
 
 def suppress_short_airings(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    t, batch = _batch(spark, tables_dir, params)
-    plan = importing.import_plan(t, params, batch=batch)
-    rows = plan.export.join(batch.select("broadcast_id", "is_premium"), "broadcast_id")
-    return rows.select("broadcast_id", "duration", "is_premium", "changetypeex")
+    """The batch's airings with their length and whether exports show them; no programme ids are needed for that."""
+    _, batch = _batch(spark, tables_dir, params)
+    rows = batch.select("broadcast_id", "duration", "is_premium", F.col("change_type").alias("changetypeex"))
+    return merge.suppress_short_airings(rows, params.short_threshold)
 
 
 def mark_processed(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return _rewritten(spark, merge.mark_processed(t.epg_record, batch), "epg_record")
+    return _written(spark, t, merge.mark_processed(t.epg_record, batch), "epg_record")
 
 
 def _run_import(spark, tables_dir, params, feeds, label) -> DataFrame:
-    out = run_folder(spark, label)
-    result = importing.run_import(spark, _tables(spark, tables_dir), out, params, feeds)
-    return result.import_summary
+    return importing.run_import(spark, _tables(spark, tables_dir), run_folder(spark, label), params, feeds).import_summary
 
 
 def import_premium_feed(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:

@@ -1,20 +1,17 @@
 """Feed import: select, validate, clean and merge one or more feeds.
 
-``import_plan`` declares the whole import as DataFrames over a table set;
-``run_import`` executes it as a job: it writes the cleaned batch once (cutting
-lineage, so a lost executor recomputes from the written batch), then the new
-broadcast, programme and export tables, the quarantine and the run counts, and
-the new feed table last. A stop before that last write leaves the feed rows
-pending, so a rerun imports them again with the same result.
-
-Running several feeds in one plan gives the same tables as running their
+``import_feeds`` is one step of a run on a store (see ``airtime.sources.store``).
+The cleaned batch and other small intermediates are written once, so each merge
+reads them instead of computing them again. All tables change together when the
+run commits: after a stop in between the feed rows are still pending, and the
+next import takes them again with the same result.
+
+Running several feeds in one step gives the same tables as running their
 imports one after another in the fixed order premium, national, third-party.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,8 @@ from airtime.config import GuideParams
 from airtime.functions.feedtime import local_timestamp
 from airtime.operators import intake, merge
 from airtime.operators.clean import clean_batch, derive_times
-from airtime.sources.tables import TableSet, write_table
+from airtime.sources.store import Run, changed
+from airtime.sources.tables import TableSet
 
 SUMMARY_SCHEMA = ("broadcast_id string, channel_id long, program_code string, program_id long, "
                   "change_type string, changetypeex string, unix_start_time long, duration long, feed string")
@@ -46,86 +44,48 @@ def cleaned_batch(tables: TableSet, params: GuideParams, feeds=intake.FEEDS,
     return derive_times(cleaned, params.offset_seconds).withColumn("feed_rank", rank)
 
 
-@dataclass
-class ImportPlan:
-    batch: DataFrame
-    quarantine: DataFrame
-    broadcast: DataFrame
-    program: DataFrame
-    export: DataFrame
-    records: DataFrame
-    summary: DataFrame
-    counts: DataFrame
-
-
-def import_plan(tables: TableSet, params: GuideParams, feeds=intake.FEEDS,
-                batch: DataFrame | None = None, validated: DataFrame | None = None) -> ImportPlan:
-    batch = batch if batch is not None else cleaned_batch(tables, params, feeds, validated)
-    program = merge.upsert_programs(tables.program, batch, params.now)
-    link = merge.link_program_ids(batch, program)
-    broadcast = merge.upsert_broadcasts(tables.broadcast, batch, link)
+def new_export_rows(batch: DataFrame, link: DataFrame, params: GuideParams) -> DataFrame:
+    """The batch's export rows, too short airings hidden."""
     rows = merge.build_export_rows(batch, link, params.now)
     flagged = rows.join(batch.select("broadcast_id", "is_premium"), "broadcast_id", "left")
-    suppressed = merge.suppress_short_airings(flagged, params.short_threshold)
-    export = merge.replace_export_rows(tables.epg_export_data, suppressed)
-    records = merge.mark_processed(tables.epg_record, batch)
-    summary = (suppressed.join(batch.select("broadcast_id", "program_code", "feed"), "broadcast_id")
-               .select("broadcast_id",
-                       F.coalesce(F.col("channel_id"), F.lit(0)).cast("long").alias("channel_id"),
-                       "program_code", "program_id", "change_type", "changetypeex",
-                       "unix_start_time", "duration", "feed"))
-    counts = run_counts(tables, params, feeds, batch)
-    checked = validated if validated is not None else intake.validate_rows(tables.epg_record)
-    quarantine = checked.filter(~F.col("is_valid")).drop("is_valid")
-    return ImportPlan(batch, quarantine, broadcast, program, export, records, summary, counts)
+    return merge.suppress_short_airings(flagged, params.short_threshold)
 
 
-def run_import(spark: SparkSession, tables: TableSet, out_root: str, params: GuideParams,
-               feeds=intake.FEEDS) -> TableSet:
-    """Execute an import and return the new table set (with ``import_summary``).
-
-    Small intermediate results (validated rows, the batch, programme ids per
-    airing, the new export rows) are written once and read back, so each merge
-    reads them instead of recomputing them, and a lost executor recomputes from
-    storage rather than from the whole lineage. An empty batch changes no table:
-    the new set then keeps the input tables and only the quarantine, the empty
-    summary and the run counts are written.
+def check_feed(run: Run) -> None:
+    """Validate pending rows in one write that parts accepted rows (``is_valid``) from rejected ones and their reasons."""
+    run.write("feed_checked", intake.validate_rows(run.tables.epg_record), by=("is_valid",))
+
+
+def import_feeds(run: Run, params: GuideParams, feeds=intake.FEEDS) -> None:
+    """Import the chosen feeds; ``import_summary`` tells what was imported, ``import_counts`` how much of each feed.
+
+    Only the days of the feed, airing and export tables that the batch touches are written. An empty batch changes none.
     """
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        write_table(df, out_root, name)
-        return spark.read.parquet(f"{out_root}/{name}.parquet")
-
-    # Validation runs once over the distinct pending rows; quarantine and batch both read it.
-    validated = saved(intake.validate_rows(tables.epg_record), "_validated")
-    batch = saved(cleaned_batch(tables, params, feeds, validated), "_batch")
-    saved(validated.filter(~F.col("is_valid")).drop("is_valid"), "feed_quarantine")
-    written = ["import_summary", "import_counts", "feed_quarantine"]
+    check_feed(run)
+    tables = run.tables
+    batch = run.work(cleaned_batch(tables, params, feeds, tables.feed_checked), "batch")
+    run.write("import_counts", run_counts(tables, params, feeds, batch))
     if batch.isEmpty():
-        summary = spark.createDataFrame([], SUMMARY_SCHEMA)
-    else:
-        program = saved(merge.upsert_programs(tables.program, batch, params.now), "program")
-        link = saved(merge.link_program_ids(batch, program), "_link")
-        write_table(merge.upsert_broadcasts(tables.broadcast, batch, link), out_root, "broadcast")
-        rows = merge.build_export_rows(batch, link, params.now)
-        flagged = rows.join(batch.select("broadcast_id", "is_premium"), "broadcast_id", "left")
-        suppressed = saved(merge.suppress_short_airings(flagged, params.short_threshold).drop("is_premium"),
-                           "_export_rows")
-        write_table(merge.replace_export_rows(tables.epg_export_data, suppressed), out_root, "epg_export_data")
-        summary = (suppressed.join(batch.select("broadcast_id", "program_code", "feed"), "broadcast_id")
-                   .select("broadcast_id",
-                           F.coalesce(F.col("channel_id"), F.lit(0)).cast("long").alias("channel_id"),
-                           "program_code", "program_id", "change_type", "changetypeex",
-                           "unix_start_time", "duration", "feed"))
-        written += ["broadcast", "program", "epg_export_data", "epg_record"]
-    write_table(summary, out_root, "import_summary")
-    write_table(run_counts(tables, params, feeds, batch), out_root, "import_counts")
-    if "epg_record" in written:
-        # The feed table goes last: until it is written, the batch stays pending.
-        write_table(merge.mark_processed(tables.epg_record, batch), out_root, "epg_record")
-    overrides = {name: spark.read.parquet(f"{out_root}/{name}.parquet") for name in written}
-    result = TableSet(spark, out_root, overrides, fallback=tables)
-    result.written = written
-    return result
+        run.write("import_summary", run.spark.createDataFrame([], SUMMARY_SCHEMA))
+        return
+    ids = batch.select("broadcast_id")
+    run.write("program", merge.upsert_programs(tables.program, batch, params.now))
+    link = run.work(merge.link_program_ids(batch, run.tables.program), "link")
+    exported = run.work(new_export_rows(batch, link, params).drop("is_premium"), "export_rows")
+    run.rewrite_days("broadcast", ids.toDF("id"), lambda old: merge.upsert_broadcasts(old, batch, link),
+                     batch.select(F.col("start_date").alias("startdate")))
+    run.rewrite_days("epg_export_data", ids, lambda old: merge.replace_export_rows(old, exported), exported)
+    summary = (exported.join(batch.select("broadcast_id", "program_code", "feed"), "broadcast_id")
+               .select("broadcast_id", F.coalesce(F.col("channel_id"), F.lit(0)).cast("long").alias("channel_id"),
+                       "program_code", "program_id", "change_type", "changetypeex", "unix_start_time", "duration", "feed"))
+    run.write("import_summary", summary)
+    run.rewrite_days("epg_record", ids, lambda old: merge.mark_processed(old, batch))
+
+
+def run_import(spark: SparkSession, tables: TableSet, out_root: str, params: GuideParams,
+               feeds=intake.FEEDS) -> TableSet:
+    """Import into a store of its own and return the new tables."""
+    return changed(spark, tables, out_root, lambda run: import_feeds(run, params, feeds))
 
 
 def channel_guide(tables: TableSet, params: GuideParams) -> DataFrame:

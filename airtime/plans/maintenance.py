@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airtime.config import DEFAULT_PARAMS, GuideParams
 from airtime.operators import channels, reports, retention
 from airtime.session import run_folder
-from airtime.sources.tables import TableSet, write_table
+from airtime.sources.store import Run, changed
+from airtime.sources.tables import TableSet
 
 
 def _tables(spark, tables_dir) -> TableSet:
     return TableSet(spark, tables_dir)
 
 
-def _rewritten(spark: SparkSession, rows: DataFrame, out_root: str, name: str) -> DataFrame:
-    """Write the table to ``out_root`` and return it with the columns it had."""
-    return spark.read.parquet(write_table(rows, out_root, name)).select(*rows.columns)
+def _expired(spark: SparkSession, tables_dir: str, params: GuideParams, name: str, expire_rows) -> DataFrame:
+    """Write the table without its expired rows, and return it with the columns it had."""
+    tables = _tables(spark, tables_dir)
+    rows = expire_rows(tables.read(name), params.as_of)
+    return changed(spark, tables, run_folder(spark, f"expire-{name}"), lambda run: run.write(name, rows)).read(name).select(*rows.columns)
 
 
 def onboard_channel_requests(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
@@ -39,64 +40,58 @@ def allocate_zap_numbers(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS
     return channels.allocate_zap_numbers(decisions, t.channel_zap)
 
 
-def onboard(spark: SparkSession, tables: TableSet, out_root: str) -> DataFrame:
-    """Append new channel, language, service and zap rows; report every request."""
-    decisions = channels.onboard_channel_requests(tables.channel_request, tables.channel_service)
-    write_table(decisions, out_root, "_onboard_decisions")
-    decisions = spark.read.parquet(os.path.join(out_root, "_onboard_decisions.parquet"))
-    write_table(channels.new_channel_rows(decisions), out_root, "channel")
-    write_table(channels.expand_channel_languages(decisions), out_root, "channel_lng")
-    services = tables.channel_service
-    write_table(services.unionByName(channels.new_service_rows(decisions).select(*services.columns)),
-                out_root, "channel_service")
-    zap = tables.channel_zap
-    write_table(zap.unionByName(channels.allocate_zap_numbers(decisions, zap).select(*zap.columns)),
-                out_root, "channel_zap")
-    return decisions.select("request_id", "accepted", "reason", "channelid", "serviceid")
+def onboard(run: Run) -> None:
+    """Add channel, language, service and zap rows for accepted requests; ``onboarding_report`` tells each one's fate."""
+    tables = run.tables
+    decisions = run.work(channels.onboard_channel_requests(tables.channel_request, tables.channel_service), "decisions")
+    run.append("channel", channels.new_channel_rows(decisions))
+    run.append("channel_lng", channels.expand_channel_languages(decisions))
+    run.append("channel_service", channels.new_service_rows(decisions))
+    run.append("channel_zap", channels.allocate_zap_numbers(decisions, tables.channel_zap))
+    run.write("onboarding_report", decisions.select("request_id", "accepted", "reason", "channelid", "serviceid"))
 
 
 def onboard_channels(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    return onboard(spark, _tables(spark, tables_dir), run_folder(spark, "onboard"))
+    return changed(spark, _tables(spark, tables_dir), run_folder(spark, "onboard"), onboard).onboarding_report
 
 
 def expire_records(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    rows = retention.expire_records(_tables(spark, tables_dir).epg_record, params.as_of)
-    return _rewritten(spark, rows, run_folder(spark, "expire-records"), "epg_record")
+    return _expired(spark, tables_dir, params, "epg_record", retention.expire_records)
 
 
 def expire_export(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    rows = retention.expire_export(_tables(spark, tables_dir).epg_export_data, params.as_of)
-    return _rewritten(spark, rows, run_folder(spark, "expire-export"), "epg_export_data")
+    return _expired(spark, tables_dir, params, "epg_export_data", retention.expire_export)
 
 
 def expire_history(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    rows = retention.expire_history(_tables(spark, tables_dir).broadcast_history, params.as_of)
-    return _rewritten(spark, rows, run_folder(spark, "expire-history"), "broadcast_history")
+    return _expired(spark, tables_dir, params, "broadcast_history", retention.expire_history)
 
 
 def expire_logs(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     """Rewrite the process log without rows that are thirty days old or older, and return it."""
-    out = run_folder(spark, "expire-logs")
-    return _rewritten(spark, retention.expire_logs(_tables(spark, tables_dir).debug_log, params.as_of), out, "debug_log")
+    return _expired(spark, tables_dir, params, "debug_log", retention.expire_logs)
+
 
+def expire(run: Run, params: GuideParams) -> None:
+    """Rewrite feed, export and history tables without expired rows; ``retention_counts`` tells how many went.
 
-def expire(spark: SparkSession, tables: TableSet, out_root: str, params: GuideParams) -> DataFrame:
-    """Rewrite the three tables without expired rows, into ``out_root``; report the counts."""
-    plan = [("epg_record", retention.record_expired(params.as_of)),
-            ("epg_export_data", retention.export_expired(params.as_of)),
-            ("broadcast_history", retention.history_expired(params.as_of))]
-    counts = None
-    for name, expired in plan:
-        table = tables.read(name)
-        write_table(table.filter(~expired), out_root, name)
-        part = retention.retention_counts(name, table, expired)
-        counts = part if counts is None else counts.unionByName(part)
-    write_table(counts, out_root, "retention_counts")
-    return spark.read.parquet(os.path.join(out_root, "retention_counts.parquet"))
+    Each table's rows are read once. Both counts come from the row counts that Parquet files keep of themselves, so
+    they hold even if parts of the write were repeated.
+    """
+    counts = []
+    for name, expire_rows in [("epg_record", retention.expire_records), ("epg_export_data", retention.expire_export),
+                              ("broadcast_history", retention.expire_history)]:
+        table = run.tables.read(name)
+        run.write(name, expire_rows(table, params.as_of))
+        before, after = table.count(), run.tables.read(name).count()
+        counts.append((name, before, before - after, after))
+    run.write("retention_counts", run.spark.createDataFrame(
+        counts, "table_name string, rows_before long, rows_dropped long, rows_after long"))
 
 
 def expire_old_data(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    return expire(spark, _tables(spark, tables_dir), run_folder(spark, "retention"), params)
+    return changed(spark, _tables(spark, tables_dir), run_folder(spark, "retention"),
+                   lambda run: expire(run, params)).retention_counts
 
 
 def unresolved_channel_names(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:

@@ -9,16 +9,20 @@ file and a detail row per airing) and marks sent export rows.
 from __future__ import annotations
 
 import datetime as dt
-import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.config import DEFAULT_PARAMS, GuideParams, normalize_days
 from airtime.functions.text import fold_code
 from airtime.operators import ott
 from airtime.session import run_folder
-from airtime.sources.tables import EXPORT_COLUMNS, TableSet, write_table
+from airtime.sources.store import Run, changed
+from airtime.sources.tables import EXPORT_COLUMNS, TableSet
+
+# The airings in each delivered file, beside the trace row of the file.
+DETAIL = "epg_export_to_ott_trace_all"
 
 
 def _tables(spark, tables_dir) -> TableSet:
@@ -124,100 +128,113 @@ def render_json(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS, partner
     days = normalize_days(params.days)
     docs = ott.render_documents(schedule, ["servicename"], params.as_of - dt.timedelta(days=1),
                                 F.lit(days), params.purge)
-    return docs.select("servicename", F.lit(partner).alias("partner"), "n_airings", "document")
+
+    def job(run: Run) -> None:
+        run.write("ott_documents", docs.select("servicename", F.lit(partner).alias("partner"), "n_airings", "document"))
+        write_json_files(run, run.tables.ott_documents)
+
+    return changed(spark, t, run_folder(spark, "render-json"), job).ott_documents
 
 
 class OttDelivery:
     """Frames of one delivery run, before anything is written."""
 
     def __init__(self, t: TableSet, params: GuideParams):
-        self.params = params
         services = _ott_services(t, params, filtered=True)
-        all_services = _ott_services(t, params)
-        gate = ott.gate_deliveries(services, t.epg_export_data, t.epg_export_to_ott_trace, params.force,
-                                   params.days, params.partners, params.as_of, params.now)
-        sent = gate.filter(F.col("send"))
+        trace = t.epg_export_to_ott_trace
+        gate = ott.gate_deliveries(services, t.epg_export_data, trace, params.force, params.days, params.partners, params.as_of, params.now)
+        # A delivery is known by its time: what it has already recorded is not sent or recorded again.
+        done = trace.where(F.col("created") == F.lit(params.now).cast("timestamp_ntz")).select(
+            fold_code(F.col("channel_name")).alias("_name"), fold_code(F.col("partner")).alias("_partner"))
+        sent = gate.filter(F.col("send")).join(done, (fold_code(F.col("servicename")) == F.col("_name"))
+                                               & (fold_code(F.col("partner")) == F.col("_partner")), "left_anti")
         # A file covers the given days, or one day for a timed-out retry: at most two windows.
-        windows = sorted({normalize_days(params.days), 1})
-        schedules, checks = [], []
-        for days in windows:
+        checks, schedules = [], []
+        for days in sorted({normalize_days(params.days), 1}):
             sliced = ott.slice_ott_schedule(t.epg_export_data, services, params.as_of, days)
             if params.remove_deleted == "Y":
                 sliced = ott.drop_deleted(sliced)
             checks.append(ott.check_titles(sliced).withColumn("days", F.lit(days)))
             schedules.append(_schedule(t, params, services, days).withColumn("days", F.lit(days)))
-        check = checks[0]
-        schedule = schedules[0]
-        for extra_check, extra_schedule in zip(checks[1:], schedules[1:]):
-            check = check.unionByName(extra_check)
-            schedule = schedule.unionByName(extra_schedule)
-        withheld = check.filter(F.col("withheld")).select("servicename", "days")
-        files = sent.select("servicename", "partner", "days").join(withheld, ["servicename", "days"], "left_anti")
-        self.files = files
-        self.airings = schedule.join(files, ["servicename", "days"])
-        self.highest = ott.max_trace_ids(all_services, t.epg_export_to_ott_trace, params.partners)
-
-
-def publish_ott(spark: SparkSession, tables: TableSet, out_root: str,
-                params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    """Run a JSON delivery; returns one row per file written.
-
-    With OTT export switched off nothing is written, traced or marked.
+        withheld = reduce(DataFrame.unionByName, checks).filter(F.col("withheld")).select("servicename", "days")
+        highest = ott.max_trace_ids(_ott_services(t, params), trace, params.partners)
+        self.files = (sent.select("servicename", "partner", "days").join(withheld, ["servicename", "days"], "left_anti")
+                      .join(highest, ["servicename", "partner"], "left")
+                      .select("servicename", "partner", "days", (F.coalesce("max_traceid", F.lit(0)) + 1).cast("long").alias("traceid")))
+        self.schedule = reduce(DataFrame.unionByName, schedules)
+
+
+def write_json_files(run: Run, documents: DataFrame) -> None:
+    """One JSON file per service and partner; files of services that this run does not send stay."""
+    run.write("ott_json", documents.select("partner", "servicename", "document"), set(), ("partner", "servicename"), "text")
+
+
+def record_sent(run: Run, params: GuideParams, files: DataFrame, airings: DataFrame) -> None:
+    """Add a trace row per file and a detail row per airing in it, and mark airings that every partner of the run has."""
+    run.append("epg_export_to_ott_trace", files.select(
+        "traceid", F.col("servicename").alias("channel_name"), "partner",
+        F.lit(params.now).cast("timestamp_ntz").alias("created"), F.lit("I").alias("ack")))
+    detail = airings.select("traceid", F.col("servicename").alias("channel_name"), "partner", "broadcast_id",
+                            F.lit(params.now).cast("timestamp_ntz").alias("created"))
+    if DETAIL in run.entries:
+        run.append(DETAIL, detail)
+    else:
+        run.write(DETAIL, detail)
+    served = airings.groupBy("broadcast_id").agg(F.count_distinct(fold_code(F.col("partner"))).alias("_partners"))
+    fully = run.work(served.filter(F.col("_partners") >= len({p.lower() for p in params.partners}))
+                     .select("broadcast_id", F.lit(True).alias("_sent")), "served")
+    run.rewrite_days("epg_export_data", fully.select("broadcast_id"), lambda old: (
+        old.join(fully, "broadcast_id", "left")
+        .withColumn("generate_json_status", F.when(F.col("_sent"), F.lit("1")).otherwise(F.col("generate_json_status")))
+        .select(*EXPORT_COLUMNS)))
+
+
+def publish_ott(run: Run, params: GuideParams = DEFAULT_PARAMS) -> None:
+    """Deliver JSON guide files; ``ott_report`` has one row per file, ``ott_airings`` one per airing in each.
+
+    Unless file export is switched on, nothing is written, traced or marked. A delivery that is repeated with the same
+    time adds nothing.
     """
-    run = OttDelivery(tables, params)
+    delivery = OttDelivery(run.tables, params)
     from_date = params.as_of - dt.timedelta(days=1)
-    report_columns = ["servicename", "partner", "traceid", "from_date", "days", "n_airings"]
-    docs = ott.render_documents(run.airings, ["servicename", "partner", "days"], from_date,
-                                F.col("days"), params.purge)
-    files = (docs.join(run.highest, ["servicename", "partner"], "left")
-             .withColumn("traceid", (F.coalesce("max_traceid", F.lit(0)) + 1).cast("long"))
-             .drop("max_traceid"))
-    if not params.export_enabled:
-        return files.select("servicename", "partner", "traceid", F.lit(from_date).alias("from_date"),
-                            F.col("days").cast("int").alias("days"), "n_airings").filter(F.lit(False))
-    write_table(files, out_root, "_ott_files")
-    files = spark.read.parquet(os.path.join(out_root, "_ott_files.parquet"))
-    (files.select("partner", "servicename", "document")
-     .repartition("partner", "servicename")
-     .write.partitionBy("partner", "servicename").mode("overwrite").text(os.path.join(out_root, "ott_json")))
-
-    master = files.select("traceid", F.col("servicename").alias("channel_name"), "partner",
-                          F.lit(params.now).cast("timestamp_ntz").alias("created"), F.lit("I").alias("ack"))
-    trace = tables.epg_export_to_ott_trace.select("traceid", "channel_name", "partner", "created", "ack")
-    write_table(trace.unionByName(master), out_root, "epg_export_to_ott_trace")
-    detail = (run.airings.join(files.select("servicename", "partner", "days", "traceid"),
-                               ["servicename", "partner", "days"])
-              .select("traceid", F.col("servicename").alias("channel_name"), "partner", "broadcast_id",
-                      F.lit(params.now).cast("timestamp_ntz").alias("created")))
-    write_table(detail, out_root, "epg_export_to_ott_trace_all")
-    detail = spark.read.parquet(os.path.join(out_root, "epg_export_to_ott_trace_all.parquet"))
-
-    # A row counts as sent once every partner of the run received a file holding it.
-    served = detail.select("broadcast_id", fold_code(F.col("partner")).alias("_p")).distinct() \
-        .groupBy("broadcast_id").agg(F.count(F.lit(1)).alias("_partners"))
-    fully = served.filter(F.col("_partners") >= len(set(p.lower() for p in params.partners))) \
-        .select("broadcast_id", F.lit(True).alias("_sent"))
-    export = (tables.epg_export_data.join(fully, "broadcast_id", "left")
-              .withColumn("generate_json_status",
-                          F.when(F.col("_sent").eqNullSafe(True), F.lit("1")).otherwise(F.col("generate_json_status")))
-              .select(*EXPORT_COLUMNS))
-    write_table(export, out_root, "epg_export_data")
-    return files.select("servicename", "partner", "traceid", F.lit(from_date).alias("from_date"),
-                        F.col("days").cast("int").alias("days"), "n_airings").select(*report_columns)
+    files = delivery.files if params.export_enabled == "Y" else delivery.files.limit(0)
+    run.write("ott_airings", delivery.schedule.join(run.work(files, "files"), ["servicename", "days"]))
+    airings = run.tables.ott_airings
+    documents = run.work(ott.render_documents(airings, ["servicename", "partner", "days", "traceid"], from_date, F.col("days"),
+                                              params.purge), "documents")
+    run.write("ott_report", documents.select("servicename", "partner", "traceid", F.lit(from_date).alias("from_date"),
+                                             F.col("days").cast("int").alias("days"), "n_airings"))
+    if not documents.isEmpty():
+        write_json_files(run, documents)
+        record_sent(run, params, documents, airings)
 
 
-def record_deliveries(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    run = OttDelivery(t, params)
-    return (run.files.join(run.highest, ["servicename", "partner"], "left")
-            .select((F.coalesce("max_traceid", F.lit(0)) + 1).cast("long").alias("traceid"),
-                    F.col("servicename").alias("channel_name"), "partner",
-                    F.lit(params.now).cast("timestamp_ntz").alias("created"), F.lit("I").alias("ack")))
+def _delivered(spark, tables_dir, params: GuideParams) -> TableSet:
+    return changed(spark, _tables(spark, tables_dir), run_folder(spark, "publish-ott"), lambda run: publish_ott(run, params))
 
 
 def publish_ott_json(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    out = run_folder(spark, "publish-ott")
-    return publish_ott(spark, _tables(spark, tables_dir), out, params)
+    return _delivered(spark, tables_dir, params).ott_report
+
+
+def publish_ott_trace_detail(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
+    """Which airings each file of this delivery holds."""
+    return _delivered(spark, tables_dir, params).ott_airings.select(
+        "traceid", F.col("servicename").alias("channel_name"), "partner", "broadcast_id")
+
+
+def record_deliveries(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
+    """Record a delivery whose files were made elsewhere: the new trace rows, also of files without airings."""
+    tables = _tables(spark, tables_dir)
+
+    def job(run: Run) -> None:
+        delivery = OttDelivery(tables, params)
+        files = run.work(delivery.files, "files")
+        record_sent(run, params, files, run.work(delivery.schedule.select("servicename", "days", "broadcast_id")
+                                                 .join(files, ["servicename", "days"]), "airings"))
+
+    return changed(spark, tables, run_folder(spark, "record"), job).epg_export_to_ott_trace.where(
+        F.col("created") == F.lit(params.now).cast("timestamp_ntz")).select("traceid", "channel_name", "partner", "created", "ack")
 
 
 def ott_delivery_status(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:

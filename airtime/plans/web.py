@@ -6,14 +6,13 @@ replaces them entirely, so nothing of an earlier run survives.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from airtime.config import DEFAULT_PARAMS, GuideParams
 from airtime.operators import web
 from airtime.session import run_folder
-from airtime.sources.tables import TableSet, write_table
+from airtime.sources.store import Run, changed
+from airtime.sources.tables import TableSet
 
 
 def _tables(spark, tables_dir) -> TableSet:
@@ -63,18 +62,11 @@ def rewrite_web_images(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS)
         "siteid", "program_code", "images")
 
 
-def publish_web(spark: SparkSession, tables: TableSet, out_root: str, params: GuideParams = DEFAULT_PARAMS,
-                write_csv: bool = False) -> DataFrame:
-    """Overwrite ``web_program`` and ``web_schedule``; returns the new schedule."""
-    programs = _web_programs(tables, params)
-    write_table(web.rewrite_web_images(programs, params.image_host), out_root, "web_program", mode="overwrite")
-    programs = spark.read.parquet(os.path.join(out_root, "web_program.parquet"))
-    write_table(_web_schedule(tables, params, programs), out_root, "web_schedule", mode="overwrite")
-    schedule = spark.read.parquet(os.path.join(out_root, "web_schedule.parquet"))
-    if write_csv:
-        schedule.write.mode("overwrite").option("header", "true").csv(os.path.join(out_root, "web_schedule_csv"))
-    return schedule
+def publish_web(run: Run, params: GuideParams = DEFAULT_PARAMS) -> None:
+    """Replace ``web_program`` and ``web_schedule``."""
+    run.write("web_program", web.rewrite_web_images(_web_programs(run.tables, params), params.image_host))
+    run.write("web_schedule", _web_schedule(run.tables, params, run.tables.web_program))
 
 
 def publish_web_tables(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
-    return publish_web(spark, _tables(spark, tables_dir), run_folder(spark, "publish-web"), params)
+    return changed(spark, _tables(spark, tables_dir), run_folder(spark, "publish-web"), lambda run: publish_web(run, params)).web_schedule

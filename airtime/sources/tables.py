@@ -63,7 +63,7 @@ EXPORT_COLUMNS = [
 TABLE_NAMES = [
     "epg_record", "broadcast", "program", "epg_export_data", "broadcast_history",
     "channel_service", "genre", "channel_zap", "web_channel_mapping", "web_document",
-    "epg_export_to_ott_trace", "channel_request", "ott_rights_restrictions", "debug_log",
+    "epg_export_to_ott_trace", "channel_request", "ott_rights_restrictions", "debug_log", "channel", "channel_lng",
 ]
 
 
@@ -71,6 +71,7 @@ TABLE_NAMES = [
 # Readers that filter on a day window prune partitions through the partition column; rows whose
 # date text does not parse land in the NULL partition and keep their text unchanged.
 DAY_PARTITIONS = {
+    "broadcast": ("start_day", "startdate"),
     "epg_export_data": ("broadcast_day", "broadcast_date"),
     "epg_record": ("start_day", "start_date"),
 }

@@ -1,128 +1,60 @@
 """Continuous feed import with Structured Streaming.
 
-New feed files landing in a folder are read as a stream. Each micro-batch
-appends its rows to the feed table and runs the full import of all three feeds
-(``airtime.plans.importing.run_import``) over the current tables, so pending
-rows -- including ones that were too far ahead on an earlier trigger -- are
-rescanned every time.
-
-The table state lives in versioned folders, ``<state>/v<epoch>``, one per
-committed micro-batch, next to a commit log ``<state>/commits``. A trigger
-whose epoch is already committed (a replay after a restart) writes nothing; a
-trigger that stopped half-way left no commit, so it is redone into a fresh
-folder. Stream progress itself is kept in the checkpoint location.
+New feed files landing in a folder are read as a stream. Each micro-batch adds
+its rows to the feed table and imports all three feeds over the current
+tables, so pending rows -- including ones that were too far ahead on an earlier
+trigger -- are looked at again every time.
+
+A trigger is one run on a store (see ``airtime.sources.store``): it writes only
+the days it changes, and takes effect with its commit or not at all. The commit
+carries the trigger's number, so a trigger that is replayed after a restart
+writes nothing. Superseded days and commits are deleted two triggers later, so
+disk and start-up follow the tables and not the number of triggers. The state
+folder and the checkpoint of the stream belong together.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtime.config import GuideParams
-from airtime.plans.importing import run_import
+from airtime.plans.importing import import_feeds
+from airtime.sources.store import GuideStore
 from airtime.sources.tables import FEED_COLUMNS, FEED_SCHEMA, TableSet
 
-
-# Tables whose current version the stream tracks.
-VERSIONED_TABLES = ("epg_record", "broadcast", "program", "epg_export_data")
-
-
-class VersionedTables:
-    """Table-set versions written by a stream, with a commit log."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, base: TableSet):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.base = base
-        self.commit_dir = os.path.join(state_dir, "commits")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.commit_dir)
-        except AnalysisException as error:
-            # No commit written yet: the folder does not exist.
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-
-    def committed(self, epoch: int) -> bool:
-        commits = self._commits()
-        return commits is not None and not commits.filter(F.col("epoch") == epoch).isEmpty()
-
-    def latest(self) -> tuple[int, str, dict] | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.col("epoch").desc()).first()
-        return (row["epoch"], row["folder"], dict(row["tables"])) if row else None
-
-    def current(self) -> TableSet:
-        """The base tables with every table replaced by its latest committed version."""
-        latest = self.latest()
-        if latest is None:
-            return self.base
-        _, _, tables = latest
-        return self.base.with_tables(**{n: self.spark.read.parquet(os.path.join(folder, f"{n}.parquet"))
-                                        for n, folder in tables.items()})
-
-    def new_folder(self, epoch: int) -> str:
-        return os.path.join(self.state_dir, f"v{epoch:08d}-{uuid.uuid4().hex[:8]}")
-
-    def commit(self, epoch: int, folder: str, written: list[str]) -> None:
-        """Record the version; tables not rewritten keep the folder of their previous version."""
-        latest = self.latest()
-        tables = dict(latest[2]) if latest else {}
-        tables.update({name: folder for name in written if name in VERSIONED_TABLES})
-        self.spark.createDataFrame([(epoch, folder, tables)], "epoch long, folder string, tables map<string,string>") \
-            .write.mode("append").parquet(self.commit_dir)
-
-    def summaries(self) -> DataFrame:
-        """Import reports of every committed trigger, in one frame."""
-        commits = self._commits()
-        schema = ("broadcast_id string, channel_id long, program_code string, program_id long, "
-                  "change_type string, changetypeex string, unix_start_time long, duration long, feed string")
-        if commits is None:
-            return self.spark.createDataFrame([], schema)
-        folders = [r["folder"] for r in commits.select("folder").distinct().collect()]
-        paths = [os.path.join(f, "import_summary.parquet") for f in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+# What every trigger imported, in one table.
+LOG = "import_log"
 
 
-def import_micro_batch(store: VersionedTables, params: GuideParams):
-    """foreachBatch handler: append landed rows, import, commit the new version."""
+def import_micro_batch(store: GuideStore, params: GuideParams):
+    """foreachBatch handler: add landed rows, import, commit."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if store.committed(epoch):
+        if store.record()["epoch"] >= epoch:
             return
-        current = store.current()
-        records = current.epg_record.select(*FEED_COLUMNS).unionByName(batch.select(*FEED_COLUMNS))
-        folder = store.new_folder(epoch)
-        result = run_import(store.spark, current.with_tables(epg_record=records), folder, params)
-        if "epg_record" not in result.written:
-            # Nothing was imported, but the landed rows must still join the feed table.
-            records.write.parquet(os.path.join(folder, "epg_record.parquet"))
-            result.written.append("epg_record")
-        store.commit(epoch, folder, result.written)
+        with store.run(epoch) as run:
+            run.append("epg_record", batch.select(*FEED_COLUMNS))
+            import_feeds(run, params)
+            if LOG in run.entries:
+                run.append(LOG, run.tables.import_summary)
+            else:
+                run.write(LOG, run.tables.import_summary)
 
     return handle
 
 
 def run_stream_import(spark: SparkSession, landing_dir: str, base: TableSet, state_dir: str,
                       checkpoint_dir: str, params: GuideParams, files_per_trigger: int | None = None,
-                      continuous: bool = False):
+                      continuous: bool = False) -> GuideStore:
     """Import every file in ``landing_dir`` (``availableNow``), or keep running when ``continuous``.
 
-    Returns the store of versions; ``store.current()`` is the final table set.
+    Returns the store; ``store.tables()`` is the final table set.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(landing_dir)
-    store = VersionedTables(spark, state_dir, base)
+    store = GuideStore(spark, state_dir, base)
     writer = (stream.writeStream.foreachBatch(import_micro_batch(store, params))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(processingTime="1 minute") if continuous else writer.trigger(availableNow=True)

@@ -157,12 +157,11 @@ def test_retention_limits(spark):
 
 
 def test_publish_writes_files_traces_and_marks_rows_sent(spark, tmp_path):
-    import os
-
     from builders import GENRE_SCHEMA
 
     from airtime.config import GuideParams
     from airtime.plans.ott import publish_ott
+    from airtime.sources.store import GuideStore
     from airtime.sources.tables import TableSet, write_table
 
     root = str(tmp_path / "in")
@@ -174,17 +173,19 @@ def test_publish_writes_files_traces_and_marks_rows_sent(spark, tmp_path):
                 "epg_export_to_ott_trace")
     write_table(spark.createDataFrame([("0x1_0x1_0", "Phim", "Drama")], GENRE_SCHEMA), root, "genre")
     params = GuideParams(as_of=AS_OF, now=NOW, partners=("p1", "p2"))
-    out = str(tmp_path / "out")
-    files = {(r["servicename"], r["partner"]): (r["traceid"], r["n_airings"])
-             for r in publish_ott(spark, TableSet(spark, root), out, params).collect()}
+    store = GuideStore(spark, str(tmp_path / "out"), TableSet(spark, root))
+    with store.run() as run:
+        publish_ott(run, params)
+    written = store.tables()
+    files = {(r["servicename"], r["partner"]): (r["traceid"], r["n_airings"]) for r in written.ott_report.collect()}
     # Chan B has an airing without any title, so its file is withheld.
     assert files == {("Chan A", "p1"): (5, 1), ("Chan A", "p2"): (1, 1)}
-    docs = spark.read.text(os.path.join(out, "ott_json")).collect()
+    docs = spark.read.text(list(store.files("ott_json").values())).collect()
     assert len(docs) == 2 and all(json.loads(d["value"])["channel"] == "Chan A" for d in docs)
     sent = {r["broadcast_id"]: r["generate_json_status"]
-            for r in spark.read.parquet(os.path.join(out, "epg_export_data.parquet")).collect()}
+            for r in written.epg_export_data.collect()}
     assert sent == {"a1": "1", "b1": "0", "b2": "0"}
-    trace = spark.read.parquet(os.path.join(out, "epg_export_to_ott_trace.parquet"))
+    trace = written.epg_export_to_ott_trace
     assert trace.count() == 3 and trace.filter(F.col("ack") == "I").count() == 2
 
 

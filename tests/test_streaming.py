@@ -12,7 +12,8 @@ from test_clean_merge import NOW, _tables
 
 from airtime.config import GuideParams
 from airtime.plans import importing
-from airtime.streaming.stream_import import VersionedTables, import_micro_batch, run_stream_import
+from airtime.sources.store import GuideStore
+from airtime.streaming.stream_import import import_micro_batch, run_stream_import
 
 
 def _rows(spark):
@@ -44,20 +45,21 @@ def test_stream_import_equals_batch_import(spark):
     base = _tables(spark, os.path.join(root, "base"), empty)
     state, checkpoint = os.path.join(root, "state"), os.path.join(root, "ckpt")
     store = run_stream_import(spark, landing, base, state, checkpoint, params, files_per_trigger=1)
-    streamed = store.current()
+    streamed = store.tables()
 
     batch_base = _tables(spark, os.path.join(root, "batch_in"), first.unionByName(second))
     batch = importing.run_import(spark, batch_base, os.path.join(root, "batch_out"), params)
     for name in ["broadcast", "program", "epg_export_data", "epg_record"]:
         assert _sorted(streamed.read(name)) == _sorted(batch.read(name)), name
-    assert _sorted(store.summaries().drop("feed")) == _sorted(batch.import_summary.drop("feed"))
+    assert _sorted(streamed.import_log.drop("feed")) == _sorted(batch.import_summary.drop("feed"))
     pending = {r["broadcast_id"] for r in streamed.epg_record.filter(F.col("status") == "0").collect()}
     assert pending == {"far", "old"}
 
     # Restarting on the same checkpoint finds nothing new and commits nothing.
-    commits = spark.read.parquet(os.path.join(state, "commits")).count()
+    before = store.record()
+    assert before["version"] == 2
     run_stream_import(spark, landing, base, state, checkpoint, params, files_per_trigger=1)
-    assert spark.read.parquet(os.path.join(state, "commits")).count() == commits
+    assert store.record() == before
 
 
 def test_replayed_trigger_writes_nothing(spark):
@@ -65,10 +67,9 @@ def test_replayed_trigger_writes_nothing(spark):
     first, _ = _rows(spark)
     params = GuideParams(as_of=dt.date(2024, 1, 10), now=NOW)
     base = _tables(spark, os.path.join(root, "base"), first.filter(F.lit(False)))
-    store = VersionedTables(spark, os.path.join(root, "state"), base)
+    store = GuideStore(spark, os.path.join(root, "state"), base)
     handle = import_micro_batch(store, params)
     handle(first, 0)
-    latest = store.latest()
+    latest = store.record()
     handle(first, 0)
-    assert store.latest() == latest
-    assert spark.read.parquet(os.path.join(root, "state", "commits")).count() == 1
+    assert store.record() == latest and latest["version"] == 1
