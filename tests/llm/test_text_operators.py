@@ -178,6 +178,17 @@ def test_personal_data_by_pattern(spark):
     assert {row.doc_id: row.base for row in got} == expected
 
 
+def test_personal_data_in_very_long_texts(spark):
+    """Made-up texts: one address with a domain of 100,000 letters, one text with 200,000 addresses and phone numbers."""
+    texts = {1: "to me@" + "a." * 50000 + "b now", 2: "to x1@y.zz or +1 216 555 5983 " * 100000, 3: "code ab-12345 " * 30000}
+    docs = documents(spark, texts)
+    found = personal_data(docs).join(docs.select("doc_id", "text"), "doc_id")
+    got = {row.doc_id: row for row in found.select("doc_id", F.size("base").alias("n"), redacted(F.col("text"), F.col("spans")).alias("text")).collect()}
+    assert got[1].text == "to [email] now"
+    assert got[2].n == 200000 and got[2].text == "to [email] or [phone] " * 100000
+    assert got[3].n == 0 and got[3].text == texts[3]
+
+
 def test_contexts_of_known_data_reveal_other_identifiers(spark):
     texts = {at: f"please write to me{at}@mail.example today" for at in range(8)} | {
         8: "please write to desk-4711-b today", 9: "they sold item desk-4711-c today"}  # made up
