@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.components import smallest_reachable
@@ -122,21 +122,42 @@ def _with_several_roots(placed: DataFrame) -> DataFrame:
     return placed.join(bands.select("band"), "band", "left_semi")
 
 
-def _own_shingles(ids: DataFrame, documents: DataFrame, length: int) -> DataFrame:
-    """For the texts ``b``: their number of shingles, and of those that another of these texts has too."""
+def _bags_of(ids: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """Shingles of the texts ``b`` with their counts."""
     def bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text, value, count = bags(batch.column("text"), length)
             yield pa.record_batch({"b": batch.column("b").take(pa.array(text)), "shingle": value.view(np.int64), "n": count})
 
-    bag = (documents.withColumnRenamed("doc_id", "b").join(ids, "b", "left_semi").select("b", "text").distinct()
-           .mapInArrow(bagged, "b long, shingle long, n long"))
+    return (documents.withColumnRenamed("doc_id", "b").join(ids, "b", "left_semi").select("b", "text").distinct()
+            .mapInArrow(bagged, "b long, shingle long, n long"))
+
+
+def _own_shingles(ids: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """For the texts ``b``: their number of shingles, and of those that another of these texts has too."""
+    bag = _bags_of(ids, documents, length)
     totals = bag.groupBy("b").agg(F.sum("n").alias("total"))
     own = (bag.groupBy("shingle").agg(F.min("b").alias("b"), F.max("b").alias("last"), F.sum("n").alias("n"))
            .where("b = last").groupBy("b").agg(F.sum("n").alias("own")))
     return totals.join(own, "b", "left").select("b", "total", (F.col("total") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
+def _rarest_shingles(texts: DataFrame, documents: DataFrame, length: int, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, as many as another text may lack and still be alike, and one more.
+
+    In an order that is the same for all texts, two alike texts have their first common shingle among these. ``left`` is
+    the number of shingles from there on.
+    """
+    bag = _bags_of(texts.select("b"), documents, length)
+    counts = bag.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # A shingle of one text only meets nothing, but takes up a place; all of a text's own shingles come first.
+    ranked = bag.join(counts, "shingle").join(texts, "b")
+    order = Window.partitionBy("b").orderBy("texts", "shingle")
+    left = F.col("common") - F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (ranked.select("b", "root", "total", "shingle", left.alias("left"))
+            .where(F.col("left") >= threshold * F.col("total") - 1e-6))
+
+
 def _may_be_alike(common: Column, totals: Column, threshold: float) -> Column:
     """Whether texts with ``totals`` shingles together can be alike if they share ``common``; rounding rules out none."""
     return common * (1 + threshold) >= threshold * totals - 1e-6
@@ -181,15 +202,14 @@ def near_duplicate_classes(documents: DataFrame, length: int = 5, threshold: flo
         least = rest.groupBy("band").agg(F.min("total").alias("least"))
         rest = stored(_with_several_roots(rest.join(least, "band")
                                           .where(_may_be_alike(F.col("common"), F.col("total") + F.col("least"), threshold)).drop("least")), "still_open")
-    # Two texts may share many bands; they meet in the first of them only.
-    rest = rest.join(rest.groupBy("b").agg(F.array_sort(F.collect_set("band")).alias("bands")), "b")
-    common = F.least("common", "common_a")
-    more = (rest.select(*[F.col(name).alias(f"{name}_a" if name != "b" else "a") for name in rest.columns if name != "band"],
-                        "band").join(rest, "band")
-            .where((F.col("root_a") != F.col("root")) & (F.col("a") < F.col("b"))
-                   & (F.get(F.array_intersect("bands_a", "bands"), F.lit(0)) == F.col("band"))
-                   & _may_be_alike(common, F.col("total") + F.col("total_a"), threshold))
-            .select("a", "b").join(pairs, ["a", "b"], "left_anti"))
+    # Many of them are just not alike. They meet over the rarest shingles that alike texts must share, not over their bands.
+    texts = rest.select("b", "root").distinct()
+    texts = stored(texts.join(_own_shingles(texts.select("b"), documents, length), "b"), "open_texts")
+    rare = stored(_rarest_shingles(texts, documents, length, threshold), "rarest_shingles")
+    more = (rare.select("shingle", *[F.col(name).alias(f"{name}_a") for name in ("b", "root", "total", "left")]).join(rare, "shingle")
+            .where((F.col("root_a") != F.col("root")) & (F.col("b_a") < F.col("b"))
+                   & _may_be_alike(F.least("left", "left_a"), F.col("total") + F.col("total_a"), threshold))
+            .select(F.col("b_a").alias("a"), "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     more_links = stored(compared(stored(more, "more_pairs"), documents, length, threshold), "more_links")
     if not more_links.isEmpty():
         groups = smallest_reachable(links.select("a", "b").union(more_links.select("a", "b")))

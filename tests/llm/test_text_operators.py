@@ -106,6 +106,30 @@ def weighted_jaccard(a: str, b: str) -> float:
     return shared / (sum(left.values()) + sum(right.values()) - shared)
 
 
+def test_texts_that_are_just_not_alike_are_not_all_compared(spark, monkeypatch):
+    """Made up: 200 versions of one text, each with a sixth of its words changed, and a few true pairs among them."""
+    original = [f"w{at}" for at in range(300)]
+    texts = {}
+    for key in range(200):
+        pick = random.Random(key)
+        start, words = pick.randrange(240), list(original)
+        words[start:start + 34] = [f"n{key}-{at}" for at in range(34)]
+        texts[key] = " ".join(words)
+    for key in range(5):
+        texts[1000 + key] = texts[20 + key].replace("w299", "end").replace("w0 ", "begin ")
+    compared, seen = near_duplicates.compared, []
+    monkeypatch.setattr(near_duplicates, "compared", lambda pairs, *rest: (seen.append(pairs.count()), compared(pairs, *rest))[1])
+    got = {row.doc_id: row.class_id for row in near_duplicate_classes(documents(spark, texts)).collect()}
+    parent = {key: key for key in texts}
+    for a in texts:
+        for b in texts:
+            if a < b and weighted_jaccard(texts[a], texts[b]) >= 0.8:
+                low, high = sorted((parent[a], parent[b]))
+                parent = {key: low if root == high else root for key, root in parent.items()}
+    assert got == parent and all(got[1000 + key] == got[20 + key] for key in range(5))
+    assert sum(seen) < 2500, seen
+
+
 def test_signatures_estimate_weighted_similarity():
     a = sentence(1, 200) + " x" * 40
     b = sentence(1, 180) + " x" * 90
