@@ -7,7 +7,8 @@ lost executor never repeats earlier stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.benchmark_leaks import benchmark_leaks
@@ -27,8 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row: a doc_id may be null or stand in several rows."""
-    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "documents")
+    """The documents with a key for each row: a doc_id may be null or stand in several rows.
+
+    A row of a stored table is known by its file and its place there, so texts need not be written again to keep keys.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place"))
+    except AnalysisException:  # not a stored table
+        return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), "documents")
+    files = stored(placed.select(F.col("row_file").alias("file")).distinct()
+                   .withColumn("number", F.row_number().over(Window.orderBy("file"))), "files")
+    key = F.shiftleft(F.col("number").cast("long"), 40) + F.col("row_place")
+    return placed.join(files, F.col("row_file") == F.col("file")).select(*docs.columns, key.alias(KEY))
 
 
 def texts_by_key(rows: DataFrame) -> DataFrame:
