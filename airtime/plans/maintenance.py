@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtime.config import DEFAULT_PARAMS, GuideParams
 from airtime.operators import channels, reports, retention
+from airtime.operators.showings import repeat_showings
 from airtime.session import run_folder
 from airtime.sources.store import Run, changed
 from airtime.sources.tables import TableSet
@@ -116,6 +117,10 @@ def channel_day_coverage(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS
     return reports.channel_day_coverage(_tables(spark, tables_dir).epg_export_data)
 
 
+def link_repeat_showings(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
+    return repeat_showings(_tables(spark, tables_dir).epg_export_data)
+
+
 def programme_airing_stats(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     return reports.programme_airing_stats(_tables(spark, tables_dir).epg_export_data)
 
