@@ -26,7 +26,8 @@ from airtime.llm.stored import stored
 from airtime.llm.text_arrays import mixed, slices, words_of
 
 BLOCK = "doc_ids array<long>, sizes array<int>, wanted array<boolean>, known array<long>, words array<int>"
-RANGE_WORDS = 1 << 18  # words of the corpus for each range of hashes
+RANGE_WORDS = 1 << 21  # words of the corpus for each range of hashes
+BROADCAST_IDS = 1 << 22  # target documents whose ids every machine can hold, 32 MB of them
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,17 +74,25 @@ class Block:
 
 
 def packed(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """The whole numbers up to each end, in as few bytes each as the largest of them takes; the first byte says how many."""
+    """The whole numbers up to each end, compressed: first how many and of how many bytes, then all lowest bytes, and so on."""
     out = []
     for start, end in zip([0, *ends[:-1]], ends, strict=True):
-        part = values[start:end]
-        part = part.astype(np.min_scalar_type(int(part.max())))
-        out.append(bytes([part.itemsize]) + part.tobytes())
+        part = values[start:end].astype("<u8")
+        size = max(1, (int(part.max()).bit_length() + 7) // 8)
+        planes = np.ascontiguousarray(part.view(np.uint8).reshape(-1, 8)[:, :size].T)
+        out.append(np.array([len(part), size], "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True))
     return out
 
 
-def unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(x, f"u{x[0]}", offset=1).astype(np.int64) for x in column.to_pylist())])
+def unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers of each row."""
+    out = []
+    for row in column.to_pylist():
+        count, size = np.frombuffer(row, "<u4", 2).tolist()
+        numbers = np.zeros((count, 8), np.uint8)
+        numbers[:, :size] = np.frombuffer(pa.decompress(row[8:], count * size, "zstd"), np.uint8).reshape(size, count).T
+        out.append(numbers.view("<u8")[:, 0])
+    return out
 
 
 def _counted(bits: int):
@@ -95,24 +104,25 @@ def _counted(bits: int):
                 order = np.argsort(block.keys)
                 keys = block.keys[order]
                 ranges, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
-                ends = np.append(starts, len(keys))
+                ends = np.append(starts, len(keys))[1:]
+                steps = np.diff(keys, prepend=np.uint64(0))  # smaller than the keys
+                steps[starts] = keys[starts]
                 yield pa.record_batch({"range": ranges.view(np.int64), "block": np.full(len(ranges), batch.column("block")[at].as_py()),
-                                       "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
-                                       "background": pa.array(packed(block.counts[0][order], ends[1:]), pa.binary()),
-                                       "target": pa.array(packed(block.counts[1][order], ends[1:]), pa.binary())})
+                                       "steps": pa.array(packed(steps, ends), pa.binary()),
+                                       "background": pa.array(packed(block.counts[0][order], ends), pa.binary()),
+                                       "target": pa.array(packed(block.counts[1][order], ends), pa.binary())})
     return counted
 
 
 def totalled(rows: pa.Table) -> pa.Table:
     """For one range of hashes: each block's counts replaced by those of all blocks, and the number of different words."""
-    rows = rows.combine_chunks()
-    keys = rows.column("keys").combine_chunks()
-    different, places = np.unique(np.asarray(keys.flatten()), return_inverse=True)
-    ends = np.cumsum(np.asarray(keys.value_lengths()))
+    keys = [np.cumsum(steps, dtype=np.uint64) for steps in unpacked(rows.column("steps"))]
+    ends = np.cumsum([len(part) for part in keys])
+    different, places = np.unique(np.concatenate(keys), return_inverse=True)
     out = {"range": rows.column("range"), "block": rows.column("block"), "words": np.zeros(rows.num_rows, np.int64)}
-    out["words"][0] = (different & 1).sum()
+    out["words"][0] = (different & np.uint64(1)).sum()
     for name in ("background", "target"):
-        total = np.bincount(places, unpacked(rows.column(name)), len(different)).astype(np.int64)
+        total = np.bincount(places, np.concatenate(unpacked(rows.column(name))), len(different)).astype(np.int64)
         out[name] = pa.array(packed(total[places], ends), pa.binary())
     return pa.table(out)
 
@@ -132,7 +142,10 @@ def cross_entropy_difference(documents: DataFrame, targets: DataFrame) -> DataFr
     words. A text that is null or has no words scores null. Repeated rows are scored and counted as they come.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    wanted = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("is_target", F.lit(True))
+    wanted = stored(targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), "targets")
+    few = wanted.count() <= BROADCAST_IDS
+    wanted = wanted.withColumn("is_target", F.lit(True))
+    wanted = F.broadcast(wanted) if few else wanted  # else the join shuffles all texts
     blocks = stored(texts.join(wanted, "doc_id", "left").select("doc_id", "text", "is_target").mapInArrow(blocks_of, BLOCK)
                     .withColumn("block", F.monotonically_increasing_id()), "word_blocks")
     add = lambda sizes: F.sum(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))
@@ -142,7 +155,7 @@ def cross_entropy_difference(documents: DataFrame, targets: DataFrame) -> DataFr
     scale = n_target / n_all if n_target else 1.0
 
     bits = max(8, (n_all // RANGE_WORDS).bit_length())
-    totals = stored(blocks.mapInArrow(_counted(bits), "range long, block long, keys array<long>, background binary, target binary")
+    totals = stored(blocks.mapInArrow(_counted(bits), "range long, block long, steps binary, background binary, target binary")
                     .groupBy("range").applyInArrow(totalled, "range long, block long, words long, background binary, target binary"),
                     "word_totals")
     vocabulary = totals.agg(F.sum("words")).first()[0] or 0
@@ -151,7 +164,7 @@ def cross_entropy_difference(documents: DataFrame, targets: DataFrame) -> DataFr
         block, found = Block.read(rows, 0), found.sort_by("range")
         counts = np.zeros(block.counts.shape)
         for at, name in enumerate(("background", "target")):
-            counts[at, np.argsort(block.keys)] = unpacked(found.column(name))
+            counts[at, np.argsort(block.keys)] = np.concatenate([np.empty(0), *unpacked(found.column(name))])
         doc_ids, n = rows.column("doc_ids")[0].values, np.asarray(rows.column("sizes")[0].values, np.int64)
         background, target = (np.bincount(block.text, loss(of, block, total, vocabulary), len(n)) / np.maximum(n, 1)
                               for of, total in ((counts[0] * scale, n_all * scale), (counts[1], n_target)))
