@@ -3,7 +3,7 @@
 Documents are sorted by doc_id and encoded in blocks. Each block is one row of
 a Parquet table: its ids after grammar compression, the rules of that grammar,
 and where each document begins. Pairs of ids that are frequent in a block are
-replaced by a new symbol, and so are pairs of symbols, round after round. No
+replaced by a new symbol, and so are pairs of symbols, until none is frequent. No
 symbol goes beyond the end of a document, so a document is decoded from its own
 symbols and the rules alone; the rules' expansion lengths tell where any token
 of it is without expanding the rest.
@@ -18,6 +18,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from airtime.llm.text_arrays import NOT_SPACE, Words, slices, words_of
 
 END_ID = 2
 FIRST_SYMBOL = 1 << 17  # above all token ids
-ROUNDS, LEAST = 4, 16  # rounds of replacement, and how often a pair occurs in a block to get a rule
+LEAST = 16  # how often a pair occurs in a block to get a rule
 BLOCK = 8 << 20  # bytes of text
 KNOWN_WORDS = 2_000_000  # words a task process remembers
 
@@ -89,24 +90,34 @@ def word_ids(tokenizer: str) -> WordIds:
     return WordIds(tokenizer)
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS, least: int = LEAST) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols for ``ids``, and the rules: the pair of symbols that each new symbol stands for."""
+def compress(ids: np.ndarray, least: int = LEAST, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols for ``ids``, and the rules: the pair of symbols that each new symbol stands for.
+
+    Goes on until no pair occurs ``least`` times. The end of a document is in no pair.
+    """
     symbols, rules, count = ids.astype(np.int64), [], 0
-    for _ in range(rounds):
+    while True:
         pairs = symbols[:-1] << 32 | symbols[1:]
         slots = (pairs * 0x9E3779B97F4A7C1 >> 20) & ((1 << 20) - 1)
-        likely = np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= least)[slots] & (symbols[:-1] != END_ID))
+        inner = symbols != end_id
+        likely = np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= least)[slots] & inner[:-1] & inner[1:])
         each, found = pd.factorize(pairs[likely])
         often = np.bincount(each, minlength=len(found))
-        weight = np.zeros(len(symbols) + 1, np.int64)  # how frequent the pair is that starts at each place
-        weight[likely + 1] = np.where(often >= least, often, 0)[each]
-        # Of pairs that overlap, the more frequent one wins, and the first of equals.
-        wins = (weight[likely + 1] > weight[likely]) & (weight[likely + 1] >= np.append(weight, 0)[likely + 2])
+        on = often[each] >= least
+        likely, each = likely[on], each[on]
+        if not len(likely):
+            break
+        # Of pairs that overlap, the more frequent one wins. Of a stretch of equally frequent ones, every other one does.
+        weight = often[each]
+        joined = np.diff(likely) == 1
+        before = np.concatenate([[0], np.where(joined, weight[:-1], 0)])
+        after = np.append(np.where(joined, weight[1:], 0), 0)
+        place = np.arange(len(likely))
+        opens = np.maximum.accumulate(np.where(before != weight, place, 0))
+        wins = ((place - opens) % 2 == (before[opens] > weight)) & (after <= weight)
         at, each = likely[wins], each[wins]
         used = np.bincount(each, minlength=len(found)) >= least // 2
         at, each = at[used[each]], each[used[each]]
-        if not len(at):
-            break
         number = np.cumsum(used) - 1
         symbols[at] = FIRST_SYMBOL + count + number[each]
         symbols = np.delete(symbols, at + 1)
@@ -125,16 +136,34 @@ def expansion_lengths(rules: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
-    """The ids that ``symbols`` stand for."""
-    while (long := symbols >= FIRST_SYMBOL).any():
+def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+    """The ids that ``symbols`` stand for. ``lengths`` are the rules' expansion lengths, if known."""
+    lengths = expansion_lengths(rules) if lengths is None else lengths
+    # The rules that the symbols use are expanded once each, step by step, and then copied to their places.
+    used, places = np.unique(symbols[symbols >= FIRST_SYMBOL], return_inverse=True)
+    parts = used
+    while (long := parts >= FIRST_SYMBOL).any():
         sizes = long + 1
         ends = np.cumsum(sizes)
-        out = np.repeat(symbols, sizes)
-        pair = rules[symbols[long] - FIRST_SYMBOL]
+        out = np.repeat(parts, sizes)
+        pair = rules[parts[long] - FIRST_SYMBOL]
         out[ends[long] - 2], out[ends[long] - 1] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols
+        parts = out
+    sizes = symbol_lengths(symbols, lengths)
+    ids = np.repeat(symbols, sizes)
+    own = lengths[used - FIRST_SYMBOL]
+    long = symbols >= FIRST_SYMBOL
+    begins = (np.cumsum(own) - own)[places] - (np.cumsum(sizes) - sizes)[long]
+    at = np.flatnonzero(ids >= FIRST_SYMBOL)
+    ids[at] = parts[at + np.repeat(begins, sizes[long])]
+    return ids
+
+
+def symbol_lengths(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Number of ids that each symbol stands for."""
+    sizes, long = np.ones(len(symbols), np.int64), symbols >= FIRST_SYMBOL
+    sizes[long] = lengths[symbols[long] - FIRST_SYMBOL]
+    return sizes
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -149,10 +178,12 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
             ends = np.concatenate([[0], np.cumsum(sizes)])[words.first[1:]]
             ids = np.insert(ids, ends, end_id)
             ends += np.arange(1, len(ends) + 1)
-            symbols, rules = compress(ids)
+            symbols, rules = compress(ids, end_id=end_id)
+            named = pc.min_max(batch.column("doc_id"))
             whole = pa.array([0, batch.num_rows], pa.int32())
             yield pa.record_batch({
                 "block": [TaskContext.get().partitionId() << 32 | number],
+                "first_id": pa.array([named["min"].as_py()], pa.int64()), "last_id": pa.array([named["max"].as_py()], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays(whole, batch.column("doc_id")),
                 "ends": pa.ListArray.from_arrays(whole, pa.array(ends, pa.int64())),
                 "n_tokens": [len(ids)], "rules": [rules.tobytes()],
@@ -162,7 +193,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
 
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encoded, "block long, doc_ids array<long>, ends array<long>, n_tokens long, rules binary, lengths binary, symbols binary")
+     .mapInArrow(encoded, "block long, first_id long, last_id long, doc_ids array<long>, ends array<long>, n_tokens long, "
+                          "rules binary, lengths binary, symbols binary")
      .write.option("compression", "zstd").parquet(path))
     return documents.sparkSession.read.parquet(path)
 
@@ -174,19 +206,52 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
     """
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each block
     before = stored(blocks.select("block", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("before")), "before")
-    return (blocks.join(before, "block").select("doc_ids", "ends", "rules", "symbols", "before")
+    return (blocks.join(before, "block").select("doc_ids", "ends", "rules", "lengths", "symbols", "before")
             .mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
+def _grammar(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's symbols, its rules and their expansion lengths."""
+    symbols = np.pad(np.frombuffer(row["symbols"], np.uint8).reshape(-1, 3), ((0, 0), (0, 1))).view("<i4")[:, 0]
+    return symbols, np.frombuffer(row["rules"], np.int32).reshape(-1, 2), np.frombuffer(row["lengths"], np.int32)
+
+
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            symbols = np.frombuffer(row["symbols"], np.uint8).reshape(-1, 3)
-            symbols = np.pad(symbols, ((0, 0), (0, 1))).view("<i4")[:, 0]
-            ids = expand(symbols, np.frombuffer(row["rules"], np.int32).reshape(-1, 2)).astype("<u4")
+            ids = expand(*_grammar(row)).astype("<u4")
             ends = np.array(row["ends"])
             starts = np.concatenate([[0], ends[:-1]])
             data = ids.tobytes()
             yield pa.record_batch({
                 "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": row["before"] + starts, "n_tokens": ends - starts,
                 "ids_crc32": [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]})
+
+
+def read_ids(blocks: DataFrame, doc_ids: list[int], start: int = 0, count: int | None = None) -> DataFrame:
+    """Token ids of a few documents: ``doc_id``, ``ids``. Only the symbols that hold them are expanded.
+
+    ``start`` and ``count`` pick a range of each document's tokens; what lies beyond its end is left out. A doc_id that
+    several rows had gives as many rows, one that no row had gives none.
+    """
+    asked = set(doc_ids)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                symbols, rules, lengths = _grammar(row)
+                sizes = symbol_lengths(symbols, lengths)
+                ends = np.cumsum(sizes)
+                for doc_id, first, end in zip(row["doc_ids"], [0, *row["ends"][:-1]], row["ends"], strict=True):
+                    if doc_id in asked:
+                        first = min(first + start, end)
+                        end = end if count is None else min(first + count, end)
+                        low, high = np.searchsorted(ends, [first, end - 1], side="right")
+                        ids = expand(symbols[low:high + 1], rules, lengths)[first - (ends[low] - sizes[low]):] if first < end else symbols[:0]
+                        yield pa.record_batch({"doc_id": [doc_id], "ids": pa.array([ids[:end - first]], pa.list_(pa.int32()))})
+
+    near = F.lit(False)
+    if asked:
+        near = ((F.col("first_id") <= max(asked)) & (F.col("last_id") >= min(asked))
+                & F.arrays_overlap("doc_ids", F.array(*[F.lit(key).cast("long") for key in sorted(asked)])))
+    return blocks.where(near).select("doc_ids", "ends", "rules", "lengths", "symbols").mapInArrow(found, "doc_id long, ids array<int>")

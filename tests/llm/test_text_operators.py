@@ -239,7 +239,7 @@ def test_token_files_round_trip(spark, tmp_path):
 
     from tokenizers import Tokenizer
 
-    from airtime.llm.tokens import compress, expand, expansion_lengths, read_tokens, write_tokens
+    from airtime.llm.tokens import compress, expand, expansion_lengths, read_ids, read_tokens, write_tokens
 
     ids = np.random.default_rng(1).integers(0, 30, 20_000).astype(np.int32)
     symbols, rules = compress(ids)
@@ -250,14 +250,32 @@ def test_token_files_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     texts = {0: "Don't stop, it's 12.5!", 1: None, 2: "", 3: "a<|endoftext|>.b \u3000 ΟΔΟΣ É", 4: sentence(1, 4000), 7: "x" * 3000, 9: "end"}
-    got = {row.doc_id: row for row in read_tokens(write_tokens(documents(spark, texts), str(tmp_path / "tokens"), path)).collect()}
+    blocks = write_tokens(documents(spark, texts), str(tmp_path / "tokens"), path)
+    got = {row.doc_id: row for row in read_tokens(blocks).collect()}
+    alone = {key: {row.doc_id: row.ids for row in read_ids(blocks, [key]).collect()} for key in [*texts, 5]}
+    parts = {row.doc_id: row.ids for row in read_ids(blocks, [4, 7, 9], 3, 500).collect()}
+    assert alone[5] == {} and parts.keys() == {4, 7, 9} and read_ids(blocks, []).count() == 0
     start = 0
     for key, text in texts.items():
         own = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (got[key].start, got[key].n_tokens, got[key].ids_crc32) == (start, len(own), zlib.crc32(own.tobytes()))
+        assert alone[key] == {key: own.tolist()} and parts.get(key, own[3:503].tolist()) == own[3:503].tolist()
         start += len(own)
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    """Runs, repeated phrases and noise; no symbol holds the end of a document."""
+    from airtime.llm.tokens import END_ID, compress, expand
+
+    draw = np.random.default_rng(3)
+    phrases = np.concatenate([np.tile(draw.integers(3, 9, draw.integers(1, 9)), draw.integers(1, 40)) for _ in range(200)])
+    for ids in (np.full(1000, 7), np.tile([5, 6, 7], 300), phrases, np.where(draw.random(len(phrases)) < 0.05, END_ID, phrases), phrases[:0]):
+        symbols, rules = compress(ids)
+        assert np.array_equal(expand(symbols, rules), ids) and not (rules == END_ID).any()
+        pairs = [pair for pair in zip(symbols[:-1].tolist(), symbols[1:].tolist(), strict=True) if END_ID not in pair]
+        assert not pairs or np.unique(pairs, axis=0, return_counts=True)[1].max() < 16
+
+
 def test_hashes_of_kept_text_are_of_its_bytes(spark):
     kept = without_repeated_passages(documents(spark, {0: "é  a"})).select(F.sha2("kept", 256)).first()[0]
     assert kept == hashlib.sha256("é a".encode()).hexdigest()
