@@ -96,12 +96,15 @@ def compress(ids: np.ndarray, least: int = LEAST, end_id: int = END_ID) -> tuple
     Goes on until no pair occurs ``least`` times. The end of a document is in no pair.
     """
     symbols, rules, count = ids.astype(np.int64), [], 0
+    open_ = np.ones(len(symbols), bool)  # where a pair starts that may be frequent: it was before, or has a new symbol
     while True:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        slots = (pairs * 0x9E3779B97F4A7C1 >> 20) & ((1 << 20) - 1)
         inner = symbols != end_id
-        likely = np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= least)[slots] & inner[:-1] & inner[1:])
-        each, found = pd.factorize(pairs[likely])
+        places = np.flatnonzero(open_[:-1] & inner[:-1] & inner[1:])
+        pairs = symbols[places] << 32 | symbols[places + 1]
+        slots = (pairs * 0x9E3779B97F4A7C1 >> 20) & ((1 << 20) - 1)
+        some = (np.bincount(slots, minlength=1 << 20) >= least)[slots]
+        likely = places[some]
+        each, found = pd.factorize(pairs[some])
         often = np.bincount(each, minlength=len(found))
         on = often[each] >= least
         likely, each = likely[on], each[on]
@@ -120,7 +123,11 @@ def compress(ids: np.ndarray, least: int = LEAST, end_id: int = END_ID) -> tuple
         at, each = at[used[each]], each[used[each]]
         number = np.cumsum(used) - 1
         symbols[at] = FIRST_SYMBOL + count + number[each]
-        symbols = np.delete(symbols, at + 1)
+        open_[:] = False
+        open_[likely] = open_[at] = open_[np.maximum(at - 1, 0)] = True
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols, open_ = symbols[kept], open_[kept]
         rules.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1))
         count += len(rules[-1])
     return symbols.astype(np.int32), np.concatenate(rules).astype(np.int32) if rules else np.empty((0, 2), np.int32)
