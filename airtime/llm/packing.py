@@ -1,7 +1,7 @@
 """Training sequences packed from whole documents, best fit first, without related documents side by side.
 
-Documents go to shards of similar size by a hash of their id, and each shard
-is packed on its own. Within a shard the longest piece comes first. It joins
+Documents go to shards of similar size by a hash, and each shard is packed on
+its own. Within a shard the longest piece comes first. It joins
 the bin with the least room left that still holds it, has none of its
 duplicates yet and not too many documents of its source; when the tightest bin
 conflicts, the search goes on to the next roomier one, and to a new bin at last.
@@ -14,9 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtime.llm.stored import stored
+
 CAPACITY = 4096
 PER_SOURCE = 4  # documents of one source in a bin
-SHARD_DOCUMENTS = 4_000
+SHARD_PIECES = 4_000
 
 
 class Bins:
@@ -62,7 +64,7 @@ class Bins:
 
 def packed(shard: pd.DataFrame, capacity: int, per_source: int) -> pd.DataFrame:
     """Bin and place of every row (n_tokens up to ``capacity``, source, cluster), the longest rows first."""
-    shard = shard.sort_values(["n_tokens", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
+    shard = shard.sort_values(["n_tokens", "doc_id", "piece", "source", "cluster"], ascending=[False, *[True] * 4], kind="stable")
     sources = pd.factorize(shard["source"])[0]
     clusters, names = pd.factorize(shard["cluster"])
     # Only a cluster with several rows in the shard can conflict and needs a bit.
@@ -76,24 +78,28 @@ def packed(shard: pd.DataFrame, capacity: int, per_source: int) -> pd.DataFrame:
 
 
 def pack_best_fit(documents: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE,
-                  shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
+                  shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Place every document: ``shard``, ``bin``, ``start``, ``doc_id``, ``piece``, ``n_tokens``, ``source``.
 
     ``documents`` has doc_id, n_tokens, source and cluster (equal for duplicates); null source or cluster never
     conflicts. A document over ``capacity`` is cut into full pieces, each a sequence of its own, and a last piece that
     is packed like a short document. Documents without tokens (or with a null count) take no room and get no row.
-    Repeated rows are packed as often as they come.
+    Repeated rows are packed as often as they come, and rows without doc_id like any other.
     """
-    shards = max(1, round(documents.count() / shard_documents))
     rows = documents.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), "source", "cluster").where("n_tokens > 0")
-    pieces = (rows.withColumn("pieces", F.ceil(F.col("n_tokens") / capacity))
-              .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-              .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("piece") * capacity, F.lit(capacity)))
-              .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).drop("pieces"))
+    # Equal rows are numbered, so that no shard gets all of them.
+    numbered = (rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+                .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies"))
+    pieces = stored(numbered.withColumn("pieces", F.ceil(F.col("n_tokens") / capacity))
+                    .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+                    .withColumn("place", F.xxhash64(*numbered.columns, "piece"))
+                    .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("piece") * capacity, F.lit(capacity)))
+                    .drop("pieces", "copy"), "pieces")
+    shards = max(1, round(pieces.count() / shard_pieces))
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
         return packed(shard, capacity, per_source)[["shard", "bin", "start", "doc_id", "piece", "n_tokens", "source"]]
 
     kind = dict(documents.dtypes)
-    return pieces.groupBy("shard").applyInPandas(
+    return pieces.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int")).drop("place").groupBy("shard").applyInPandas(
         pack, f"shard int, bin long, start long, doc_id {kind['doc_id']}, piece long, n_tokens long, source {kind['source']}")

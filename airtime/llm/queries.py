@@ -16,7 +16,7 @@ from airtime.llm.nearest import nearest
 from airtime.llm.packing import pack_best_fit
 from airtime.llm.passages import without_repeated_passages
 from airtime.llm.personal_data import KINDS, personal_data, written
-from airtime.llm.tokens import read_tokens, write_tokens
+from airtime.llm.tokens import read_tokens, token_counts, write_tokens
 from airtime.llm.toxicity import fit_chain, toxicity_scores
 from airtime.session import run_folder
 
@@ -55,15 +55,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "p_low_quality", "p_toxic", toxic.alias("rejected"))
 
 
-def counted_words(documents: DataFrame) -> DataFrame:
-    """The documents as the packer takes them: length in words, and copies of one text as a duplicate cluster."""
-    return documents.select("doc_id", "source", F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens"),
-                            F.xxhash64("text").alias("cluster"))
+def tokenizer_file() -> str:
+    """The tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document placed in training sequences of 4,096 words."""
-    return pack_best_fit(counted_words(table(spark, folder, "documents")))
+    """Every document placed in training sequences of 4,096 tokens, near copies by fingerprint in different ones."""
+    documents = table(spark, folder, "documents")
+    groups = groups_by_fingerprint(documents).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    counts = token_counts(documents.select("doc_id", "source", "text"), tokenizer_file())
+    return pack_best_fit(counts.join(groups, "doc_id", "left"))
 
 
 def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,12 +81,9 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as the written token files give it back: place, number and checksum of its ids.
-
-    The tokenizer file is looked up in the folder that the environment variable TOKENIZER_DIR names.
-    """
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return read_tokens(write_tokens(table(spark, folder, "documents"), f"{run_folder(spark, 'tokens')}/blocks", tokenizer))
+    """Every document as the written token files give it back: place, number and checksum of its ids."""
+    blocks = write_tokens(table(spark, folder, "documents"), f"{run_folder(spark, 'tokens')}/blocks", tokenizer_file())
+    return read_tokens(blocks)
 
 
 def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from airtime.llm.stored import stored
@@ -90,6 +91,19 @@ def word_ids(tokenizer: str) -> WordIds:
     return WordIds(tokenizer)
 
 
+def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """The rows with ``n_tokens`` in place of their text: its ids and the one that ends it, or 0 for a text without ids."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=BLOCK):
+            words = words_of(batch.column("text"), KINDS)
+            sizes = word_ids(tokenizer).encode(words)[1]
+            ids = np.diff(np.concatenate([[0], np.cumsum(sizes)])[words.first])
+            yield batch.select(kept.names).append_column("n_tokens", pa.array(ids + (ids > 0), pa.int64()))
+
+    kept = documents.drop("text", "n_tokens").schema
+    return documents.drop("n_tokens").mapInArrow(counted, StructType(kept.fields).add("n_tokens", "long"))
+
+
 def compress(ids: np.ndarray, least: int = LEAST, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """Symbols for ``ids``, and the rules: the pair of symbols that each new symbol stands for.
 

@@ -8,12 +8,16 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from airtime.llm.language_model import cross_entropy_difference
 from airtime.llm.nearest import nearest
-from airtime.llm.packing import pack_best_fit
+from airtime.llm.packing import pack_best_fit, packed
+from airtime.llm.queries import tokenizer_file
+from airtime.llm.tokens import token_counts
 from airtime.llm.toxicity import fit_chain, toxicity_scores
 
 
@@ -97,7 +101,7 @@ def test_bins_hold_no_duplicates_and_all_tokens(spark):
     pick = random.Random(2)
     rows = [(at, pick.choice([None, 0, 5, 40, 90, 250]), "hot" if at % 3 else None, at % 7 if at % 2 else None) for at in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, n_tokens long, source string, cluster long")
-    got = pack_best_fit(docs, capacity=100, per_source=2, shard_documents=300).toPandas()
+    got = pack_best_fit(docs, capacity=100, per_source=2, shard_pieces=300).toPandas()
     assert got.groupby("doc_id").n_tokens.sum().to_dict() == {key: size for key, size, _, _ in rows if size}
     cluster = {key: name for key, _, _, name in rows}
     for _, bin_ in got.sort_values("start").groupby(["shard", "bin"]):
@@ -107,6 +111,37 @@ def test_bins_hold_no_duplicates_and_all_tokens(spark):
     assert pack_best_fit(docs.limit(0)).count() == 0
 
 
+def test_every_piece_takes_the_tightest_bin_that_fits():
+    pick = random.Random(6)
+    rows = pd.DataFrame({"doc_id": range(400), "piece": 0, "n_tokens": [pick.randint(1, 100) for _ in range(400)],
+                         "source": [pick.choice(["a", "b", None]) for _ in range(400)], "cluster": [pick.choice([None, 1.0, 2.0, 3.0]) for _ in range(400)]})
+    room, inside = {}, {}
+    for row in packed(rows, 100, 2).itertuples():
+        fits = lambda held: (pd.isna(row.cluster) or all(row.cluster != other.cluster for other in held)) and (
+            row.source is None or sum(row.source == other.source for other in held) < 2)
+        possible = {name: left for name, left in room.items() if left >= row.n_tokens and fits(inside[name])}
+        assert (row.bin in possible and room[row.bin] == min(possible.values())) if possible else row.bin not in room
+        assert row.start == 100 - room.get(row.bin, 100)
+        room[row.bin] = room.get(row.bin, 100) - row.n_tokens
+        inside.setdefault(row.bin, []).append(row)
+
+
+def test_rows_without_doc_id_and_repeated_rows_fill_all_shards(spark):
+    docs = spark.createDataFrame([(None, 10, "a", 5)] * 900 + [(None, 60, None, None)] * 300 + [(1, 2500, "b", None)],
+                                 "doc_id long, n_tokens long, source string, cluster long")
+    got = pack_best_fit(docs, capacity=100, shard_pieces=100).toPandas()
+    assert len(got) == 1225 and got.n_tokens.sum() == 900 * 10 + 300 * 60 + 2500
+    assert got.groupby("shard").size().between(50, 160).all() and got.shard.nunique() == 12
+
+
+def test_token_counts_are_those_of_the_tokenizer(spark):
+    texts = ["Some words, 12 of them.", None, "", " \n", "naïve café — 東京 " * 50, "x" * 5000]
+    docs = spark.createDataFrame([(at, text, 7) for at, text in enumerate(texts)], "doc_id long, text string, n_tokens int")
+    ids = [len(Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids) for text in texts]
+    got = {row.doc_id: row.n_tokens for row in token_counts(docs, tokenizer_file()).collect()}
+    assert got == {at: count + 1 if count else 0 for at, count in enumerate(ids)}
+
+
 @pytest.mark.parametrize("table", ["odd"])
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tables_root, table):
     import corpus_pipeline
