@@ -15,8 +15,9 @@ from airtime.llm.benchmark_leaks import benchmark_leaks
 from airtime.llm.near_duplicates import near_duplicate_classes
 from airtime.llm.packing import pack_best_fit
 from airtime.llm.personal_data import personal_data, redacted
-from airtime.llm.queries import counted_words, scored_documents, table
+from airtime.llm.queries import scored_documents, table, tokenizer_file
 from airtime.llm.stored import stored
+from airtime.llm.tokens import token_counts
 
 KEY = "row_key"
 
@@ -74,8 +75,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document goes in the training sequences."""
-    return pack_best_fit(counted_words(docs))
+    """Where each document goes in the training sequences; near duplicates are gone, texts that became equal are kept apart."""
+    return pack_best_fit(token_counts(docs.select("doc_id", "source", "text", F.xxhash64("text").alias("cluster")), tokenizer_file()))
 
 
 STAGES = [
