@@ -181,6 +181,34 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     assert {(row.doc_id, row.item_id, row.containment) for row in found.collect()} == {(0, 0, 1.0), (1, 1, 1.0)}
 
 
+def test_leaks_are_those_of_a_full_comparison(spark):
+    pick = random.Random(7)
+    stock = sentence(20, 12)  # a phrase that every document and most items have
+    items = {at: " ".join([sentence(100 + at, pick.randint(0, 60)), stock if at % 4 else ""]) for at in range(40)} | {40: None, 41: "", 42: "four words only here"}
+    texts = {at: f"{sentence(500 + at, 80)} {stock}" for at in range(60)} | {60: None, 61: ""}
+    for at in range(0, 60, 2):  # with most of an item, some words changed or cut off
+        words = (items[pick.randrange(40)] or "").split()
+        if len(words) > 12:
+            words[pick.randrange(len(words))] = "changed"
+        texts[at] += " " + " ".join(words[pick.randint(0, 4):])
+
+    def shingles(text):
+        words = re.findall(r"\w+", (text or "").lower())
+        return {tuple(words[at:at + 5]) for at in range(len(words) - 4)}
+
+    expected = {}
+    for key, item in items.items():
+        for doc_id, text in texts.items():
+            if (own := shingles(item)) and (share := len(own & shingles(text)) / len(own)) >= 0.8:
+                expected[doc_id, key] = share
+    benchmark = spark.createDataFrame([*items.items(), (3, items[3]), (None, None)], "item_id long, text string")
+    docs = documents(spark, texts)
+    found = benchmark_leaks(docs.union(docs.limit(20)).union(documents(spark, {None: items[1]})), benchmark).collect()
+    assert len(expected) >= 20 and len(found) == len(expected)
+    assert {(row.doc_id, row.item_id): row.containment for row in found} == pytest.approx(expected)
+    assert benchmark_leaks(docs.limit(0), benchmark).count() == benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
 # Made-up personal data: addresses, card and phone numbers that belong to nobody.
 PERSONAL = {
     0: "a@b.c_d@e.f and x@y.z-w@q.r", 1: "1.2.3.4.5.6.7.8 999.1.1.1 0000001.1.1.1", 2: "é😀 4111 1111 1111 1111, 4111 1111 1111 1112",
