@@ -10,6 +10,10 @@ with the corpus and no machine holds them whole. Texts are cut into blocks of
 numbered words. Each block adds up its own words and pairs, these are totalled
 over all blocks in ranges of their hashes, and each block gets back the totals
 of what it holds. However common a pair is, it is moved once for a block.
+
+Spark hands a task thousands of rows at once, here all blocks of its part of a
+file. So a block's words are stored compressed: what a task holds is then no
+larger than what it reads from disk.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from airtime.llm.stored import stored
 from airtime.llm.text_arrays import mixed, slices, words_of
 
-BLOCK = "doc_ids array<long>, sizes array<int>, wanted array<boolean>, known array<long>, words array<int>"
+BLOCK = "doc_ids array<long>, sizes array<int>, wanted array<boolean>, known binary, words binary"
 RANGE_WORDS = 1 << 21  # words of the corpus for each range of hashes
 BROADCAST_IDS = 1 << 22  # target documents whose ids every machine can hold, 32 MB of them
 
@@ -36,9 +40,11 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = words_of(batch.column("text"), lower=True)
         known, places = np.unique(words.hashes(), return_inverse=True)
         columns = {"doc_ids": batch.column("doc_id"), "sizes": pa.array(words.counts, pa.int32()),
-                   "wanted": batch.column("is_target").fill_null(False), "known": pa.array(known.view(np.int64)),
-                   "words": pa.array(places, pa.int32())}
-        yield pa.record_batch({name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in columns.items()})
+                   "wanted": batch.column("is_target").fill_null(False)}
+        lists = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in columns.items()}
+        steps = np.diff(known, prepend=np.uint64(0))  # smaller than the hashes
+        yield pa.record_batch({**lists, "known": pa.array(packed(steps, [len(steps)]), pa.binary()),
+                               "words": pa.array(packed(places, [len(places)]), pa.binary())})
 
 
 @dataclass
@@ -57,10 +63,10 @@ class Block:
 
     @classmethod
     def read(cls, rows: pa.RecordBatch | pa.Table, at: int) -> Block:
-        sizes, wanted, known, word = (np.asarray(rows.column(name)[at].values) if name != "wanted" else
-                                      np.asarray(rows.column(name)[at].values.cast(pa.int8()), bool)
-                                      for name in ("sizes", "wanted", "known", "words"))
-        text, word, known = np.repeat(np.arange(len(sizes)), sizes), word.astype(np.int64), known.view(np.uint64)
+        sizes = np.asarray(rows.column("sizes")[at].values)
+        wanted = np.asarray(rows.column("wanted")[at].values.cast(pa.int8()), bool)
+        steps, word = (unpacked(rows.column(name).slice(at, 1))[0] for name in ("known", "words"))
+        text, word, known = np.repeat(np.arange(len(sizes)), sizes), word.astype(np.int64), np.cumsum(steps, dtype=np.uint64)
         inner = np.flatnonzero(text[1:] == text[:-1]) + 1
         before, pair = np.full(len(word), -1), np.full(len(word), -1)
         before[inner] = word[inner - 1]
@@ -78,7 +84,7 @@ def packed(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
     out = []
     for start, end in zip([0, *ends[:-1]], ends, strict=True):
         part = values[start:end].astype("<u8")
-        size = max(1, (int(part.max()).bit_length() + 7) // 8)
+        size = max(1, (int(part.max(initial=0)).bit_length() + 7) // 8)
         planes = np.ascontiguousarray(part.view(np.uint8).reshape(-1, 8)[:, :size].T)
         out.append(np.array([len(part), size], "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True))
     return out

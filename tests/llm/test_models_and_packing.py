@@ -9,11 +9,12 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airtime.llm.language_model import cross_entropy_difference
+from airtime.llm.language_model import blocks_of, cross_entropy_difference
 from airtime.llm.nearest import nearest
 from airtime.llm.packing import pack_best_fit, packed
 from airtime.llm.queries import tokenizer_file
@@ -51,6 +52,15 @@ def test_target_like_texts_score_lower(spark):
     assert cross_entropy_difference(docs.limit(0), docs).count() == 0
 
 
+def test_blocks_of_words_are_much_smaller_than_their_texts():
+    pick = random.Random(6)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.8)) % 50_000}" for _ in range(1000)) for _ in range(300)]
+    rows = pa.record_batch({"doc_id": range(300), "text": texts, "is_target": [True] * 300})
+    assert sum(block.nbytes for block in blocks_of([rows])) < 0.5 * sum(map(len, texts))
+    nothing = pa.record_batch({"doc_id": [1], "text": [" "], "is_target": pa.array([None], pa.bool_())})
+    assert [block.num_rows for block in blocks_of([nothing])] == [1]
+
+
 def test_likeness_counts_every_word_and_pair_on_its_own(spark):
     pick = random.Random(4)
     texts = [" ".join(f"w{int(pick.paretovariate(0.3)) % 400_000}" for _ in range(3000)) for _ in range(200)] + ["one", None]
