@@ -8,6 +8,8 @@ changed nothing, and is simply repeated.
 A table is made of pieces, one folder for each day or published file. A run
 that changes nine days writes nine pieces, and the record takes the other days
 from earlier runs. Published files that a record no longer lists are withdrawn.
+Days that no run has changed yet stay in the tables the store started with, so
+the first run on large tables writes no more than a later one.
 
     <root>/commits/00000012.json
     <root>/tables/epg_record/run=00000012-5f0c/start_day=2025-06-01/...
@@ -23,7 +25,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +43,7 @@ def _day_key(column: str, day: dt.date | None) -> str:
 
 
 def _dated(name: str, rows: DataFrame) -> DataFrame:
+    """The rows with the day they are kept by."""
     column, source = DAY_PARTITIONS[name]
     return rows.withColumn(column, feed_date(F.col(source)))
 
@@ -127,26 +130,30 @@ class Run:
         added = self._save(name, _dated(name, new) if by else new, by, "parquet", False)
         self.entries[name] = {**entry, "pieces": entry["pieces"] + added}
 
-    def rewrite_days(self, name: str, ids: DataFrame, rebuild: Callable[[DataFrame], DataFrame], new: DataFrame | None = None) -> None:
-        """Write anew the days that hold one of ``ids`` or a row of ``new``; ``rebuild`` makes their new rows from the old.
+    def rewrite_days(self, name: str, touching: DataFrame | Column, rebuild: Callable[[DataFrame], DataFrame],
+                     new: DataFrame | None = None) -> None:
+        """Write anew the days that hold a row of ``new`` or one that is ``touching``: has one of these ids, or meets the condition.
 
-        Only the ids are read of the other days. A table that has no days yet is written whole and has them from then on.
+        ``rebuild`` makes the new rows of these days from the old. Of the other days only what finds them is read.
+        Rows without a day are written with the first change.
         """
-        table = self.tables.read(name)
         column, source = DAY_PARTITIONS[name]
-        if name not in self.entries:
-            self.write(name, rebuild(table))
-            return
-        touched = table.join(ids, ids.columns, "left_semi").select(column)
+        entry = self.entries.get(name, {"taken": []})
+        table = self.tables.read(name)
+        table = table if name in self.entries else _dated(name, table)
+        hit = table.where(touching) if isinstance(touching, Column) else table.join(touching, touching.columns, "left_semi")
+        touched = hit.select(column)
         if new is not None:
             touched = touched.union(new.select(feed_date(F.col(source))))
-        days = {row[0] for row in touched.distinct().collect()}
+        days = {row[0] for row in touched.distinct().collect()} | (set() if name in self.entries else {None})
         here = F.col(column).isin([day for day in days if day]) | (F.col(column).isNull() if None in days else F.lit(False))
         self.write(name, rebuild(table.where(here)), {_day_key(column, day) for day in days})
+        if "taken" in entry:
+            self.entries[name]["taken"] = sorted({*entry["taken"], *(day.isoformat() for day in days if day)})
 
 
 class GuideStore:
-    """A folder of versions. ``base`` gives the tables that no run has written yet."""
+    """A folder of versions. ``base`` gives the tables and days that no run has written yet, so it must stay as it is."""
 
     def __init__(self, spark: SparkSession, root: str, base: TableSet):
         self.spark, self.root, self.base = spark, root.rstrip("/"), base
@@ -161,12 +168,17 @@ class GuideStore:
         return json.loads(folders.read_text(self.spark, f"{self.root}/commits/{found[-1]}"))
 
     def frame(self, name: str, entry: dict) -> DataFrame:
+        """The rows of the listed pieces and, if only some days were ``taken`` over, those of the other days."""
         schema = StructType.fromJson(json.loads(entry["schema"]))
-        if not entry["pieces"]:
-            return self.spark.createDataFrame([], schema)
-        base = f"{self.root}/tables/{name}"
-        return (self.spark.read.schema(schema).option("basePath", base)
-                .parquet(*[f"{base}/{piece}" for piece in entry["pieces"]]).select(*schema.names))
+        root = f"{self.root}/tables/{name}"
+        rows = self.spark.createDataFrame([], schema) if not entry["pieces"] else (
+            self.spark.read.schema(schema).option("basePath", root)
+            .parquet(*[f"{root}/{piece}" for piece in entry["pieces"]]).select(*schema.names))
+        if "taken" not in entry:
+            return rows
+        day = F.col(DAY_PARTITIONS[name][0])
+        rest = _dated(name, self.base.read(name)).where(day.isNotNull() & ~day.isin([dt.date.fromisoformat(x) for x in entry["taken"]]))
+        return rows.unionByName(rest.select([F.col(field.name).cast(field.dataType) for field in schema]))
 
     def tables(self) -> StoredTables:
         return StoredTables(self, self.record()["tables"])

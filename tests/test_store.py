@@ -76,6 +76,23 @@ def test_an_import_writes_the_days_it_touches(spark, tmp_path):
     assert tables.epg_record.select(*FEED_COLUMNS).where("status = '0'").count() == 1
 
 
+def test_a_first_import_leaves_other_days_where_they_are(spark, tmp_path):
+    done = [airing(f"done{day}", day, status="1") for day in range(1, 10)]
+    store = guide(spark, str(tmp_path), *done, airing("new", 10), airing("done9", 11))
+    params = GuideParams(as_of=dt.date(2024, 1, 10), now=NOW)
+    with store.run() as run:
+        import_feeds(run, params)
+    days = lambda: {piece.partition("=")[2].partition("=")[2] for piece in store.record()["tables"]["epg_record"]["pieces"]}
+    assert days() == {"2024-01-09", "2024-01-10", "2024-01-11"}
+    status = {(row.broadcast_id, row.start_date): row.status for row in store.tables().epg_record.collect()}
+    assert len(status) == store.tables().epg_record.count() == 11 and set(status.values()) == {"1"}
+    with store.run() as run:
+        run.append("epg_record", feed(spark, airing("late", 3)))
+        run.rewrite_days("epg_record", F.col("broadcast_id") == "done3", lambda old: old.where("broadcast_id != 'done3'"))
+    assert {row.broadcast_id for row in store.tables().epg_record.where("start_date = '3/01/2024'").collect()} == {"late"}
+    assert store.tables().epg_record.count() == 11 and "2024-01-03" in days() and "2024-01-04" not in days()
+
+
 def test_superseded_days_and_commits_are_deleted(spark, tmp_path):
     store = GuideStore(spark, str(tmp_path / "store"), TableSet(spark, str(tmp_path)))
     for number in range(6):
