@@ -8,8 +8,8 @@ changed nothing, and is simply repeated.
 A table is made of pieces, one folder for each day or published file. A run
 that changes nine days writes nine pieces, and the record takes the other days
 from earlier runs. Published files that a record no longer lists are withdrawn.
-Days that no run has changed yet stay in the tables the store started with, so
-the first run on large tables writes no more than a later one.
+Days that no run has changed yet stay in the tables the store started with, or
+as the first rows were added, so no run shuffles a whole table to part its days.
 
     <root>/commits/00000012.json
     <root>/tables/epg_record/run=00000012-5f0c/start_day=2025-06-01/...
@@ -119,10 +119,18 @@ class Run:
         self.entries[name] = {"pieces": [piece for piece in old if _key(piece) not in gone] + written, "schema": rows.schema.json()}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. Only they are written, but for the first time or when many pieces have come together."""
+        """Add rows to a table. Only they are written, but for the first time or when many pieces have come together.
+
+        The first time, a table of dated rows is written as it comes; its days are parted when they change.
+        """
         table, entry = self.tables.read(name), self.entries.get(name)
         by = (DAY_PARTITIONS[name][0],) if name in DAY_PARTITIONS else ()
         columns = [column for column in table.columns if column not in by]
+        if entry is None and by:
+            whole = table.select(columns).unionByName(rows.select(columns))
+            rest = self._save(name, whole, (), "parquet", True)[0]
+            self.entries[name] = {"pieces": [], "schema": _dated(name, whole).schema.json(), "rest": rest, "taken": []}
+            return
         if entry is None or (len(entry["pieces"]) >= MOST_PIECES and not by):
             self.write(name, table.select(columns).unionByName(rows.select(columns)))
             return
@@ -145,11 +153,12 @@ class Run:
         touched = hit.select(column)
         if new is not None:
             touched = touched.union(new.select(feed_date(F.col(source))))
-        days = {row[0] for row in touched.distinct().collect()} | (set() if name in self.entries else {None})
+        days = {row[0] for row in touched.distinct().collect()} | ({None} if NO_DAY not in entry.get("taken", [NO_DAY]) else set())
         here = F.col(column).isin([day for day in days if day]) | (F.col(column).isNull() if None in days else F.lit(False))
         self.write(name, rebuild(table.where(here)), {_day_key(column, day) for day in days})
         if "taken" in entry:
-            self.entries[name]["taken"] = sorted({*entry["taken"], *(day.isoformat() for day in days if day)})
+            taken = {*entry["taken"], *(day.isoformat() if day else NO_DAY for day in days)}
+            self.entries[name] = {**entry, **self.entries[name], "taken": sorted(taken)}
 
 
 class GuideStore:
@@ -176,9 +185,11 @@ class GuideStore:
             .parquet(*[f"{root}/{piece}" for piece in entry["pieces"]]).select(*schema.names))
         if "taken" not in entry:
             return rows
-        day = F.col(DAY_PARTITIONS[name][0])
-        rest = _dated(name, self.base.read(name)).where(day.isNotNull() & ~day.isin([dt.date.fromisoformat(x) for x in entry["taken"]]))
-        return rows.unionByName(rest.select([F.col(field.name).cast(field.dataType) for field in schema]))
+        day = DAY_PARTITIONS[name][0]
+        plain = StructType([field for field in schema if field.name != day])
+        rest = self.spark.read.schema(plain).parquet(f"{root}/{entry['rest']}") if "rest" in entry else self.base.read(name)
+        taken = F.coalesce(F.col(day).cast("string"), F.lit(NO_DAY)).isin(entry["taken"])
+        return rows.unionByName(_dated(name, rest).where(~taken).select([F.col(field.name).cast(field.dataType) for field in schema]))
 
     def tables(self) -> StoredTables:
         return StoredTables(self, self.record()["tables"])
@@ -219,7 +230,8 @@ class GuideStore:
                 self._own.discard(gone)
 
     def _paths(self, tables: dict) -> set[str]:
-        return {f"{self.root}/tables/{name}/{piece}" for name, entry in tables.items() for piece in entry["pieces"]}
+        return {f"{self.root}/tables/{name}/{piece}" for name, entry in tables.items()
+                for piece in [*entry["pieces"], *([entry["rest"]] if "rest" in entry else [])]}
 
 
 def changed(spark: SparkSession, tables: TableSet, root: str, *jobs: Callable[[Run], None]) -> StoredTables:

@@ -121,6 +121,20 @@ def test_appended_rows_join_the_earlier_ones(spark, tmp_path):
     assert {row.broadcast_id for row in store.tables().epg_record.collect()} == {"a", "b", "c"}
 
 
+def test_first_rows_are_added_as_they_come_and_parted_when_they_change(spark, tmp_path):
+    store = guide(spark, str(tmp_path))
+    rows = [airing(f"day{day}", day) for day in range(1, 10)] + [airing("no day", 3, start_date="soon")]
+    with store.run() as run:
+        run.append("epg_record", feed(spark, *rows))
+    assert store.record()["tables"]["epg_record"]["pieces"] == [] and store.tables().epg_record.count() == 10
+    for day in (4, 5, 4):  # versions enough for superseded folders to be deleted
+        with store.run() as run:
+            run.rewrite_days("epg_record", F.col("broadcast_id") == f"day{day}", lambda old: old.withColumn("status", F.lit("1")))
+    assert len(store.record()["tables"]["epg_record"]["pieces"]) == 3
+    assert {row.broadcast_id: row.status for row in store.tables().epg_record.collect()} == {
+        row["broadcast_id"]: "1" if row["broadcast_id"] in ("day4", "day5", "no day") else "0" for row in rows}
+
+
 @pytest.fixture
 def delivery(spark, tmp_path) -> tuple[GuideStore, GuideParams]:
     root = str(tmp_path / "in")
