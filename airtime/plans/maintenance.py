@@ -9,7 +9,7 @@ from airtime.operators import channels, reports, retention
 from airtime.operators.showings import repeat_showings
 from airtime.session import run_folder
 from airtime.sources.store import Run, changed
-from airtime.sources.tables import TableSet
+from airtime.sources.tables import DAY_PARTITIONS, TableSet
 
 
 def _tables(spark, tables_dir) -> TableSet:
@@ -76,14 +76,17 @@ def expire_logs(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> Data
 def expire(run: Run, params: GuideParams) -> None:
     """Rewrite feed, export and history tables without expired rows; ``retention_counts`` tells how many went.
 
-    Each table's rows are read once. Both counts come from the row counts that Parquet files keep of themselves, so
-    they hold even if parts of the write were repeated.
+    Of dated tables only the days that hold expired rows are written. Both counts are taken from the tables as they
+    stand before and after, so they hold even if parts of the write were repeated.
     """
     counts = []
-    for name, expire_rows in [("epg_record", retention.expire_records), ("epg_export_data", retention.expire_export),
-                              ("broadcast_history", retention.expire_history)]:
-        table = run.tables.read(name)
-        run.write(name, expire_rows(table, params.as_of))
+    for name, expired in [("epg_record", retention.record_expired), ("epg_export_data", retention.export_expired),
+                          ("broadcast_history", retention.history_expired)]:
+        table, gone = run.tables.read(name), expired(params.as_of)
+        if name in DAY_PARTITIONS:
+            run.rewrite_days(name, gone, lambda old, gone=gone: old.where(~gone))
+        else:
+            run.write(name, table.where(~gone))
         before, after = table.count(), run.tables.read(name).count()
         counts.append((name, before, before - after, after))
     run.write("retention_counts", run.spark.createDataFrame(
