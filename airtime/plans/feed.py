@@ -16,7 +16,7 @@ from airtime.operators import clean, intake, merge
 from airtime.plans import importing
 from airtime.session import run_folder
 from airtime.sources.store import changed
-from airtime.sources.tables import TableSet
+from airtime.sources.tables import FEED_COLUMNS, TableSet
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -151,7 +151,8 @@ def suppress_short_airings(spark, tables_dir, params: GuideParams = DEFAULT_PARA
 
 def mark_processed(spark, tables_dir, params: GuideParams = DEFAULT_PARAMS) -> DataFrame:
     t, batch = _batch(spark, tables_dir, params)
-    return _written(spark, t, merge.mark_processed(t.epg_record, batch), "epg_record")
+    mark = lambda run: run.rewrite_days("epg_record", batch.select("broadcast_id"), lambda old: merge.mark_processed(old, batch))
+    return changed(spark, t, run_folder(spark, "epg_record"), mark).epg_record.select(*FEED_COLUMNS)
 
 
 def _run_import(spark, tables_dir, params, feeds, label) -> DataFrame:
