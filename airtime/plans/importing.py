@@ -52,8 +52,11 @@ def new_export_rows(batch: DataFrame, link: DataFrame, params: GuideParams) -> D
 
 
 def check_feed(run: Run) -> None:
-    """Validate pending rows in one write that parts accepted rows (``is_valid``) from rejected ones and their reasons."""
-    run.write("feed_checked", intake.validate_rows(run.tables.epg_record), by=("is_valid",))
+    """Validate pending rows in one write that parts accepted rows (``is_valid``) from rejected ones and their reasons.
+
+    There are just two parts, so each task writes its own rows of both and no rows are shuffled for it.
+    """
+    run.write("feed_checked", intake.validate_rows(run.tables.epg_record), by=("is_valid",), clustered=True)
 
 
 def import_feeds(run: Run, params: GuideParams, feeds=intake.FEEDS) -> None:
