@@ -121,6 +121,19 @@ def test_appended_rows_join_the_earlier_ones(spark, tmp_path):
     assert {row.broadcast_id for row in store.tables().epg_record.collect()} == {"a", "b", "c"}
 
 
+@pytest.mark.parametrize(("name", "channel"), [
+    ("third_party", "Test One"),
+])
+def test_an_import_of_one_feed_writes_only_its_days(spark, tmp_path, name, channel):
+    rows = [airing("done", 8, status="1", channel_name=channel), airing("new", 10, channel_name=channel)]
+    store = guide(spark, str(tmp_path), *rows)
+    with store.run() as run:
+        import_feeds(run, GuideParams(as_of=dt.date(2024, 1, 10), now=NOW), (name,))
+    assert [row.broadcast_id for row in store.tables().import_summary.collect()] == ["new"]
+    pieces = store.record()["tables"]["epg_record"]["pieces"]
+    assert {piece.rpartition("=")[2] for piece in pieces} == {"2024-01-10"} and store.tables().epg_record.count() == 2
+
+
 def test_first_rows_are_added_as_they_come_and_parted_when_they_change(spark, tmp_path):
     store = guide(spark, str(tmp_path))
     rows = [airing(f"day{day}", day) for day in range(1, 10)] + [airing("no day", 3, start_date="soon")]
