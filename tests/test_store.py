@@ -122,6 +122,7 @@ def test_appended_rows_join_the_earlier_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "channel"), [
+    ("national", "VTV1"),
     ("third_party", "Test One"),
 ])
 def test_an_import_of_one_feed_writes_only_its_days(spark, tmp_path, name, channel):
