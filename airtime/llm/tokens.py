@@ -33,11 +33,12 @@ FIRST_SYMBOL = 1 << 17  # above all token ids
 LEAST = 16  # how often a pair occurs in a block to get a rule
 BLOCK = 8 << 20  # bytes of text
 KNOWN_WORDS = 2_000_000  # words a task process remembers
+TOGETHER = 300  # new words encoded at once
 
 # The tokenizer never joins ASCII letters or digits with these marks, so they can be encoded apart.
 KINDS = NOT_SPACE * 3
 KINDS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = 1
-KINDS[[ord(mark) for mark in ".,;:!?"]] = 2
+KINDS[[ord(mark) for mark in r'.,;:!?"#$%&()*+-/=@[\]^_`{}~']] = 2
 
 
 class WordIds:
@@ -68,15 +69,24 @@ class WordIds:
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         return self.ids[np.repeat(self.starts[place], sizes) + within], sizes
 
+    def encode_texts(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the batch's texts in order, and the number of ids of each text."""
+        words = words_of(batch.column("text"), KINDS)
+        ids, sizes = self.encode(words)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[words.first])
+
     def _learn(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
         data = words.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
         ids, sizes = [], []
-        for start in range(0, len(texts), 1000):
-            part = texts[start:start + 1000]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        for start in range(0, len(texts), TOGETHER):
+            # One text of many words takes half the time of as many single words. Where a token begins tells its word.
+            part = texts[start:start + TOGETHER]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
             ids.append(np.array(found.ids, np.int32))
-            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+            ends = np.cumsum([len(text) + 1 for text in part])
+            begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
+            sizes.append(np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(part)))
         sizes = np.concatenate(sizes)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, *ids])
@@ -94,10 +104,8 @@ def word_ids(tokenizer: str) -> WordIds:
 def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """The rows with ``n_tokens`` in place of their text: its ids and the one that ends it, or 0 for a text without ids."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=BLOCK):
-            words = words_of(batch.column("text"), KINDS)
-            sizes = word_ids(tokenizer).encode(words)[1]
-            ids = np.diff(np.concatenate([[0], np.cumsum(sizes)])[words.first])
+        for batch in slices(batches):
+            ids = word_ids(tokenizer).encode_texts(batch)[1]
             yield batch.select(kept.names).append_column("n_tokens", pa.array(ids + (ids > 0), pa.int64()))
 
     kept = documents.drop("text", "n_tokens").schema
@@ -194,9 +202,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(slices(batches, limit=BLOCK)):
-            words = words_of(batch.column("text"), KINDS)
-            ids, sizes = word_ids(tokenizer).encode(words)
-            ends = np.concatenate([[0], np.cumsum(sizes)])[words.first[1:]]
+            # A block is encoded in parts, which take less memory than the whole.
+            ids, sizes = map(np.concatenate, zip(*map(word_ids(tokenizer).encode_texts, slices([batch])), strict=True))
+            ends = np.cumsum(sizes)
             ids = np.insert(ids, ends, end_id)
             ends += np.arange(1, len(ends) + 1)
             symbols, rules = compress(ids, end_id=end_id)

@@ -18,7 +18,7 @@ from airtime.llm.language_model import blocks_of, cross_entropy_difference
 from airtime.llm.nearest import nearest
 from airtime.llm.packing import pack_best_fit, packed
 from airtime.llm.queries import tokenizer_file
-from airtime.llm.tokens import token_counts
+from airtime.llm.tokens import WordIds, token_counts
 from airtime.llm.toxicity import fit_chain, toxicity_scores
 
 
@@ -152,6 +152,17 @@ def test_token_counts_are_those_of_the_tokenizer(spark):
     assert got == {at: count + 1 if count else 0 for at, count in enumerate(ids)}
 
 
+def test_each_word_is_encoded_once_whatever_marks_follow_it():
+    texts = ["tree $$$ ### (", "tree$$$ (tree### tree", "", "it's <|endoftext|>.b \u3000 =\u0338 \u039f\u03a3 e\u0301#1", None]
+    plain, known = Tokenizer.from_file(tokenizer_file()), WordIds(tokenizer_file())
+    seen = []
+    for text in texts:
+        ids, sizes = known.encode_texts(pa.record_batch({"text": pa.array([text], pa.string())}))
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids and sizes.tolist() == [len(ids)]
+        seen.append(len(known.hashes))
+    assert seen[:3] == [4, 4, 4]
+
+
 @pytest.mark.parametrize("table", ["odd"])
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tables_root, table):
     import corpus_pipeline
