@@ -40,11 +40,11 @@ def fingerprint(text: bytes) -> int:
     words = text.lower().split()
     joined, ends = b" ".join(words), np.cumsum([len(word) + 1 for word in words], dtype=np.int64)
     starts = np.concatenate([[0], ends])[:max(len(words) - SHINGLE + 1, min(len(words), 1))].tolist()
-    ends = (ends[SHINGLE - 1:] if len(words) >= SHINGLE else ends[-1:]).tolist()
-    hashed, counts = xxhash.xxh64_intdigest, np.zeros(64, np.int64)
+    ends = ((ends[SHINGLE - 1:] if len(words) >= SHINGLE else ends[-1:]) - 1).tolist()
+    hashed, counts = xxhash.xxh64_digest, np.zeros(64, np.int64)
     for at in range(0, len(starts), CHUNK):
-        hashes = np.array([hashed(joined[a:b - 1], SEED) for a, b in zip(starts[at:at + CHUNK], ends[at:at + CHUNK], strict=True)], ">u8")
-        counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+        hashes = b"".join([hashed(joined[a:b], SEED) for a, b in zip(starts[at:at + CHUNK], ends[at:at + CHUNK], strict=True)])
+        counts += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(counts * 2 > len(starts)).tobytes(), "big")
 
 
